@@ -24,6 +24,16 @@ from emberlens.schemas import CSV_HEADER, CSV_NULL_TOKENS, RAW_SCHEMA
 
 LINEAGE = ("file_name", "received_at", "line_no")
 
+# Accepted rows: the delivery lineage and the nine typed raw columns.
+ACCEPTED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("received_at", T.TimestampType(), True),
+        T.StructField("line_no", T.LongType(), True),
+    ]
+    + list(RAW_SCHEMA.fields)
+)
+
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_DATE = "bad_date"
 REASON_BAD_DESIGNATION = "bad_designation"
