@@ -1,7 +1,7 @@
 """CSV export and import that round-trip every value.
 
 Exports carry a header and no index column. NULL is written as an empty field
-and an empty string as ``""``; a field is quoted when it holds the separator, a
+and an empty string as ``""``, and both read back as they were; a field is quoted when it holds the separator, a
 quote, a line break or edge spaces, and quotes inside are doubled. Imports use
 a declared schema and never infer types, so text such as ``NA`` stays text.
 """
@@ -26,12 +26,15 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On read, an unquoted empty field yields the parser's null token and a quoted
+# empty field the empty value. A null token that never occurs in text (NUL)
+# keeps the two apart: empty fields read as NULL, "" as the empty string.
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
