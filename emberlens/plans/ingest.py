@@ -7,6 +7,7 @@ delivered file so the source team can fix its extracts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.schemas import RAW_COLUMNS
@@ -15,6 +16,15 @@ from emberlens.sources import csv_lines, sinks
 from emberlens.sources.tables import read_csv_lines
 
 
+def spread_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Parsing is CPU work per line; when the scan yields fewer partitions than
+    the cluster has cores (a few large files), spread the lines evenly first."""
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def load_csv_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_table: str | None = None
 ) -> DataFrame:
@@ -23,18 +33,20 @@ def load_csv_lines(
     appends the accepted rows to the employee table at ``raw_table``, and
     returns the accepted rows."""
     out_dir = out_dir or new_run_dir(spark, "load_csv_lines")
-    parsed = csv_lines.parse_csv_lines(read_csv_lines(spark, data_dir))
-    parsed_path = f"{out_dir}/parsed"
-    sinks.replace_table(parsed, parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    sinks.replace_table(csv_lines.quarantined_lines(parsed), f"{out_dir}/quarantine")
-    accepted = csv_lines.accepted_rows(parsed)
-    sinks.replace_table(accepted, f"{out_dir}/accepted")
+    # Parsed once and kept (memory, spilling to disk) for the three writes.
+    lines = spread_lines(spark, read_csv_lines(spark, data_dir))
+    parsed = csv_lines.parse_csv_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.replace_table(csv_lines.quarantined_lines(parsed), f"{out_dir}/quarantine")
+        sinks.replace_table(csv_lines.accepted_rows(parsed), f"{out_dir}/accepted")
+    finally:
+        parsed.unpersist()
+    accepted = spark.read.parquet(f"{out_dir}/accepted")
     sinks.append_table(accepted.select(*RAW_COLUMNS), raw_table or f"{out_dir}/burnout_raw")
-    return spark.read.parquet(f"{out_dir}/accepted")
+    return accepted
 
 
 def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per delivered file, delivery time and reason."""
-    parsed = csv_lines.parse_csv_lines(read_csv_lines(spark, data_dir))
+    parsed = csv_lines.parse_csv_lines(spread_lines(spark, read_csv_lines(spark, data_dir)))
     return csv_lines.quarantine_report(parsed)

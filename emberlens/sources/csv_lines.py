@@ -118,10 +118,14 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
     classified = staged.select(*LINEAGE, "line", status.alias("status"), reason.alias("reason"), *typed_cols)
     accepted = F.col("status") == F.lit("accepted")
-    return classified.select(
-        *LINEAGE, "line", "status", "reason",
+    out_cols = [
+        *[F.col(c) for c in (*LINEAGE, "line", "status", "reason")],
         *[F.when(accepted, F.col(f"_t{i}")).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)],
-    )
+    ]
+    # Emitting the row through a one-element generator keeps later filters on
+    # status or reason from being pushed into the parse, where they would
+    # re-run the per-field work once per reference.
+    return classified.select(F.inline(F.array(F.struct(*out_cols))))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
