@@ -54,13 +54,21 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False) -> None:
-    """Spark rows equal the SQL rows as a multiset (or in order), floats to 1e-9."""
+def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False, order_cols=None) -> None:
+    """Spark rows equal the SQL rows as a multiset (or in order), floats to 1e-9.
+
+    With ``order_cols`` the rows match as a multiset and the named columns
+    match in order (rows tied on all of them may come in any order).
+    """
     cols, expected = duckdb_rows(sql, data_dir)
     assert list(spark_df.columns) == cols, f"columns differ: {spark_df.columns} vs {cols}"
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     exp = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
+    if order_cols:
+        idx = [cols.index(c) for c in order_cols]
+        for i, (g, e) in enumerate(zip(got, exp)):
+            assert all(_close(g[j], e[j]) for j in idx), f"order differs at row {i}: {g} vs {e}"
     if not ordered:
         got = sorted(got, key=_key)
         exp = sorted(exp, key=_key)
