@@ -50,3 +50,55 @@ def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per delivered file, delivery time and reason."""
     parsed = csv_lines.parse_csv_lines(spread_lines(spark, read_csv_lines(spark, data_dir)))
     return csv_lines.quarantine_report(parsed)
+
+
+_PARSED_LINES_SQL = r"""
+WITH t AS (
+  SELECT file_name, received_at, line_no, line,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS txt
+  FROM burnout_csv_lines
+), f AS (
+  SELECT *, list_transform(string_split(txt, ','),
+              lambda x: CASE WHEN regexp_replace(trim(x, ' '), '^"(.*)"$', '\1', 's') IN ('', 'NA', 'na', 'NaN', 'null', 'N/A')
+                        THEN NULL ELSE regexp_replace(trim(x, ' '), '^"(.*)"$', '\1', 's') END) AS v
+  FROM t
+), v AS (
+  SELECT file_name, received_at, line_no, line, txt, len(v) AS n,
+         v[1] AS v1, v[2] AS v2, v[3] AS v3, v[4] AS v4, v[5] AS v5, v[6] AS v6, v[7] AS v7, v[8] AS v8, v[9] AS v9
+  FROM f
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(v2, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(v2, '%Y-%m-%d')::DATE END AS d,
+    CASE WHEN regexp_full_match(v6, '[+-]?[0-9]+') THEN TRY_CAST(v6 AS INTEGER) END AS des,
+    CASE WHEN regexp_full_match(v7, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(v7 AS DECIMAL(38,18)) END AS ra_w,
+    CASE WHEN regexp_full_match(v8, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(v8 AS DECIMAL(38,18)) END AS mf_w,
+    CASE WHEN regexp_full_match(v9, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(v9 AS DECIMAL(38,18)) END AS br_w
+  FROM v
+), classified AS (
+  SELECT *,
+    CASE WHEN txt = '' OR txt = 'employee_id,date_of_joining,gender,company_type,wfh_setup_available,designation,resource_allocation,mental_fatigue_score,burn_rate' THEN 'skipped'
+         WHEN n <> 9 THEN 'field_count'
+         WHEN v2 IS NOT NULL AND d IS NULL THEN 'bad_date'
+         WHEN v6 IS NOT NULL AND des IS NULL THEN 'bad_designation'
+         WHEN (v7 IS NOT NULL AND (TRY_CAST(ra_w AS DECIMAL(3,1)) IS NULL OR TRY_CAST(ra_w AS DECIMAL(3,1)) <> ra_w))
+           OR (v8 IS NOT NULL AND (TRY_CAST(mf_w AS DECIMAL(3,1)) IS NULL OR TRY_CAST(mf_w AS DECIMAL(3,1)) <> mf_w))
+           OR (v9 IS NOT NULL AND (TRY_CAST(br_w AS DECIMAL(3,2)) IS NULL OR TRY_CAST(br_w AS DECIMAL(3,2)) <> br_w))
+         THEN 'bad_number'
+    END AS outcome
+  FROM typed
+)
+"""
+
+LOAD_CSV_LINES_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, received_at, line_no, v1 AS employee_id, d AS date_of_joining, v3 AS gender,
+       v4 AS company_type, v5 AS wfh_setup_available, des AS designation,
+       ra_w::DECIMAL(3,1) AS resource_allocation, mf_w::DECIMAL(3,1) AS mental_fatigue_score,
+       br_w::DECIMAL(3,2) AS burn_rate
+FROM classified WHERE outcome IS NULL
+"""
+
+CSV_QUARANTINE_REPORT_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, received_at, outcome AS reason, count(*) AS n_lines
+FROM classified WHERE outcome IS NOT NULL AND outcome <> 'skipped'
+GROUP BY file_name, received_at, outcome
+"""

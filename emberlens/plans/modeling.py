@@ -281,3 +281,43 @@ def raw_to_watchlist(
     rows = _watchlist(trained, model)
     csv_files.write_csv(rows, f"{out_dir}/watchlist_csv")
     return rows
+
+
+_CLEAN_SQL = """(SELECT * FROM burnout_raw WHERE burn_rate IS NOT NULL AND resource_allocation IS NOT NULL
+             AND mental_fatigue_score IS NOT NULL)"""
+
+_CODES_SQL = f"""
+WITH c AS {_CLEAN_SQL},
+codes AS (
+  SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS LAST) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT 'gender' AS column_name, gender AS value FROM c
+        UNION SELECT DISTINCT 'company_type', company_type FROM c
+        UNION SELECT DISTINCT 'wfh_setup_available', wfh_setup_available FROM c)
+),
+f AS (
+  SELECT c.employee_id, g.code::DOUBLE AS x1, k.code::DOUBLE AS x2, w.code::DOUBLE AS x3,
+         c.designation::DOUBLE AS x4, c.resource_allocation::DOUBLE AS x5, c.mental_fatigue_score::DOUBLE AS x6,
+         CASE WHEN c.burn_rate >= 0.70 THEN 1 ELSE 0 END AS label
+  FROM c
+  JOIN codes g ON g.column_name = 'gender' AND g.value IS NOT DISTINCT FROM c.gender
+  JOIN codes k ON k.column_name = 'company_type' AND k.value IS NOT DISTINCT FROM c.company_type
+  JOIN codes w ON w.column_name = 'wfh_setup_available' AND w.value IS NOT DISTINCT FROM c.wfh_setup_available
+)
+"""
+
+LABEL_ENCODING_SQL = _CODES_SQL + "SELECT column_name, value, code FROM codes"
+
+FEATURE_VECTORS_SQL = _CODES_SQL + "SELECT employee_id, [x1, x2, x3, x4, x5, x6] AS features, label FROM f"
+
+FEATURE_SCALING_STATS_SQL = _CODES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS feature, avg({x}) AS mean, stddev_pop({x}) AS stddev, "
+    f"CASE WHEN stddev_pop({x}) = 0 THEN 1.0 ELSE stddev_pop({x}) END AS scale FROM f WHERE x4 IS NOT NULL"
+    for name, x in zip(FEATURE_NAMES, ("x1", "x2", "x3", "x4", "x5", "x6"))
+)
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+SELECT label, count(*) AS n,
+       (sum(count(*)) OVER ())::DOUBLE / ((count(*) OVER ()) * count(*)) AS weight
+FROM (SELECT CASE WHEN burn_rate >= 0.70 THEN 1 ELSE 0 END AS label FROM {_CLEAN_SQL})
+GROUP BY label
+"""

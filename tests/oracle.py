@@ -40,7 +40,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+    def part(x):
+        if x is None:
+            return (True, "", "")
+        if isinstance(x, tuple):
+            return (False, "tuple", repr(x))
+        return (False, type(x).__name__, x)
+
+    return tuple(part(x) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from emberlens.plans import audit, explore, prepare, reports, submissions
+from emberlens.plans import audit, explore, ingest, modeling, prepare, reports, submissions
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -46,6 +46,12 @@ CASES = [
     (submissions.merge_submissions_into_raw, submissions.MERGE_SUBMISSIONS_INTO_RAW_SQL, False),
     (submissions.duplicate_submissions, submissions.DUPLICATE_SUBMISSIONS_SQL, False),
     (submissions.monthly_burnout_kpis, submissions.MONTHLY_BURNOUT_KPIS_SQL, True),
+    (ingest.load_csv_lines, ingest.LOAD_CSV_LINES_SQL, False),
+    (ingest.csv_quarantine_report, ingest.CSV_QUARANTINE_REPORT_SQL, False),
+    (modeling.label_encoding, modeling.LABEL_ENCODING_SQL, False),
+    (modeling.feature_vectors, modeling.FEATURE_VECTORS_SQL, False),
+    (modeling.feature_scaling_stats, modeling.FEATURE_SCALING_STATS_SQL, False),
+    (modeling.balanced_class_weights, modeling.BALANCED_CLASS_WEIGHTS_SQL, False),
 ]
 
 
