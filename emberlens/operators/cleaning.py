@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberlens.functions.labels import month_label, threshold_label
 from emberlens.schemas import HIGH_RISK, LOW_RISK, MEASURES, RISK_CUTOFF
@@ -21,17 +22,22 @@ def complete_cases(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Rows where every column in ``cols`` is present; NULLs elsewhere survive.
 
     Floating NaN counts as missing too, since Spark's NaN compares greater than
-    every number and would pass any cutoff.
+    every number and would pass any cutoff. The test is a conjunction of
+    IS NOT NULL predicates, which Parquet scans receive as pushed filters.
     """
-    return df.dropna(how="any", subset=list(cols))
+    return df.where(is_complete(cols, df.schema))
 
 
-def is_complete(cols: Iterable[str]) -> Column:
-    """Predicate: every column in ``cols`` is non-null."""
-    cond = F.lit(True)
+def is_complete(cols: Iterable[str], schema: T.StructType | None = None) -> Column:
+    """Predicate: every column in ``cols`` is non-null (and not NaN when
+    ``schema`` says it is floating)."""
+    cond = None
     for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+        part = F.col(c).isNotNull()
+        if schema is not None and isinstance(schema[c].dataType, (T.FloatType, T.DoubleType)):
+            part = part & ~F.isnan(F.col(c))
+        cond = part if cond is None else cond & part
+    return cond if cond is not None else F.lit(True)
 
 
 def clean_table(
