@@ -6,17 +6,20 @@ pass (fences, bin ranges, a fitted line) reach the second pass as a scalar
 subquery: Spark runs the small aggregate once and folds its result into the
 main plan as a literal, with no join and nothing collected by Python.
 
-Exact quartiles use Spark's ``percentile``, whose partial state is one counter
-per distinct value. The measures here are DECIMAL(3, x), so that state is
-bounded by the type (at most 2,000 values) whatever the row count. For wide
-value domains use ``method="approx"``, whose state is a fixed-size sketch.
+Exact quartiles use Spark's ``percentile`` when the column type bounds the
+number of distinct values: its state is one counter per value, merged in one
+final task. The measures here are DECIMAL(3, x), at most 2,000 values whatever
+the row count. Other types use a distributed selection that narrows bucket
+histograms to the needed ranks, so no task holds the values. ``approx``
+variants use a fixed-size sketch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,21 +32,134 @@ def _dtype(df: DataFrame, col: str) -> T.DataType:
     return df.schema[col].dataType
 
 
+# Bucket count per narrowing step of the distributed selection, and the range
+# size below which the remaining candidates are ranked directly.
+_SELECT_BUCKETS = 4096
+_SELECT_DIRECT_ROWS = 100_000
+
+
+def bounded_domain(dtype: T.DataType) -> bool:
+    """Whether a column type has few enough distinct values (at most about
+    200,000) for an exact quantile that keeps one counter per value."""
+    if isinstance(dtype, T.DecimalType):
+        return dtype.precision <= 5
+    return isinstance(dtype, (T.BooleanType, T.ByteType, T.ShortType))
+
+
+def _select_ranks(df: DataFrame, col: str, ranks: Sequence[int], lo: float, hi: float) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of the sorted non-null values of ``col``.
+
+    Each step counts the candidates of every pending rank in equal-width
+    buckets of its current range (one aggregate, at most buckets x ranks rows
+    returned), then narrows each range to the observed bounds of the bucket
+    holding its rank. Small ranges are ranked directly. No step moves more
+    than a bounded number of rows to one task or to the driver.
+    """
+    v = F.col(col).cast("double")
+    base = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
+    state = {r: [lo, hi, 0, None] for r in ranks}  # lo, hi, values below lo, rows in range
+    found: dict[int, float] = {r: lo for r in ranks} if lo == hi else {}
+    while len(found) < len(state):
+        pending = [r for r in state if r not in found]
+        direct = [r for r in pending if state[r][3] is not None and state[r][3] <= _SELECT_DIRECT_ROWS]
+        for r in direct:
+            r_lo, r_hi, below, _ = state[r]
+            w = Window.orderBy("_v")
+            pick = (
+                base.where((F.col("_v") >= r_lo) & (F.col("_v") <= r_hi))
+                .select("_v", F.row_number().over(w).alias("_rank"))
+                .where(F.col("_rank") == r - below + 1)
+                .first()
+            )
+            found[r] = pick["_v"]
+        pending = [r for r in pending if r not in found]
+        if not pending:
+            break
+        items = []
+        for r in pending:
+            r_lo, r_hi, _, _ = state[r]
+            width = (r_hi - r_lo) / _SELECT_BUCKETS
+            bucket = F.least(F.floor((F.col("_v") - F.lit(r_lo)) / F.lit(width)), F.lit(_SELECT_BUCKETS - 1))
+            items.append(
+                F.when((F.col("_v") >= r_lo) & (F.col("_v") <= r_hi), F.struct(F.lit(r).alias("t"), bucket.cast("int").alias("b")))
+            )
+        long = base.select("_v", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_tb"))
+        hist = (
+            long.groupBy(F.col("_tb.t").alias("t"), F.col("_tb.b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+            .collect()
+        )
+        by_target: dict[int, list] = {}
+        for row in hist:
+            by_target.setdefault(row["t"], []).append(row)
+        for r in pending:
+            below = state[r][2]
+            for row in sorted(by_target[r], key=lambda x: x["b"]):
+                if below + row["n"] > r:
+                    state[r] = [row["lo"], row["hi"], below, row["n"]]
+                    if row["lo"] == row["hi"]:
+                        found[r] = row["lo"]
+                    break
+                below += row["n"]
+    return found
+
+
+def _selected_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> Column:
+    """Exact interpolated quantiles of a column by distributed selection, as a
+    literal array (NULLs when the column has no values)."""
+    v = F.col(col).cast("double")
+    present = v.isNotNull() & ~F.isnan(v)
+    stats_row = df.agg(F.count_if(present).alias("n"), F.min(F.when(present, v)).alias("lo"),
+                       F.max(F.when(present, v)).alias("hi")).first()
+    n = stats_row["n"]
+    if n == 0:
+        return F.array(*[F.lit(None).cast("double") for _ in probs])
+    positions = [p * (n - 1) for p in probs]
+    ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
+    values = _select_ranks(df, col, ranks, stats_row["lo"], stats_row["hi"])
+    out = []
+    for pos in positions:
+        lower, higher = math.floor(pos), math.ceil(pos)
+        if lower == higher:
+            out.append(values[lower])
+        else:
+            out.append((higher - pos) * values[lower] + (pos - lower) * values[higher])
+    return F.array(*[F.lit(float(x)) for x in out])
+
+
 def _quantile_agg(c: Column, probs: Sequence[float], method: str, accuracy: int) -> Column:
     p = F.array(*[F.lit(float(x)) for x in probs])
     if method == "exact":
         return F.percentile(c.cast("double"), p)
     if method == "approx":
         return F.percentile_approx(c.cast("double"), p, accuracy)
-    raise ValueError(f"method must be 'exact' or 'approx', not {method!r}")
+    raise ValueError(f"method must be 'exact', 'select' or 'approx', not {method!r}")
 
 
-def quantile_struct(
+def quantile_arrays(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], method: str = "exact", accuracy: int = 1000
-) -> Column:
-    """Scalar subquery: a struct with one array of quantiles per column."""
-    one = df.agg(*[_quantile_agg(F.col(c), probs, method, accuracy).alias(c) for c in cols])
-    return one.select(F.struct(*[F.col(c) for c in cols])).scalar()
+) -> dict[str, Column]:
+    """One array-of-quantiles column per input column.
+
+    ``exact`` interpolates linearly at position p * (n - 1): with Spark's
+    ``percentile`` (one scalar subquery for all columns) when the type bounds
+    the number of distinct values, else by distributed selection.
+    ``select`` always uses selection; ``approx`` a fixed-size sketch whose
+    rank error is at most n / ``accuracy``.
+    """
+    out: dict[str, Column] = {}
+    in_agg = []
+    for c in cols:
+        if method == "select" or (method == "exact" and not bounded_domain(df.schema[c].dataType)):
+            out[c] = _selected_quantiles(df, c, probs)
+        else:
+            in_agg.append(c)
+    if in_agg:
+        one = df.agg(*[_quantile_agg(F.col(c), probs, method, accuracy).alias(c) for c in in_agg])
+        sub = one.select(F.struct(*[F.col(c) for c in in_agg])).scalar()
+        for c in in_agg:
+            out[c] = sub.getField(c)
+    return out
 
 
 def iqr_fences(
@@ -55,11 +171,9 @@ def iqr_fences(
     position p * (n - 1) of the sorted values; ``approx`` returns observed
     values whose rank is within n / ``accuracy`` of the exact position.
     """
-    one = df.agg(*[_quantile_agg(F.col(c), (0.25, 0.75), method, accuracy).alias(c) for c in cols])
-    rows = one.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("q")) for c in cols])
-        )
+    qs = quantile_arrays(df, cols, (0.25, 0.75), method, accuracy)
+    rows = df.sparkSession.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), qs[c].alias("q")) for c in cols]))
     )
     q1, q3 = F.col("q")[0], F.col("q")[1]
     iqr = q3 - q1
@@ -88,10 +202,10 @@ def iqr_outliers(
 ) -> DataFrame:
     """(metric, lower_bound, upper_bound, n_low, n_high): rows strictly beyond
     the fences on each side. NULLs count on neither side; nothing is removed."""
-    qs = quantile_struct(df, cols, (0.25, 0.75), method, accuracy)
+    qs = quantile_arrays(df, cols, (0.25, 0.75), method, accuracy)
     aggs, pairs = [], []
     for i, c in enumerate(cols):
-        lo, hi = _fences(qs.getField(c), k)
+        lo, hi = _fences(qs[c], k)
         v = F.col(c).cast("double")
         aggs += [F.count_if(v < lo).alias(f"_l{i}"), F.count_if(v > hi).alias(f"_h{i}")]
         pairs.append((c, lo, hi, i))
@@ -114,15 +228,15 @@ def iqr_outliers(
     )
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
     """(metric, whisker_lo, q1, median, q3, whisker_hi) per column.
 
     Whiskers are the most extreme observed values inside the Tukey fences.
     """
-    qs = quantile_struct(df, cols, (0.25, 0.5, 0.75))
+    qs = quantile_arrays(df, cols, (0.25, 0.5, 0.75), method)
     aggs, parts = [], []
     for i, c in enumerate(cols):
-        q = qs.getField(c)
+        q = qs[c]
         lo, hi = _fences(F.array(q[0], q[2]), k)
         v = F.col(c).cast("double")
         aggs += [F.min(F.when(v >= lo, v)).alias(f"_lo{i}"), F.max(F.when(v <= hi, v)).alias(f"_hi{i}")]
@@ -147,10 +261,10 @@ def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     )
 
 
-def box_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+def box_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
     """(metric, value, n): each distinct value beyond the whiskers' fences and
     how many rows hold it."""
-    qs = quantile_struct(df, cols, (0.25, 0.75))
+    qs = quantile_arrays(df, cols, (0.25, 0.75), method)
     long = df.select(
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])
@@ -159,7 +273,7 @@ def box_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFram
     lo_of = F.lit(None).cast("double")
     hi_of = F.lit(None).cast("double")
     for c in reversed(cols):
-        lo, hi = _fences(qs.getField(c), k)
+        lo, hi = _fences(qs[c], k)
         lo_of = F.when(F.col("metric") == c, lo).otherwise(lo_of)
         hi_of = F.when(F.col("metric") == c, hi).otherwise(hi_of)
     return (

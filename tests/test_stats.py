@@ -71,3 +71,35 @@ def test_ratio_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 1000), (1, 3), (0, 0)], "n long, d long")
     got = [r[0] for r in df.select(ratio_rounded(F.col("n"), F.col("d"), 2)).collect()]
     assert got == [0.13, -0.13, 0.01, 0.33, None]
+
+
+def test_selection_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.lognormal(0, 2, 3000), np.full(500, 7.25), [1e-300, 1e6]])
+    df = spark.createDataFrame([(float(x),) for x in values] + [(None,)], "v double")
+    row = stats.box_stats(df, ["v"]).first()
+    q1, med, q3 = np.percentile(values, [25, 50, 75])
+    assert math.isclose(row.q1, q1, rel_tol=1e-12) and math.isclose(row.median, med, rel_tol=1e-12)
+    assert math.isclose(row.q3, q3, rel_tol=1e-12)
+
+
+def test_selection_equals_percentile_on_decimals(spark, sf01):
+    from emberlens.schemas import MEASURES
+    from emberlens.sources.tables import read_raw
+
+    raw = read_raw(spark, sf01)
+    a = {r.metric: r for r in stats.iqr_fences(raw, MEASURES, method="exact").collect()}
+    b = {r.metric: r for r in stats.iqr_fences(raw, MEASURES, method="select").collect()}
+    for m in MEASURES:
+        assert math.isclose(a[m].q1, b[m].q1, rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(a[m].q3, b[m].q3, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_selection_with_deep_narrowing(spark, monkeypatch):
+    monkeypatch.setattr(stats, "_SELECT_DIRECT_ROWS", 1)
+    monkeypatch.setattr(stats, "_SELECT_BUCKETS", 4)
+    values = [2.0 ** -k for k in range(60)] + [3.0] * 10
+    df = spark.createDataFrame([(x,) for x in values], "v double")
+    got = stats.box_stats(df, ["v"]).first()
+    q1, med, q3 = np.percentile(values, [25, 50, 75])
+    assert (got.q1, got.median, got.q3) == (q1, med, q3)
