@@ -157,3 +157,24 @@ def watchlist(
         F.col(probability).cast("double").alias("burnout_probability"),
     )
     return rows.orderBy(F.desc("burnout_probability"), F.asc_nulls_last(id_col), *extra_order)
+
+
+def threshold_sweep(scored: DataFrame, actual: str, probability: str, thresholds, places: int = 4) -> DataFrame:
+    """(threshold, n_flagged, flagged_pct, precision, recall) when rows are
+    flagged at probability > threshold, for every threshold in one scan."""
+    a, p = F.col(actual), F.col(probability)
+    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(a == 1).alias("_pos")]
+    for i, t in enumerate(thresholds):
+        aggs += [F.count_if(p > F.lit(float(t))).alias(f"_f{i}"), F.count_if((p > F.lit(float(t))) & (a == 1)).alias(f"_tp{i}")]
+    one = scored.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(float(t)).alias("threshold"),
+            F.col(f"_f{i}").alias("n_flagged"),
+            ratio_rounded(F.col(f"_f{i}") * 100, F.col("_n"), 1).alias("flagged_pct"),
+            _ratio_or_zero(F.col(f"_tp{i}"), F.col(f"_f{i}"), places).alias("precision"),
+            _ratio_or_zero(F.col(f"_tp{i}"), F.col("_pos"), places).alias("recall"),
+        )
+        for i, t in enumerate(thresholds)
+    ]
+    return one.select(F.inline(F.array(*rows)))

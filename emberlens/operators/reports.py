@@ -93,3 +93,20 @@ def prediction_summary(scored: DataFrame, actual: str, predicted: str) -> DataFr
         (tp + fp).alias("n_flagged"),
         ratio_rounded((tp + fp) * 100, n, 1).alias("flagged_pct"),
     )
+
+
+def by_joining_year(
+    clean: DataFrame, date_col: str = "date_of_joining", rate_col: str = "burn_rate",
+    cutoff: float | str | Decimal = Decimal("0.70"),
+) -> DataFrame:
+    """(joining_year, n, avg_burn_rate, n_high_risk, high_risk_pct) per year of
+    joining, oldest first, NULL last: burnout by tenure cohort."""
+    grouped = clean.groupBy(F.year(date_col).alias("joining_year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_mean(rate_col, clean.schema[rate_col].dataType).alias("avg_burn_rate"),
+        F.count_if(F.col(rate_col) >= as_decimal_literal(cutoff)).alias("n_high_risk"),
+    )
+    return grouped.select(
+        "joining_year", "n", "avg_burn_rate", "n_high_risk",
+        ratio_rounded(F.col("n_high_risk") * 100, F.col("n"), 2).alias("high_risk_pct"),
+    ).orderBy(F.asc_nulls_last("joining_year"))

@@ -8,7 +8,8 @@ delivered file so the source team can fix its extracts.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from emberlens.schemas import RAW_COLUMNS
 from emberlens.session import new_run_dir
@@ -46,6 +47,23 @@ def load_csv_lines(
     return accepted
 
 
+def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and delivery time: lines, accepted, skipped and
+    rejected counts, and which delivery of that file name it is (1 = first),
+    so re-deliveries stand out."""
+    parsed = csv_lines.parse_csv_lines(spread_lines(spark, read_csv_lines(spark, data_dir)))
+    status = F.col("status")
+    per_delivery = parsed.groupBy("file_name", "received_at").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(status == "accepted").alias("n_accepted"),
+        F.count_if(status == "skipped").alias("n_skipped"),
+        F.count_if(status == "rejected").alias("n_rejected"),
+    )
+    # One row per delivery: a window over deliveries of one file name is small.
+    order = Window.partitionBy("file_name").orderBy("received_at")
+    return per_delivery.withColumn("delivery_number", F.row_number().over(order))
+
+
 def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per delivered file, delivery time and reason."""
     parsed = csv_lines.parse_csv_lines(spread_lines(spark, read_csv_lines(spark, data_dir)))
@@ -102,3 +120,12 @@ SELECT file_name, received_at, outcome AS reason, count(*) AS n_lines
 FROM classified WHERE outcome IS NOT NULL AND outcome <> 'skipped'
 GROUP BY file_name, received_at, outcome
 """
+
+CSV_DELIVERY_AUDIT_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, received_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE outcome IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE outcome = 'skipped') AS n_skipped,
+       count(*) FILTER (WHERE outcome IS NOT NULL AND outcome <> 'skipped') AS n_rejected,
+       row_number() OVER (PARTITION BY file_name ORDER BY received_at)::INTEGER AS delivery_number
+FROM classified GROUP BY file_name, received_at
+"""

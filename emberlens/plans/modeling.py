@@ -240,6 +240,13 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(scored, LABEL, PREDICTED)
 
 
+def forest_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+    """How many test employees the forest would flag, and with what precision
+    and recall, at each probability cutoff: for sizing the watchlist."""
+    scored = train_models(spark, data_dir).test_scores("Random Forest")
+    return evaluation.threshold_sweep(scored, LABEL, PROBABILITY, thresholds)
+
+
 def raw_to_watchlist(
     spark: SparkSession,
     data_dir: str,

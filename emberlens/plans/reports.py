@@ -54,3 +54,19 @@ SELECT strftime(date_of_joining, '%B') AS joining_month, count(*) AS n,
 FROM {_CLEAN}
 GROUP BY 1 ORDER BY min(month(date_of_joining)) NULLS LAST
 """
+
+
+def burnout_by_joining_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, mean burn rate and high-risk count and share per year of
+    joining: is burnout concentrated in newer or longer-serving cohorts?"""
+    return reports.by_joining_year(clean_rows(spark, data_dir))
+
+
+BURNOUT_BY_JOINING_YEAR_SQL = f"""
+SELECT year(date_of_joining)::INTEGER AS joining_year, count(*) AS n,
+       {exact_mean('burn_rate', 2)} AS avg_burn_rate,
+       count(*) FILTER (WHERE burn_rate >= 0.70) AS n_high_risk,
+       {round_ratio('100 * count(*) FILTER (WHERE burn_rate >= 0.70)', 'count(*)', 2)} AS high_risk_pct
+FROM {_CLEAN}
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -57,3 +57,15 @@ def test_watchlist_order_and_flag_rate(spark):
     assert [r.employee_id for r in wl] == [None, "a", "b"]
     fr = evaluation.flag_rate(df, "predicted").first()
     assert (fr.n_flagged, fr.n_scored, fr.flagged_pct) == (3, 4, 75.0)
+
+
+def test_threshold_sweep_matches_brute_force(spark):
+    rows = [(1, 0.95), (1, 0.6), (0, 0.55), (0, 0.2), (1, 0.2), (0, 0.9)]
+    df = spark.createDataFrame(rows, "actual int, p double")
+    got = {r.threshold: r for r in evaluation.threshold_sweep(df, "actual", "p", [0.5, 0.9, 0.99]).collect()}
+    for t, r in got.items():
+        flagged = [a for a, p in rows if p > t]
+        tp = sum(flagged)
+        assert r.n_flagged == len(flagged)
+        assert r.precision == (round(tp / len(flagged), 4) if flagged else 0.0)
+        assert r.recall == round(tp / 3, 4)

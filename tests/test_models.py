@@ -76,6 +76,10 @@ def test_forest_jobs_laws(spark, sf001):
     assert imp[0].feature == "MentalFatigueScore"
     summary = modeling.prediction_summary(spark, sf001).first()
     assert (summary.tn, summary.fp, summary.fn, summary.tp) == (tn, fp, fn, tp)
+    sweep = {r.threshold: r for r in modeling.forest_threshold_sweep(spark, sf001).collect()}
+    assert sweep[0.5].n_flagged == tp + fp and sweep[0.5].recall == comparison["Random Forest"].recall
+    flagged = [sweep[t].n_flagged for t in sorted(sweep)]
+    assert flagged == sorted(flagged, reverse=True)
 
 
 def test_logistic_job_top_coefficient(spark, sf001):

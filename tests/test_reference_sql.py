@@ -52,6 +52,8 @@ CASES = [
     (modeling.feature_vectors, modeling.FEATURE_VECTORS_SQL, False),
     (modeling.feature_scaling_stats, modeling.FEATURE_SCALING_STATS_SQL, False),
     (modeling.balanced_class_weights, modeling.BALANCED_CLASS_WEIGHTS_SQL, False),
+    (reports.burnout_by_joining_year, reports.BURNOUT_BY_JOINING_YEAR_SQL, True),
+    (ingest.csv_delivery_audit, ingest.CSV_DELIVERY_AUDIT_SQL, False),
 ]
 
 
