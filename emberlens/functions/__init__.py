@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: labels, exact means and rounding."""
 
-from emberlens.functions.labels import binary_label, month_label, threshold_label
+from emberlens.functions.labels import binary_label, binary_target, display_name, month_label, threshold_label
 from emberlens.functions.numeric import (
     exact_mean,
     exact_mean_rounded,
@@ -10,6 +10,8 @@ from emberlens.functions.numeric import (
 
 __all__ = [
     "binary_label",
+    "binary_target",
+    "display_name",
     "exact_mean",
     "exact_mean_rounded",
     "month_label",

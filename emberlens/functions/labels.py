@@ -36,3 +36,14 @@ def threshold_label(
 def binary_label(col: str | Column, cutoff: float | str | Decimal) -> Column:
     """1 when the value is at least ``cutoff``, else 0 (NULL gives 0)."""
     return F.when(_col(col) >= as_decimal_literal(cutoff), F.lit(1)).otherwise(F.lit(0))
+
+
+def binary_target(col: str | Column, positive: str) -> Column:
+    """1 when the label equals ``positive`` exactly, else 0 (NULL gives 0)."""
+    return _col(col).eqNullSafe(F.lit(positive)).cast("int")
+
+
+def display_name(col: str | Column) -> Column:
+    """A metric's display name: underscores to spaces, words capitalised
+    ('burn_rate' -> 'Burn Rate')."""
+    return F.initcap(F.translate(_col(col), "_", " "))

@@ -63,3 +63,13 @@ def clean_table(
             cols.append(month_label(date_col).alias("joining_month"))
     cols.append(threshold_label(rate_col, cutoff, HIGH_RISK, LOW_RISK).alias("risk"))
     return kept.select(cols)
+
+
+def stack_rows(*frames: DataFrame) -> DataFrame:
+    """Stacks result tables with the same columns, matching columns by name."""
+    if not frames:
+        raise ValueError("stack_rows needs at least one DataFrame")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

@@ -36,6 +36,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, cols: Sequence[str] |
     return out.select(*cols) if cols else out
 
 
+def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key`` (NULL last): a stable preview."""
+    return df.orderBy(F.asc_nulls_last(key)).limit(n)
+
+
 def row_hashes(cols: Sequence[str], seed: int) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of the row content and the seed."""
     h1 = F.xxhash64(F.lit("order"), F.lit(seed), *[F.col(c) for c in cols])

@@ -334,8 +334,7 @@ def class_balance(df: DataFrame, col: str, out_col: str = "proportion") -> DataF
 
 
 def _whole():
-    from pyspark.sql import Window
-
+    """A window over all rows, used only on grouped tables of a few rows."""
     return Window.partitionBy()
 
 

@@ -69,7 +69,7 @@ GROUP BY label ORDER BY proportion DESC, label
 """
 
 
-def _mean_by(by: str, order: str) -> callable:
+def _mean_by(by: str, order: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return stats.group_mean(clean_rows(spark, data_dir), by, "burn_rate", places=4, order=order)
 

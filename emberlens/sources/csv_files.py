@@ -61,10 +61,15 @@ def write_csv(df: DataFrame, path: str, order_by: list[str | Column] | None = No
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with its header and the declared ``schema``.
 
+    Without a schema, types are inferred from the data (an extra pass; dates
+    and decimals may come back as other types), for exploring unknown files.
     Quoted fields may span lines, so each file is read by one task; exports
     are written as many part files, which keeps the read parallel.
     """
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
