@@ -402,7 +402,8 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 30) -> D
     lo = rng.getField("lo")
     width = (rng.getField("hi") - lo) / F.lit(float(bins))
     bin_of = F.least(F.floor((v - lo) / width) + 1, F.lit(bins)).cast("int")
-    counts = df.where(v.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    binned = df.where(v.isNotNull()).select(bin_of.alias("bin"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     # Both sides hold at most ``bins`` rows.
     joined = all_bins.join(F.broadcast(counts), "bin", "left")
