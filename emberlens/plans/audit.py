@@ -207,48 +207,63 @@ GROUP BY f.metric, f.lower_bound, f.upper_bound
 def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole pre-cleaning audit as one long report (section, item, value).
 
-    Every figure comes from the audits above; each section is one aggregate
-    over the raw table.
+    Six passes over the raw table: one aggregate for the shape, id, missing
+    value and range figures; one grouping of (column, stored value) that gives
+    both the value counts and the distinct text domains; one each for repeated
+    ids and repeated rows; and the two passes of the outlier fences. Every
+    pass combines rows on each task before shuffling.
     """
     raw = read_raw(spark, data_dir)
     keep = cleaning.is_complete(MEASURES)
+    idc = F.col("employee_id")
+    singles = [
+        ("shape", "raw", F.count(F.lit(1))),
+        ("shape", "clean", F.count_if(keep)),
+        ("shape", "columns", F.lit(len(raw.columns))),
+        ("employee_id", "total_ids", F.count(F.lit(1))),
+        ("employee_id", "unique_ids", F.count_distinct(idc)),
+        ("employee_id", "min_len", F.min(F.length(idc))),
+        ("employee_id", "max_len", F.max(F.length(idc))),
+        ("employee_id", "non_conforming_ids", F.count_if(idc.isNotNull() & ~idc.rlike(EMPLOYEE_ID_PATTERN))),
+        ("out_of_range", "burn_rate", F.count_if((F.col("burn_rate") < 0) | (F.col("burn_rate") > 1))),
+    ] + [("missing", c, F.count_if(F.col(c).isNull())) for c in raw.columns]
+    one = raw.agg(*[expr.cast("string").alias(f"_s{i}") for i, (_, _, expr) in enumerate(singles)])
+    part_singles = one.select(F.inline(F.array(*[
+        F.struct(F.lit(sec).alias("section"), F.lit(item).alias("item"), F.col(f"_s{i}").alias("value"))
+        for i, (sec, item, _) in enumerate(singles)
+    ])))
 
-    def long(df: DataFrame, section: str, item_cols: list[str], value_col: str) -> DataFrame:
-        item = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in item_cols]) if item_cols else F.lit("")
-        return df.select(F.lit(section).alias("section"), item.alias("item"), F.col(value_col).cast("string").alias("value"))
+    counted = ("wfh_setup_available", "designation")
+    per_value = raw.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+        for c in (*CATEGORICALS, "designation")
+    ]))).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    value_counts = per_value.where(F.col("column_name").isin(*counted)).select(
+        F.col("column_name").alias("section"),
+        F.coalesce(F.col("v"), F.lit("NULL")).alias("item"),
+        F.col("n").cast("string").alias("value"),
+    )
+    domains = per_value.where(F.col("column_name").isin(*CATEGORICALS)).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.lit("distinct_values").alias("section"), F.col("column_name").alias("item"), F.col("n").cast("string").alias("value"))
+
+    def repeats(keys, label):
+        dup = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1).agg(
+            F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
+        return dup.select(F.inline(F.array(
+            F.struct(F.lit("duplicates").alias("section"), F.lit(f"repeated_{label}").alias("item"), F.col("keys").cast("string").alias("value")),
+            F.struct(F.lit("duplicates").alias("section"), F.lit(f"rows_in_repeated_{label}").alias("item"), F.col("rows").cast("string").alias("value")),
+        )))
 
-    shape = quality.table_shape_before_after(raw, keep, len(CLEAN_COLUMNS))
-    schema = quality.schema_profile(spark, raw.schema)
-    ids = quality.id_audit(raw, "employee_id", EMPLOYEE_ID_PATTERN)
-    ids_long = ids.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in ids.columns
-    ])))
-    dup_ids = quality.duplicate_keys(raw, ["employee_id"], "cnt").agg(
-        F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
-    dup_rows = quality.duplicate_rows(raw, "cnt").agg(
-        F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
-    domains = quality.distinct_values(raw, CATEGORICALS)
     fences = stats.iqr_outliers(raw, MEASURES)
-    fences_long = fences.select("metric", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
+    fences_long = fences.select(F.inline(F.array(*[
+        F.struct(F.lit("iqr_fences").alias("section"), F.concat_ws("|", F.col("metric"), F.lit(c)).alias("item"),
+                 F.col(c).cast("string").alias("value"))
         for c in ("lower_bound", "upper_bound", "n_low", "n_high")
     ])))
-    parts = [
-        long(shape.select("table_name", "n_rows"), "shape", ["table_name"], "n_rows"),
-        long(schema.select("column_name", "data_type"), "schema", ["column_name"], "data_type"),
-        long(ids_long, "employee_id", ["k"], "v"),
-        long(quality.value_counts(raw, "wfh_setup_available", "n"), "wfh_setup_available", ["wfh_setup_available"], "n"),
-        long(quality.value_counts(raw, "designation", "n"), "designation", ["designation"], "n"),
-        long(quality.null_profile(raw), "missing", ["column_name"], "n_missing"),
-        long(dup_ids.select(F.lit("repeated_ids").alias("k"), "keys"), "duplicates", ["k"], "keys"),
-        long(dup_ids.select(F.lit("rows_with_repeated_ids").alias("k"), "rows"), "duplicates", ["k"], "rows"),
-        long(dup_rows.select(F.lit("repeated_rows").alias("k"), "keys"), "duplicates", ["k"], "keys"),
-        long(dup_rows.select(F.lit("rows_in_repeats").alias("k"), "rows"), "duplicates", ["k"], "rows"),
-        long(domains.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")), "distinct_values", ["column_name"], "n"),
-        long(quality.range_violations(raw, "burn_rate", "0", "1", "n").select(F.lit("burn_rate").alias("k"), "n"),
-             "out_of_range", ["k"], "n"),
-        long(fences_long, "iqr_fences", ["metric", "k"], "v"),
-    ]
+    schema = quality.schema_profile(spark, raw.schema).select(
+        F.lit("schema").alias("section"), F.col("column_name").alias("item"), F.col("data_type").alias("value"))
+    parts = [part_singles, schema, value_counts, domains, repeats(["employee_id"], "ids"), repeats(raw.columns, "rows"), fences_long]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
