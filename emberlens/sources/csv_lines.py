@@ -1,8 +1,9 @@
 """Parse delivered CSV extract lines into the typed raw employee schema.
 
 The input is one row per text line of a delivered file (file name, delivery
-time, line number, text). Every line is parsed with column expressions only, so
-the work stays inside whole-stage code generation and scales with the lines.
+time, line number, text). Every line is parsed with built-in column
+expressions only (no Python code per line), so the work is spread over the
+tasks that hold the lines and grows with them.
 
 Rules per line: drop one trailing carriage return, then a leading byte-order
 mark. Blank lines and repeated headers are skipped. The line splits on every
@@ -39,9 +40,10 @@ REASON_BAD_DATE = "bad_date"
 REASON_BAD_DESIGNATION = "bad_designation"
 REASON_BAD_NUMBER = "bad_number"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Anchored with \z: Java's $ would also match before a final line terminator.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _clean_line(line: Column) -> Column:
