@@ -94,3 +94,31 @@ def test_feature_vectors_keep_null_designation(spark, odd):
     n_null = fv.where(F.col("features")[3].isNull()).count()
     clean_null = modeling.labelled_clean_rows(spark, odd).where(F.col("designation").isNull()).count()
     assert n_null == clean_null
+
+
+def test_forest_is_reproducible(spark, sf001):
+    modeling.forget_trained_models()
+    first = sorted(map(tuple, modeling.forest_predictions_export(spark, sf001).collect()), key=repr)
+    modeling.forget_trained_models()
+    second = sorted(map(tuple, modeling.forest_predictions_export(spark, sf001).collect()), key=repr)
+    assert first == second
+
+
+def test_pipeline_with_other_model_and_cutoff(spark, sf001):
+    import os
+    import tempfile
+    from decimal import Decimal
+
+    out = tempfile.mkdtemp(prefix="emberlens-pipeline-")
+    rows = modeling.raw_to_watchlist(spark, sf001, model="Logistic Regression", cutoff="0.60", out_dir=out).collect()
+    assert rows and all(r.predicted_risk == 1 and r.burnout_probability > 0.5 for r in rows)
+    assert all((r.burn_rate >= Decimal("0.60")) == (r.risk == "High Risk") == (r.actual_risk == 1) for r in rows)
+    for name in ("clean_table", "clean_table_csv", "checks", "model_comparison", "coefficients", "predictions_csv", "watchlist_csv"):
+        assert os.path.isdir(os.path.join(out, name)), name
+    checks = {r.check: r.passed for r in spark.read.parquet(os.path.join(out, "checks")).collect()}
+    assert checks["unique_employee_id"] is False
+    import pytest
+
+    from emberlens.operators.quality import ChecksFailed
+    with pytest.raises(ChecksFailed, match="unique_employee_id"):
+        modeling.raw_to_watchlist(spark, sf001, enforce_checks=True, out_dir=tempfile.mkdtemp(prefix="emberlens-pipeline-"))
