@@ -156,7 +156,14 @@ def watchlist(
         F.col(predicted).cast("int").alias("predicted_risk"),
         F.col(probability).cast("double").alias("burnout_probability"),
     )
-    return rows.orderBy(F.desc("burnout_probability"), F.asc_nulls_last(id_col), *extra_order)
+    # A per-row tiebreak lets the sort's range partitioning split rows that
+    # tie on every stated key (one id with equal scores) across tasks.
+    cols = rows.columns
+    return (
+        rows.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .orderBy(F.desc("burnout_probability"), F.asc_nulls_last(id_col), *extra_order, "_tiebreak")
+        .select(*cols)
+    )
 
 
 def threshold_sweep(scored: DataFrame, actual: str, probability: str, thresholds, places: int = 4) -> DataFrame:

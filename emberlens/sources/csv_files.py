@@ -9,6 +9,7 @@ a declared schema and never infer types, so text such as ``NA`` stays text.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WRITE_OPTIONS = {
@@ -55,7 +56,11 @@ def write_csv(df: DataFrame, path: str, order_by: list[str | Column] | None = No
     """
     out = df
     if order_by:
-        out = out.orderBy(*order_by)
+        # A per-row tiebreak as the last sort key lets the range partitioner
+        # split rows that share the stated keys (one id may hold a large
+        # share of all rows) over many tasks; the stated order is unchanged.
+        cols = df.columns
+        out = out.withColumn("_tiebreak", F.monotonically_increasing_id()).orderBy(*order_by, "_tiebreak").select(*cols)
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)

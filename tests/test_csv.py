@@ -80,3 +80,27 @@ def test_export_round_trip(spark):
     csv_files.write_csv(df, f"{out}/export", order_by=["employee_id"])
     back = csv_files.read_csv(spark, f"{out}/export", CLEAN_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_ordered_export_splits_a_hot_key(spark):
+    # Made-up rows: one id holds most rows, all identical copies.
+    rows = [("HOT", 1)] * 3000 + [(f"E{i:04d}", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "employee_id string, n int")
+    out = tempfile.mkdtemp(prefix="emberlens-hot-")
+    # Small data would be coalesced into one partition; keep the range split visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_files.write_csv(df.repartition(8), f"{out}/export", order_by=["employee_id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    import glob
+
+    parts = sorted(glob.glob(f"{out}/export/part-*.csv"))
+    assert len(parts) > 1
+    hot_files = [p for p in parts if "HOT" in open(p).read()]
+    assert len(hot_files) > 1
+    ids = []
+    for p in parts:
+        with open(p) as fh:
+            ids += [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+    assert ids == sorted(ids) and len(ids) == 3100
