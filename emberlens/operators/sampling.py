@@ -152,12 +152,16 @@ def exact_hash_select(
     seed: int,
     flag_col: str = "selected",
     hash_cols: Sequence[str] | None = None,
+    cached: list | None = None,
 ) -> DataFrame:
     """Every row of ``df`` once, with ``flag_col`` true for exactly
     ``quotas[g]`` rows of each group ``g`` (groups not in ``quotas`` select 0).
     ``quotas`` may also be a function from the group row counts to the quotas.
 
     Which rows are selected depends only on the row content and ``seed``.
+    The collapsed rows are kept (memory, spilling to disk) while the result
+    is in use; pass a list as ``cached`` to receive them and ``unpersist``
+    once the result has been written.
     """
     cols = list(df.columns)
     hcols = list(hash_cols or cols)
@@ -169,6 +173,8 @@ def exact_hash_select(
         .withColumn("_h2", h2)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if cached is not None:
+        cached.append(collapsed)
     # One row per group: the number of groups is small (class labels).
     stats = collapsed.groupBy(F.col(group_col).alias("_g")).agg(
         F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_rows")
@@ -213,6 +219,7 @@ def stratified_split(
     test_size: float = 0.25,
     seed: int = 42,
     split_col: str = "split",
+    cached: list | None = None,
 ) -> DataFrame:
     """Every row once with ``split_col`` = 'train' or 'test'.
 
@@ -226,7 +233,7 @@ def stratified_split(
         total_test = -((-share.numerator * n) // share.denominator)  # ceil(share * n)
         return largest_remainder_quotas(counts, total_test)
 
-    flagged = exact_hash_select(df, label_col, quotas, seed, flag_col="_test")
+    flagged = exact_hash_select(df, label_col, quotas, seed, flag_col="_test", cached=cached)
     return flagged.select(
         *df.columns, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias(split_col)
     )

@@ -158,7 +158,10 @@ def train_models(spark: SparkSession, data_dir: str, cutoff=RISK_CUTOFF, test_si
         clean = labelled_clean_rows(spark, data_dir, cutoff)
         encoder = features.fit_category_encoder(clean, CATEGORICALS)
         modeled = clean.where(F.col("designation").isNotNull())
-        split = sampling.stratified_split(modeled, LABEL, test_size, seed).checkpoint(eager=True)
+        cached: list = []
+        split = sampling.stratified_split(modeled, LABEL, test_size, seed, cached=cached).checkpoint(eager=True)
+        for df in cached:
+            df.unpersist()
         train_rows = features.feature_columns(split.where(F.col("split") == "train"), encoder, FEATURE_SOURCES)
         weights = {r["label"]: r["weight"] for r in features.balanced_weights(train_rows, LABEL).collect()}
         scaling = features.collect_scaling(features.scaling_stats(train_rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
