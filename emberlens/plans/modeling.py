@@ -90,10 +90,13 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = 1.0)
     """Coefficients (standardised scale) of the class-weighted, L2-penalised
     logistic regression fitted on every complete feature row."""
     rows = _complete_feature_rows(spark, data_dir).persist()
-    scaling = features.collect_scaling(features.scaling_stats(rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
-    weights = {r["label"]: r["weight"] for r in features.balanced_weights(rows, LABEL).collect()}
-    train = models.assemble(features.standardize(features.with_weights(rows, LABEL, weights, WEIGHT), scaling), FEATURE_COLUMNS)
-    model = models.fit_logistic(train, LABEL, WEIGHT, c=c)
+    try:
+        scaling = features.collect_scaling(features.scaling_stats(rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
+        weights = {r["label"]: r["weight"] for r in features.balanced_weights(rows, LABEL).collect()}
+        train = models.assemble(features.standardize(features.with_weights(rows, LABEL, weights, WEIGHT), scaling), FEATURE_COLUMNS)
+        model = models.fit_logistic(train, LABEL, WEIGHT, c=c)
+    finally:
+        rows.unpersist()
     return models.coefficients(spark, model, FEATURE_NAMES)
 
 
