@@ -69,36 +69,33 @@ GROUP BY label ORDER BY proportion DESC, label
 """
 
 
-def _mean_by(by: str, order: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return stats.group_mean(clean_rows(spark, data_dir), by, "burn_rate", places=4, order=order)
-
-    return job
+def _mean_burn_by(spark: SparkSession, data_dir: str, by: str, order: str) -> DataFrame:
+    return stats.group_mean(clean_rows(spark, data_dir), by, "burn_rate", places=4, order=order)
 
 
 def mean_burn_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean burn rate (4 places) per stored company type, highest first."""
-    return _mean_by("company_type", "desc")(spark, data_dir)
+    return _mean_burn_by(spark, data_dir, "company_type", "desc")
 
 
 def mean_burn_by_wfh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean burn rate (4 places) per stored remote-work setup, highest first."""
-    return _mean_by("wfh_setup_available", "desc")(spark, data_dir)
+    return _mean_burn_by(spark, data_dir, "wfh_setup_available", "desc")
 
 
 def mean_burn_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean burn rate (4 places) per seniority level, highest first."""
-    return _mean_by("designation", "desc")(spark, data_dir)
+    return _mean_burn_by(spark, data_dir, "designation", "desc")
 
 
 def mean_burn_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean burn rate (4 places) per stored gender value, highest first."""
-    return _mean_by("gender", "desc")(spark, data_dir)
+    return _mean_burn_by(spark, data_dir, "gender", "desc")
 
 
 def mean_burn_by_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean burn rate (4 places) per workload level, in level order."""
-    return _mean_by("resource_allocation", "level")(spark, data_dir)
+    return _mean_burn_by(spark, data_dir, "resource_allocation", "level")
 
 
 def _mean_by_sql(by: str, order: str) -> str:
