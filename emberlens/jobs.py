@@ -20,7 +20,7 @@ JOBS = {
         explore.burn_rate_histogram, explore.fatigue_trend_line, explore.trend_line_points, explore.box_summary,
         explore.box_outliers, explore.top_fatigue_employees, explore.scatter_sample, explore.exploratory_chart_data,
         reports.workforce_overview, reports.burnout_drivers, reports.burnout_by_joining_month,
-        reports.burnout_by_joining_year,
+        reports.burnout_by_joining_year, reports.burnout_by_driver_grid,
         modeling.stratified_split, modeling.label_encoding, modeling.feature_vectors,
         modeling.feature_scaling_stats, modeling.balanced_class_weights, modeling.logistic_regression_fit,
         modeling.model_comparison, modeling.forest_predictions_export, modeling.high_risk_watchlist,

@@ -110,3 +110,16 @@ def by_joining_year(
         "joining_year", "n", "avg_burn_rate", "n_high_risk",
         ratio_rounded(F.col("n_high_risk") * 100, F.col("n"), 2).alias("high_risk_pct"),
     ).orderBy(F.asc_nulls_last("joining_year"))
+
+
+def two_way_grid(
+    clean: DataFrame, row_col: str, col_col: str, rate_col: str = "burn_rate",
+    cutoff: float | str | Decimal = Decimal("0.70"),
+) -> DataFrame:
+    """(row, column, n, avg_burn_rate, n_high_risk) per pair of values of two
+    dimensions, NULL as its own value: the data for a heatmap."""
+    return clean.groupBy(row_col, col_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_mean(rate_col, clean.schema[rate_col].dataType).alias("avg_burn_rate"),
+        F.count_if(F.col(rate_col) >= as_decimal_literal(cutoff)).alias("n_high_risk"),
+    ).orderBy(F.asc_nulls_last(row_col), F.asc_nulls_last(col_col))

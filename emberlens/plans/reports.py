@@ -70,3 +70,18 @@ SELECT year(date_of_joining)::INTEGER AS joining_year, count(*) AS n,
 FROM {_CLEAN}
 GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def burnout_by_driver_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, mean burn rate and high-risk count per seniority level and
+    workload level: how workload and seniority combine."""
+    return reports.two_way_grid(clean_rows(spark, data_dir), "designation", "resource_allocation")
+
+
+BURNOUT_BY_DRIVER_GRID_SQL = f"""
+SELECT designation, resource_allocation, count(*) AS n, {exact_mean('burn_rate', 2)} AS avg_burn_rate,
+       count(*) FILTER (WHERE burn_rate >= 0.70) AS n_high_risk
+FROM {_CLEAN}
+GROUP BY designation, resource_allocation
+ORDER BY designation NULLS LAST, resource_allocation NULLS LAST
+"""

@@ -54,6 +54,7 @@ CASES = [
     (modeling.balanced_class_weights, modeling.BALANCED_CLASS_WEIGHTS_SQL, False),
     (reports.burnout_by_joining_year, reports.BURNOUT_BY_JOINING_YEAR_SQL, True),
     (ingest.csv_delivery_audit, ingest.CSV_DELIVERY_AUDIT_SQL, False),
+    (reports.burnout_by_driver_grid, reports.BURNOUT_BY_DRIVER_GRID_SQL, True),
 ]
 
 
