@@ -26,6 +26,19 @@ from pyspark.sql import functions as F
 from emberlens.operators.sampling import row_hashes
 
 
+def collapse_weighted(df: DataFrame, feature_cols: Sequence[str], label_col: str, weight_col: str) -> DataFrame:
+    """One row per distinct (features, label) with the summed row weights.
+
+    Weighted log-loss and weighted impurity are sums over rows, so logistic
+    regression and decision trees fit on these rows exactly as on the full
+    rows; a forest's bootstrap then draws distinct rows, each carrying its
+    multiplicity as weight. The row count is bounded by the feature domains
+    (category codes, levels, one-decimal scores), not by the table size, and
+    each task combines its rows before the shuffle.
+    """
+    return df.groupBy(*feature_cols, label_col).agg(F.sum(weight_col).alias(weight_col))
+
+
 def assemble(df: DataFrame, names: Sequence[str], out_col: str = "features") -> DataFrame:
     """Packs the feature columns, in order, into one vector column."""
     return VectorAssembler(inputCols=list(names), outputCol=out_col, handleInvalid="error").transform(df)

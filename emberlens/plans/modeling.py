@@ -2,7 +2,9 @@
 predictions and the high-risk watchlist.
 
 Categories are encoded on all clean rows before the split. Rows with a NULL
-designation are left out of modeling. The stratified split is written to the
+designation are left out of modeling. Models train on one row per distinct
+(features, label) carrying the summed class weights, so training cost follows
+the feature domains rather than the row count. The stratified split is written to the
 checkpoint folder once, which cuts its lineage; every model then trains on its
 training rows, and every evaluation reads its test rows. Fitted models are kept
 for the session, so the export, watchlist and reports reuse one forest.
@@ -93,7 +95,8 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = 1.0)
     try:
         scaling = features.collect_scaling(features.scaling_stats(rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
         weights = {r["label"]: r["weight"] for r in features.balanced_weights(rows, LABEL).collect()}
-        train = models.assemble(features.standardize(features.with_weights(rows, LABEL, weights, WEIGHT), scaling), FEATURE_COLUMNS)
+        weighted = models.collapse_weighted(features.with_weights(rows, LABEL, weights, WEIGHT), FEATURE_COLUMNS, LABEL, WEIGHT)
+        train = models.assemble(features.standardize(weighted, scaling), FEATURE_COLUMNS)
         model = models.fit_logistic(train, LABEL, WEIGHT, c=c)
     finally:
         rows.unpersist()
@@ -119,7 +122,7 @@ class TrainedModels:
 
     def model(self, name: str):
         if name not in self.fitted:
-            train = self.rows("train")
+            train = models.collapse_weighted(self.rows("train"), FEATURE_COLUMNS, LABEL, WEIGHT)
             if name == "Logistic Regression":
                 train = models.assemble(features.standardize(train, self.scaling), FEATURE_COLUMNS)
                 self.fitted[name] = models.fit_logistic(train, LABEL, WEIGHT, c=1.0, max_iter=1000)
