@@ -44,14 +44,24 @@ def assemble(df: DataFrame, names: Sequence[str], out_col: str = "features") ->
     return VectorAssembler(inputCols=list(names), outputCol=out_col, handleInvalid="error").transform(df)
 
 
-def stable_layout(df: DataFrame, partitions: int | None = None, seed: int = 42) -> DataFrame:
+def stable_layout(
+    df: DataFrame, partitions: int | None = None, seed: int = 42, rows_per_partition: int = 1500
+) -> DataFrame:
     """Fixes the partitioning and row order of training rows by their content,
-    so seeded per-partition sampling (forest bootstraps) is reproducible."""
+    so seeded per-partition sampling (forest bootstraps) is reproducible.
+
+    Without ``partitions`` the count follows the rows: one partition per
+    ``rows_per_partition`` rows, at most ``spark.sql.shuffle.partitions``. It
+    depends only on the data and that setting, never on the cluster size.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_rows = df.count()
+        partitions = max(1, min(cap, -(-n_rows // rows_per_partition)))
     h1, h2 = row_hashes(df.columns, seed)
     keyed = df.withColumn("_o1", h1).withColumn("_o2", h2)
-    return keyed.repartition(n, "_o1").sortWithinPartitions("_o1", "_o2").drop("_o1", "_o2")
+    return keyed.repartition(partitions, "_o1").sortWithinPartitions("_o1", "_o2").drop("_o1", "_o2")
 
 
 def fit_logistic(

@@ -96,7 +96,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = 1.0)
         scaling = features.collect_scaling(features.scaling_stats(rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
         weights = {r["label"]: r["weight"] for r in features.balanced_weights(rows, LABEL).collect()}
         weighted = models.collapse_weighted(features.with_weights(rows, LABEL, weights, WEIGHT), FEATURE_COLUMNS, LABEL, WEIGHT)
-        train = models.assemble(features.standardize(weighted, scaling), FEATURE_COLUMNS)
+        train = models.stable_layout(models.assemble(features.standardize(weighted, scaling), FEATURE_COLUMNS), rows_per_partition=20_000)
         model = models.fit_logistic(train, LABEL, WEIGHT, c=c)
     finally:
         rows.unpersist()
@@ -125,6 +125,7 @@ class TrainedModels:
             train = models.collapse_weighted(self.rows("train"), FEATURE_COLUMNS, LABEL, WEIGHT)
             if name == "Logistic Regression":
                 train = models.assemble(features.standardize(train, self.scaling), FEATURE_COLUMNS)
+                train = models.stable_layout(train, rows_per_partition=20_000)
                 self.fitted[name] = models.fit_logistic(train, LABEL, WEIGHT, c=1.0, max_iter=1000)
             elif name == "Decision Tree":
                 train = models.stable_layout(models.assemble(train, FEATURE_COLUMNS))
