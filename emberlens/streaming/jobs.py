@@ -73,6 +73,7 @@ def stream_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _dirs(spark, "stream_null_profile", out_dir)
     log = UpdateLog(f"{base}/null_counts")
     run_available(start_null_profile(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
+    log.compact(spark, ["column_name"], ["column_name", "n_missing"])
     return log.current(spark, ["column_name"], ["column_name", "n_missing"])
 
 
@@ -92,6 +93,7 @@ def stream_risk_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = _dirs(spark, "stream_risk_counts", out_dir)
     log = UpdateLog(f"{base}/risk_counts")
     run_available(start_risk_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
+    log.compact(spark, ["risk"], ["risk", "employee_count"])
     current = log.current(spark, ["risk"], ["risk", "employee_count"])
     total = F.sum("employee_count").over(Window.partitionBy())
     return current.select("risk", "employee_count", ratio_rounded(F.col("employee_count") * 100, total, 2).alias("pct"))
@@ -114,6 +116,7 @@ def stream_duplicate_employee_ids(spark: SparkSession, data_dir: str, out_dir: s
     base = _dirs(spark, "stream_duplicate_employee_ids", out_dir)
     log = UpdateLog(f"{base}/id_counts")
     run_available(start_id_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
+    log.compact(spark, ["employee_id"], ["employee_id", "cnt"])
     return log.current(spark, ["employee_id"], ["employee_id", "cnt"]).where(F.col("cnt") > 1)
 
 
@@ -154,6 +157,7 @@ def stream_monthly_burnout_kpis(spark: SparkSession, data_dir: str, out_dir: str
     log = UpdateLog(f"{base}/monthly_sums")
     run_available(start_monthly_kpis(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
     cols = ["month", "n_responses", "n_scored", "rate_units", "n_high_risk"]
+    log.compact(spark, ["month"], cols)
     current = log.current(spark, ["month"], cols)
     scale = SUBMISSION_SCHEMA["burn_rate"].dataType.scale
     avg = F.when(
@@ -192,6 +196,7 @@ def stream_submission_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     cols = ["employee_id", "submission_id", "submitted_at"] + [
         c for c in SUBMISSION_SCHEMA.fieldNames() if c not in ("employee_id", "submitted_at", "submission_id")
     ]
+    log.compact(spark, ["employee_id"], cols)
     return log.current(spark, ["employee_id"], cols)
 
 

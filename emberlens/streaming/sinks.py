@@ -5,6 +5,11 @@ whose values changed, with their new values. :class:`UpdateLog` writes each
 batch under ``batch_id=<n>``, replacing that batch only, so a batch replayed
 after a failure lands once. The current table is, per key, the row of the
 latest batch that updated it.
+
+:meth:`UpdateLog.compact` writes the current table as a snapshot
+(``<path>_snapshots/upto=<n>``); later reads start from the newest snapshot
+and read only the batches after it, so reading costs the state plus recent
+updates, not the whole history. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,27 +22,65 @@ from pyspark.sql import functions as F
 from emberlens.sources import sinks
 
 
+def _child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the child folders named ``<prefix>=<n>`` under ``path``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    out = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            suffix = name[len(prefix) + 1:]
+            if suffix.isdigit():
+                out.append(int(suffix))
+    return out
+
+
 class UpdateLog:
     """``foreachBatch`` target keeping every batch's updated rows."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.snapshots = self.path + "_snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, self.path, batch_id)
 
-    def current(self, spark: SparkSession, keys: Sequence[str], schema_cols: Sequence[str]) -> DataFrame:
+    def current(self, spark: SparkSession, keys: Sequence[str], schema_cols: Sequence[str]) -> DataFrame | None:
         """Per key, the values written by the latest batch (NULL keys included).
 
         ``None`` when no batch has been written yet.
         """
-        if not sinks.path_exists(spark, self.path):
+        has_log = sinks.path_exists(spark, self.path)
+        snaps = _child_numbers(spark, self.snapshots, "upto")
+        if not has_log and not snaps:
             return None
-        log = spark.read.parquet(self.path)
+        parts = []
+        upto = max(snaps) if snaps else None
+        if upto is not None:
+            snap = spark.read.parquet(f"{self.snapshots}/upto={upto}")
+            parts.append(snap.select(*schema_cols, F.lit(upto).cast("int").alias("batch_id")))
+        if has_log:
+            log = spark.read.parquet(self.path)
+            if upto is not None:
+                log = log.where(F.col("batch_id") > upto)
+            parts.append(log.select(*schema_cols, F.col("batch_id").cast("int")))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         latest = F.max_by(F.struct(*[F.col(c) for c in schema_cols]), F.col("batch_id")).alias("_v")
-        grouped = log.groupBy(*keys).agg(latest)
+        grouped = rows.groupBy(*keys).agg(latest)
         return grouped.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in schema_cols if c not in keys])
 
+    def compact(self, spark: SparkSession, keys: Sequence[str], schema_cols: Sequence[str]) -> None:
+        """Writes the current table as a snapshot up to the newest batch."""
+        batches = _child_numbers(spark, self.path, "batch_id")
+        snaps = _child_numbers(spark, self.snapshots, "upto")
+        if not batches or (snaps and max(snaps) >= max(batches)):
+            return
+        current = self.current(spark, keys, schema_cols)
+        sinks.replace_table(current.select(*schema_cols), f"{self.snapshots}/upto={max(batches)}")
+
 
 def run_available(writer) -> None:
     """Start ``writer`` with an available-now trigger and wait until it has

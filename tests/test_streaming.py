@@ -87,3 +87,18 @@ def test_update_log_replay_is_idempotent(spark):
     log(spark.createDataFrame([("a", 2)], "k string, n long"), 1)  # replayed batch
     current = {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()}
     assert current == {"a": 2, "b": 1}
+
+
+def test_update_log_compaction_keeps_the_current_table(spark):
+    from emberlens.streaming.sinks import UpdateLog
+
+    log = UpdateLog(tempfile.mkdtemp(prefix="emberlens-log-") + "/log")
+    log(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], "k string, n long"), 0)
+    log(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    log.compact(spark, ["k"], ["k", "n"])
+    log(spark.createDataFrame([("b", 3)], "k string, n long"), 2)
+    log(spark.createDataFrame([("b", 3)], "k string, n long"), 2)  # replayed batch
+    current = {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()}
+    assert current == {"a": 2, "b": 3, None: 5}
+    log.compact(spark, ["k"], ["k", "n"])
+    assert {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()} == current
