@@ -59,3 +59,28 @@ def test_results_ignore_partitioning(spark, parts):
                 assert (math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y)
     hist = stats.histogram(spark, clean_b, "burn_rate", 30).collect()
     assert sum(r.n for r in hist) == clean_b.count()
+
+
+def test_command_line_writes_a_job_result(spark, sf001, capsys):
+    from emberlens.__main__ import main
+    from emberlens.plans import explore
+
+    assert main(["--list"]) == 0
+    assert "raw_to_watchlist" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="emberlens-cli-") + "/result"
+    assert main(["mean_burn_by_wfh", sf001, "--output", out]) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    assert written == sorted(map(tuple, explore.mean_burn_by_wfh(spark, sf001).collect()), key=repr)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.integers(0, 5), st.integers(0, 10_000), min_size=1, max_size=6), st.data())
+def test_quotas_are_proportional_and_exact(counts, data):
+    n = sum(counts.values())
+    total = data.draw(st.integers(0, n))
+    quotas = sampling.largest_remainder_quotas(counts, total)
+    assert sum(quotas.values()) == total
+    for g, c in counts.items():
+        exact = total * c / n if n else 0
+        assert math.floor(exact) <= quotas[g] <= math.floor(exact) + 1
+        assert quotas[g] <= c
