@@ -13,6 +13,7 @@ for the session, so the export, watchlist and reports reuse one forest.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -137,6 +138,18 @@ class TrainedModels:
                 raise ValueError(f"unknown model {name!r}; choose one of {MODEL_NAMES}")
         return self.fitted[name]
 
+    def fit_all(self, names=MODEL_NAMES) -> None:
+        """Fits the named models concurrently: each fit is its own series of
+        Spark jobs, so a small fit no longer leaves the cluster idle."""
+        todo = [n for n in names if n not in self.fitted]
+        if len(todo) <= 1:
+            for n in todo:
+                self.model(n)
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for future in [pool.submit(self.model, n) for n in todo]:
+                future.result()
+
     def test_scores(self, name: str) -> DataFrame:
         """Test rows with every clean column, the label, the probability of
         High Risk and the predicted class."""
@@ -197,6 +210,7 @@ def _model_row(trained: TrainedModels, name: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of logistic regression, the depth-6 tree and the forest."""
     trained = train_models(spark, data_dir)
+    trained.fit_all(MODEL_NAMES)
     out = None
     for name in MODEL_NAMES:
         row = _model_row(trained, name)
@@ -284,6 +298,7 @@ def raw_to_watchlist(
     if enforce_checks:
         quality.raise_on_failures(spark.read.parquet(f"{out_dir}/checks"))
     trained = train_models(spark, data_dir, cutoff, test_size, seed)
+    trained.fit_all(MODEL_NAMES)
     comparison = None
     for name in MODEL_NAMES:
         row = _model_row(trained, name)
