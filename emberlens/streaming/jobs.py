@@ -26,10 +26,25 @@ from emberlens.sources.tables import CSV_LINES_TABLE, RAW_TABLE, SUBMISSIONS_TAB
 from emberlens.streaming.sinks import UpdateLog, run_available
 
 
+_SUBMISSION_DDL = (
+    "employee_id string, submission_id bigint, submitted_at timestamp, date_of_joining date, gender string, "
+    "company_type string, wfh_setup_available string, designation int, resource_allocation decimal(3,1), "
+    "mental_fatigue_score decimal(3,1), burn_rate decimal(3,2)"
+)
+
+
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return (out_dir or new_run_dir(spark, job)).rstrip("/")
 
 
+def _current(spark: SparkSession, log: UpdateLog, keys: list[str], cols: list[str], ddl: str) -> DataFrame:
+    """The log's current table after compacting it, or an empty table of the
+    given schema when no batch has arrived yet."""
+    log.compact(spark, keys, cols)
+    current = log.current(spark, keys, cols)
+    return current if current is not None else spark.createDataFrame([], ddl)
+
+
 # ----------------------------------------------------------------- clean table
 
 def start_clean_table(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
@@ -73,8 +88,7 @@ def stream_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _dirs(spark, "stream_null_profile", out_dir)
     log = UpdateLog(f"{base}/null_counts")
     run_available(start_null_profile(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    log.compact(spark, ["column_name"], ["column_name", "n_missing"])
-    return log.current(spark, ["column_name"], ["column_name", "n_missing"])
+    return _current(spark, log, ["column_name"], ["column_name", "n_missing"], "column_name string, n_missing long")
 
 
 # ---------------------------------------------------------------- risk counts
@@ -93,8 +107,7 @@ def stream_risk_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = _dirs(spark, "stream_risk_counts", out_dir)
     log = UpdateLog(f"{base}/risk_counts")
     run_available(start_risk_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    log.compact(spark, ["risk"], ["risk", "employee_count"])
-    current = log.current(spark, ["risk"], ["risk", "employee_count"])
+    current = _current(spark, log, ["risk"], ["risk", "employee_count"], "risk string, employee_count long")
     total = F.sum("employee_count").over(Window.partitionBy())
     return current.select("risk", "employee_count", ratio_rounded(F.col("employee_count") * 100, total, 2).alias("pct"))
 
@@ -116,8 +129,8 @@ def stream_duplicate_employee_ids(spark: SparkSession, data_dir: str, out_dir: s
     base = _dirs(spark, "stream_duplicate_employee_ids", out_dir)
     log = UpdateLog(f"{base}/id_counts")
     run_available(start_id_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    log.compact(spark, ["employee_id"], ["employee_id", "cnt"])
-    return log.current(spark, ["employee_id"], ["employee_id", "cnt"]).where(F.col("cnt") > 1)
+    current = _current(spark, log, ["employee_id"], ["employee_id", "cnt"], "employee_id string, cnt long")
+    return current.where(F.col("cnt") > 1)
 
 
 # ------------------------------------------------------------- monthly KPIs
@@ -157,8 +170,10 @@ def stream_monthly_burnout_kpis(spark: SparkSession, data_dir: str, out_dir: str
     log = UpdateLog(f"{base}/monthly_sums")
     run_available(start_monthly_kpis(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
     cols = ["month", "n_responses", "n_scored", "rate_units", "n_high_risk"]
-    log.compact(spark, ["month"], cols)
-    current = log.current(spark, ["month"], cols)
+    current = _current(
+        spark, log, ["month"], cols,
+        "month date, n_responses long, n_scored long, rate_units decimal(38,0), n_high_risk long",
+    )
     scale = SUBMISSION_SCHEMA["burn_rate"].dataType.scale
     avg = F.when(
         F.col("n_scored") > 0,
@@ -196,8 +211,7 @@ def stream_submission_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     cols = ["employee_id", "submission_id", "submitted_at"] + [
         c for c in SUBMISSION_SCHEMA.fieldNames() if c not in ("employee_id", "submitted_at", "submission_id")
     ]
-    log.compact(spark, ["employee_id"], cols)
-    return log.current(spark, ["employee_id"], cols)
+    return _current(spark, log, ["employee_id"], cols, _SUBMISSION_DDL)
 
 
 # ----------------------------------------------------------------- CSV lines

@@ -102,3 +102,13 @@ def test_update_log_compaction_keeps_the_current_table(spark):
     assert current == {"a": 2, "b": 3, None: 5}
     log.compact(spark, ["k"], ["k", "n"])
     assert {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()} == current
+
+
+def test_streams_before_any_input_return_empty_tables(spark):
+    empty_dir = tempfile.mkdtemp(prefix="emberlens-empty-")
+    for table in ("burnout_raw", "burnout_submissions"):
+        os.makedirs(os.path.join(empty_dir, f"{table}.parquet"))
+    for job in (jobs.stream_null_profile, jobs.stream_risk_counts, jobs.stream_duplicate_employee_ids,
+                jobs.stream_monthly_burnout_kpis, jobs.stream_submission_upsert):
+        out = job(spark, empty_dir, out_dir=tempfile.mkdtemp(prefix="emberlens-stream-"))
+        assert out.count() == 0, job.__name__
