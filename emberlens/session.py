@@ -1,7 +1,7 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs never pick a machine-local temporary folder. Outputs, checkpoints and
-streaming state go under the folder named by ``emberlens.output.dir`` or, when
+streaming state go under the folder named by ``spark.emberlens.output.dir`` or, when
 that is unset, under the cluster's ``spark.checkpoint.dir``.
 """
 
@@ -56,8 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``emberlens.output.dir`` or the checkpoint folder."""
-    configured = spark.conf.get("emberlens.output.dir", None)
+    """Root folder for job outputs: ``spark.emberlens.output.dir`` or the checkpoint folder."""
+    configured = spark.conf.get("spark.emberlens.output.dir", None)
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/emberlens"
