@@ -19,6 +19,7 @@ from emberlens.sources import sinks
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="emberlens", description="Employee burnout analytics on Spark.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet inputs")

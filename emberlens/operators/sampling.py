@@ -229,6 +229,7 @@ def stratified_split(
     share = Fraction(str(test_size))
 
     def quotas(counts: dict) -> dict:
+        """Test rows per label for the observed label counts."""
         n = sum(counts.values())
         total_test = -((-share.numerator * n) // share.denominator)  # ceil(share * n)
         return largest_remainder_quotas(counts, total_test)

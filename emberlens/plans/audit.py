@@ -248,6 +248,7 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.lit("distinct_values").alias("section"), F.col("column_name").alias("item"), F.col("n").cast("string").alias("value"))
 
     def repeats(keys, label):
+        """Number of repeated key values and of rows holding them."""
         dup = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1).agg(
             F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
         return dup.select(F.inline(F.array(

@@ -118,10 +118,12 @@ class TrainedModels:
     scored: dict = field(default_factory=dict)
 
     def rows(self, part: str) -> DataFrame:
+        """Rows of one side of the split with feature columns and class weights."""
         rows = self.split.where(F.col("split") == part)
         return features.with_weights(features.feature_columns(rows, self.encoder, FEATURE_SOURCES), LABEL, self.weights, WEIGHT)
 
     def model(self, name: str):
+        """The fitted model of that name, fitted on first use."""
         if name not in self.fitted:
             train = models.collapse_weighted(self.rows("train"), FEATURE_COLUMNS, LABEL, WEIGHT)
             if name == "Logistic Regression":

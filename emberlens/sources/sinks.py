@@ -25,6 +25,7 @@ def replace_table_from_itself(df: DataFrame, path: str) -> None:
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the table at ``path`` (created when absent)."""
     df.write.mode("append").parquet(path)
 
 
@@ -38,6 +39,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))

@@ -25,6 +25,7 @@ DECLARED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -50,14 +51,17 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw employee table, typed by its declared nine-column schema."""
     return scan_table(spark, data_dir, RAW_TABLE)
 
 
 def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey responses, typed by their declared schema."""
     return scan_table(spark, data_dir, SUBMISSIONS_TABLE)
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV extract lines: file, delivery time, line number, text."""
     return scan_table(spark, data_dir, CSV_LINES_TABLE)
 
 
