@@ -6,6 +6,8 @@ cases on the three measures), so each can run alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,10 +275,14 @@ def exploratory_chart_data(spark: SparkSession, data_dir: str, out_dir: str | No
         (9, "box_summary", stats.box_stats(clean, MEASURES)),
         (9, "box_outliers", stats.box_outliers(clean, MEASURES)),
     ]
+    # The datasets are independent small jobs; writing them concurrently keeps
+    # the cluster busy instead of waiting on each in turn.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for future in [pool.submit(sinks.replace_table, df, f"{out_dir}/{name}") for _, name, df in datasets]:
+            future.result()
     index = None
-    for chart, name, df in datasets:
+    for chart, name, _ in datasets:
         path = f"{out_dir}/{name}"
-        sinks.replace_table(df, path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(chart).alias("chart"), F.lit(name).alias("dataset"), F.lit(path).alias("path"), "n_rows"
         )
