@@ -6,8 +6,6 @@ cases on the three measures), so each can run alone.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -277,9 +275,9 @@ def exploratory_chart_data(spark: SparkSession, data_dir: str, out_dir: str | No
     ]
     # The datasets are independent small jobs; writing them concurrently keeps
     # the cluster busy instead of waiting on each in turn.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for future in [pool.submit(sinks.replace_table, df, f"{out_dir}/{name}") for _, name, df in datasets]:
-            future.result()
+    sinks.run_concurrently(
+        [lambda df=df, name=name: sinks.replace_table(df, f"{out_dir}/{name}") for _, name, df in datasets]
+    )
     index = None
     for chart, name, _ in datasets:
         path = f"{out_dir}/{name}"

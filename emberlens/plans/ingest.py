@@ -38,8 +38,10 @@ def load_csv_lines(
     lines = spread_lines(spark, read_csv_lines(spark, data_dir))
     parsed = csv_lines.parse_csv_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.replace_table(csv_lines.quarantined_lines(parsed), f"{out_dir}/quarantine")
-        sinks.replace_table(csv_lines.accepted_rows(parsed), f"{out_dir}/accepted")
+        sinks.run_concurrently([
+            lambda: sinks.replace_table(csv_lines.quarantined_lines(parsed), f"{out_dir}/quarantine"),
+            lambda: sinks.replace_table(csv_lines.accepted_rows(parsed), f"{out_dir}/accepted"),
+        ])
     finally:
         parsed.unpersist()
     accepted = spark.read.parquet(f"{out_dir}/accepted")

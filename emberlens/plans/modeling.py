@@ -305,15 +305,18 @@ def raw_to_watchlist(
     for name in MODEL_NAMES:
         row = _model_row(trained, name)
         comparison = row if comparison is None else comparison.unionByName(row)
-    sinks.replace_table(comparison, f"{out_dir}/model_comparison")
     chosen = trained.model(model)
     if model == "Logistic Regression":
-        sinks.replace_table(models.coefficients(spark, chosen, FEATURE_NAMES), f"{out_dir}/coefficients")
+        explain, explain_dir = models.coefficients(spark, chosen, FEATURE_NAMES), "coefficients"
     else:
-        sinks.replace_table(models.feature_importance(spark, chosen, FEATURE_NAMES), f"{out_dir}/feature_importance")
-    csv_files.write_csv(_predictions(trained, model), f"{out_dir}/predictions_csv")
+        explain, explain_dir = models.feature_importance(spark, chosen, FEATURE_NAMES), "feature_importance"
     rows = _watchlist(trained, model)
-    csv_files.write_csv(rows, f"{out_dir}/watchlist_csv")
+    sinks.run_concurrently([
+        lambda: sinks.replace_table(comparison, f"{out_dir}/model_comparison"),
+        lambda: sinks.replace_table(explain, f"{out_dir}/{explain_dir}"),
+        lambda: csv_files.write_csv(_predictions(trained, model), f"{out_dir}/predictions_csv"),
+        lambda: csv_files.write_csv(rows, f"{out_dir}/watchlist_csv"),
+    ])
     return rows
 
 

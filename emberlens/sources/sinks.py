@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,3 +46,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def run_concurrently(steps: Sequence[Callable[[], None]], max_workers: int = 4) -> None:
+    """Run independent write steps at the same time; each is its own Spark
+    job, so small outputs no longer wait on each other. Re-raises the first
+    failure."""
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
