@@ -37,9 +37,12 @@ def write_clean_table(clean: DataFrame, out_dir: str) -> CleanOutputs:
     """Writes the clean table (replacing an earlier version) and its CSV export
     ordered by employee id (NULL last)."""
     outputs = CleanOutputs(table=f"{out_dir}/clean_table", csv=f"{out_dir}/clean_table_csv")
-    sinks.replace_table(clean, outputs.table)
-    written = clean.sparkSession.read.parquet(outputs.table)
-    csv_files.write_csv(written, outputs.csv, order_by=[F.asc_nulls_last("employee_id")])
+    # Both outputs are computed from the same deterministic rows, so they are
+    # written at the same time.
+    sinks.run_concurrently([
+        lambda: sinks.replace_table(clean, outputs.table),
+        lambda: csv_files.write_csv(clean, outputs.csv, order_by=[F.asc_nulls_last("employee_id")]),
+    ])
     return outputs
 
 
