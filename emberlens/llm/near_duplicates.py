@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.llm.components import components
-from emberlens.llm.tables import read_table, written
+from emberlens.llm.tables import joined_with_few, read_table, written
 from emberlens.llm.words import byte_values, mix, shingles, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -151,9 +151,10 @@ def _pairs(buckets: DataFrame, step: str) -> DataFrame:
 
     Each text meets three leaders of its bucket: the smallest id and the two ends
     of a random order. A large group of copies is so linked through its leaders
-    instead of by all pairs, and a text meets other leaders in its other buckets.
+    instead of by all pairs. The order is the same everywhere, so the same few texts
+    lead most buckets of a group and few pairs are left to align.
     """
-    order = F.struct(F.xxhash64("doc", "bucket").alias("h"), "doc")
+    order = F.struct(F.xxhash64("doc").alias("h"), "doc")
     leaders = buckets.groupBy("bucket").agg(F.min("doc").alias("x"), F.min(order)["doc"].alias("y"), F.max(order)["doc"].alias("z")).where("x <> y or x <> z")
     met = buckets.join(written(leaders, f"{step}-leaders"), "bucket").select("doc", F.explode(F.array("x", "y", "z")).alias("leader"))
     return met.where("doc <> leader").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
@@ -164,7 +165,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float,
     pairs = written(pairs, f"{step}-pairs")
     # Only texts that are in a pair move on, so the whole corpus is shuffled once.
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    needed = written(texts.join(members, "doc"), f"{step}-texts")
+    needed = written(joined_with_few(texts, members, "doc", f"{step}-members"), f"{step}-texts")
     both = pairs.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a").join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_aligned, similarity=similarity), f"a {kind}, b {kind}, near boolean"), f"{step}-verified")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlens.session import new_run_dir
 from emberlens.sources.tables import table_path
@@ -22,3 +23,14 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a side that may be sent to every executor.
+BROADCAST_ROWS = 20_000
+
+
+def joined_with_few(rows: DataFrame, others: DataFrame, on: str, step: str) -> DataFrame:
+    """Inner join of a large table with one that is written and counted first: if it
+    has few rows it is broadcast, and the large table isn't shuffled."""
+    others = written(others, step)
+    return rows.join(F.broadcast(others) if others.count() <= BROADCAST_ROWS else others, on)
