@@ -23,7 +23,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.operators.sampling import row_hashes
+from emberlens.operators.sampling import row_hashes, sample_n
+
+# Partitions of the training rows. A seeded forest depends on it, so it is a
+# parameter and never follows the cluster or the session.
+TRAINING_PARTITIONS = 32
+# Most training rows that a forest is grown on.
+FOREST_ROWS = 250_000
 
 
 def collapse_weighted(df: DataFrame, feature_cols: Sequence[str], label_col: str, weight_col: str) -> DataFrame:
@@ -31,8 +37,8 @@ def collapse_weighted(df: DataFrame, feature_cols: Sequence[str], label_col: str
 
     Weighted log-loss and weighted impurity are sums over rows, so logistic
     regression and decision trees fit on these rows exactly as on the full
-    rows; a forest's bootstrap then draws distinct rows, each carrying its
-    multiplicity as weight. The row count is bounded by the feature domains
+    rows. A forest must not: its bootstrap draws training rows, see
+    :func:`forest_rows`. The row count is bounded by the feature domains
     (category codes, levels, one-decimal scores), not by the table size, and
     each task combines its rows before the shuffle.
     """
@@ -44,26 +50,25 @@ def assemble(df: DataFrame, names: Sequence[str], out_col: str = "features") ->
     return VectorAssembler(inputCols=list(names), outputCol=out_col, handleInvalid="error").transform(df)
 
 
-def stable_layout(
-    df: DataFrame, partitions: int | None = None, seed: int = 42, rows_per_partition: int = 1500
-) -> DataFrame:
+def stable_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS, seed: int = 42) -> DataFrame:
     """Fixes the partitioning and row order of training rows by their content,
-    so seeded per-partition sampling (forest bootstraps) is reproducible.
-
-    Without ``partitions`` the count follows the rows: one partition per
-    ``rows_per_partition`` rows, at most ``spark.sql.shuffle.partitions``. It
-    depends only on the data and that setting, never on the cluster size.
-    """
-    spark = df.sparkSession
-    if partitions is None:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_rows = df.count()
-        partitions = max(1, min(cap, -(-n_rows // rows_per_partition)))
+    so seeded per-partition sampling (forest bootstraps) is reproducible on any
+    cluster and with any session settings."""
     h1, h2 = row_hashes(df.columns, seed)
     keyed = df.withColumn("_o1", h1).withColumn("_o2", h2)
     return keyed.repartition(partitions, "_o1").sortWithinPartitions("_o1", "_o2").drop("_o1", "_o2")
 
 
+def forest_rows(
+    df: DataFrame, feature_cols: Sequence[str], label_col: str, weight_col: str,
+    max_rows: int = FOREST_ROWS, seed: int = 42,
+) -> DataFrame:
+    """The training rows that a forest's bootstrap draws from: all of them, or an
+    exact random sample of ``max_rows`` where there are more. Each repeated row
+    counts as often as it occurs."""
+    return sample_n(df.select(*feature_cols, label_col, weight_col), max_rows, seed)
+
+
 def fit_logistic(
     train: DataFrame,
     label_col: str,

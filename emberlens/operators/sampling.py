@@ -1,16 +1,12 @@
 """Top-k, exact seeded sampling and the exact stratified split.
 
-Sampling and splitting are exact in size and reproducible whatever the
-partitioning or row order: rows are ordered by a 128-bit hash of their content
-and a seed, and each group takes the rows that come first in that order until
-its quota is met.
-
-Identical rows are collapsed first into (row, multiplicity); Spark combines
-them on every task before the shuffle, so a group of copies holding a third of
-the table costs one row, never one huge task. The quota boundary is found from
-small histograms over hash prefixes (at most 65,536 cells per group and step),
-so no task ever sorts a whole group. The chosen counts are then expanded back
-into rows, hot rows in chunks spread over many tasks.
+Both are exact in size and reproducible whatever the partitioning or row order,
+because rows are ordered by hashes of their content and a seed.
+
+The split counts rows by group and hash prefix, finds the prefix at which each
+group's quota runs out, and marks all other rows in a plain scan; only rows with
+that one prefix are numbered. A sample gives every copy of a row a hash of its
+own, so all rows have the same chance, and keeps the smallest.
 """
 
 from __future__ import annotations
@@ -18,15 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of the primary hash resolved per histogram step.
-_STEP_BITS = 16
-# A boundary cell with at most this many distinct rows is ranked directly.
-_DIRECT_RANK_ROWS = 200_000
-# Rows expanded from one collapsed row per chunk when restoring copies.
+# Bits of the hash that the histogram of a split resolves: at most 65,536 cells per group.
+_PREFIX_BITS = 16
+# Copies of one row are made in chunks of this many, spread over tasks.
 _EXPAND_CHUNK = 1 << 16
 
 
@@ -73,76 +66,17 @@ def _group_eq(col: str, value) -> Column:
     return F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
 
 
-def _find_boundaries(collapsed: DataFrame, group_col: str, need: dict, distinct_rows: dict) -> dict:
-    """For each group, the (h1, h2) of the row where its quota runs out and how
-    many of that row's copies are still needed.
-
-    ``collapsed`` has the group, ``_h1``, ``_h2`` and multiplicity ``_w``.
-    """
-    result = {}
-    pending = {
-        g: {"need": q, "cond": _group_eq(group_col, g), "small": distinct_rows[g] <= _DIRECT_RANK_ROWS}
-        for g, q in need.items()
-    }
-    shift = 64 - _STEP_BITS
-    while pending:
-        direct, histo = {}, {}
-        for g, st in pending.items():
-            (direct if st.get("small") or shift < 0 else histo)[g] = st
-        for g, st in direct.items():
-            cell = collapsed.where(st["cond"])
-            w = Window.orderBy("_h1", "_h2").rowsBetween(Window.unboundedPreceding, -1)
-            ranked = cell.select(
-                "_h1", "_h2", "_w", F.coalesce(F.sum("_w").over(w), F.lit(0)).alias("_before")
-            )
-            hit = ranked.where(
-                (F.col("_before") < st["need"]) & (F.col("_before") + F.col("_w") >= st["need"])
-            ).select("_h1", "_h2", "_before").first()
-            result[g] = (hit["_h1"], hit["_h2"], st["need"] - hit["_before"])
-            del pending[g]
-        if not histo:
-            break
-        conds = None
-        for g, st in histo.items():
-            conds = st["cond"] if conds is None else conds | st["cond"]
-        cell_col = F.shiftright(F.col("_h1"), shift)
-        hist = (
-            collapsed.where(conds)
-            .groupBy(F.col(group_col).alias("_g"), cell_col.alias("_cell"))
-            .agg(F.sum("_w").alias("_cw"), F.count(F.lit(1)).alias("_rows"))
-        )
-        w = Window.partitionBy("_g").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-        need_col = F.lit(None).cast("long")
-        for g, st in histo.items():
-            need_col = F.when(_group_eq("_g", g), F.lit(st["need"])).otherwise(need_col)
-        cum = hist.select("_g", "_cell", "_cw", "_rows", F.coalesce(F.sum("_cw").over(w), F.lit(0)).alias("_before"))
-        hits = cum.where((F.col("_before") < need_col) & (F.col("_before") + F.col("_cw") >= need_col)).collect()
-        for row in hits:
-            g = row["_g"]
-            st = histo[g]
-            st["need"] = st["need"] - row["_before"]
-            st["cond"] = st["cond"] & (cell_col == F.lit(row["_cell"]))
-            st["small"] = row["_rows"] <= _DIRECT_RANK_ROWS
-        shift -= _STEP_BITS
-    return result
-
-
 def expand_counts(df: DataFrame, count_col: str, index_col: str = "_copy") -> DataFrame:
     """One output row per unit of ``count_col``, numbered 1..count in ``index_col``.
 
-    Rows with large counts are first split into chunks that are spread over
-    tasks, so no single task generates a hot row's copies alone.
+    Counts are first cut into chunks that are spread over tasks, so no task
+    makes all copies of a row that is repeated very often.
     """
-    c = F.col(count_col)
-    small = df.where(c <= _EXPAND_CHUNK).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), c.cast("long"))))
-    big = df.where(c > _EXPAND_CHUNK)
-    n_chunks = F.ceil(c / F.lit(_EXPAND_CHUNK)).cast("long")
-    chunks = big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-    chunks = chunks.repartition(F.col("_chunk"), *[F.col(x) for x in df.columns[:1]])
-    start = F.col("_chunk") * _EXPAND_CHUNK + 1
-    end = F.least(c.cast("long"), (F.col("_chunk") + 1) * _EXPAND_CHUNK)
-    big_rows = chunks.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk")
-    return small.unionByName(big_rows)
+    c = F.col(count_col).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c - 1) / _EXPAND_CHUNK))))
+    chunks = chunks.repartition(F.col("_chunk"), F.xxhash64(*df.columns))
+    start, end = F.col("_chunk") * _EXPAND_CHUNK + 1, F.least(c, (F.col("_chunk") + 1) * _EXPAND_CHUNK)
+    return chunks.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk")
 
 
 def exact_hash_select(
@@ -151,66 +85,41 @@ def exact_hash_select(
     quotas: Mapping | Callable[[dict], Mapping],
     seed: int,
     flag_col: str = "selected",
-    hash_cols: Sequence[str] | None = None,
-    cached: list | None = None,
 ) -> DataFrame:
     """Every row of ``df`` once, with ``flag_col`` true for exactly
     ``quotas[g]`` rows of each group ``g`` (groups not in ``quotas`` select 0).
     ``quotas`` may also be a function from the group row counts to the quotas.
 
     Which rows are selected depends only on the row content and ``seed``.
-    The collapsed rows are kept (memory, spilling to disk) while the result
-    is in use; pass a list as ``cached`` to receive them and ``unpersist``
-    once the result has been written.
+    Groups are few, such as class labels.
     """
     cols = list(df.columns)
-    hcols = list(hash_cols or cols)
-    h1, h2 = row_hashes(hcols, seed)
-    collapsed = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_h1", h1)
-        .withColumn("_h2", h2)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if cached is not None:
-        cached.append(collapsed)
-    # One row per group: the number of groups is small (class labels).
-    stats = collapsed.groupBy(F.col(group_col).alias("_g")).agg(
-        F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_rows")
-    ).collect()
-    totals = {r["_g"]: r["_n"] for r in stats}
-    distinct_rows = {r["_g"]: r["_rows"] for r in stats}
+    h1, h2 = row_hashes(cols, seed)
+    keyed = df.withColumns({"_h1": h1, "_h2": h2}).withColumn("_cell", F.shiftright("_h1", 64 - _PREFIX_BITS))
+    cells: dict = {}
+    for g, cell, n in keyed.groupBy(group_col, "_cell").count().collect():
+        cells.setdefault(g, {})[cell] = n
+    totals = {g: sum(c.values()) for g, c in cells.items()}
     if callable(quotas):
         quotas = quotas(dict(totals))
-    need = {}
-    take_all, take_none = [], []
+    # Cells before the limit are selected whole; of the limit's own cell ``left`` rows are.
+    limit, left = F.lit(1 << _PREFIX_BITS), F.lit(0)
     for g, n in totals.items():
-        q = int(quotas.get(g, 0))
-        if q < 0 or q > n:
-            raise ValueError(f"quota {q} for group {g!r} is outside 0..{n}")
-        if q == 0:
-            take_none.append(g)
-        elif q == n:
-            take_all.append(g)
-        else:
-            need[g] = q
-    bounds = _find_boundaries(collapsed, group_col, need, distinct_rows)
-
-    take = F.lit(0).cast("long")
-    w = F.col("_w").cast("long")
-    for g in take_all:
-        take = F.when(_group_eq(group_col, g), w).otherwise(take)
-    for g, (b1, b2, k) in bounds.items():
-        before = (F.col("_h1") < F.lit(b1)) | ((F.col("_h1") == F.lit(b1)) & (F.col("_h2") < F.lit(b2)))
-        at = (F.col("_h1") == F.lit(b1)) & (F.col("_h2") == F.lit(b2))
-        take = F.when(
-            _group_eq(group_col, g),
-            F.when(before, w).when(at, F.lit(int(k))).otherwise(F.lit(0)),
-        ).otherwise(take)
-    weighted = collapsed.withColumn("_take", take)
-    expanded = expand_counts(weighted, "_w")
-    return expanded.select(*cols, (F.col("_copy") <= F.col("_take")).alias(flag_col))
+        quota = int(quotas.get(g, 0))
+        if not 0 <= quota <= n:
+            raise ValueError(f"quota {quota} for group {g!r} is outside 0..{n}")
+        for cell in sorted(cells[g]):
+            if quota < cells[g][cell]:
+                limit, left = F.when(_group_eq(group_col, g), cell).otherwise(limit), F.when(_group_eq(group_col, g), quota).otherwise(left)
+                break
+            quota -= cells[g][cell]
+    marked = keyed.withColumns({"_limit": limit, "_left": left})
+    sure = marked.where("_cell <> _limit").select(*cols, (F.col("_cell") < F.col("_limit")).alias(flag_col))
+    edge = marked.where("_cell = _limit").groupBy(*cols, "_h1", "_h2", "_left").agg(F.count("*").alias("_w"))
+    earlier = Window.partitionBy(group_col).orderBy("_h1", "_h2").rowsBetween(Window.unboundedPreceding, -1)
+    edge = edge.withColumn("_take", F.col("_left") - F.coalesce(F.sum("_w").over(earlier), F.lit(0)))
+    numbered = expand_counts(edge.select(*cols, "_w", "_take"), "_w")
+    return sure.unionByName(numbered.select(*cols, (F.col("_copy") <= F.col("_take")).alias(flag_col)))
 
 
 def stratified_split(
@@ -219,7 +128,6 @@ def stratified_split(
     test_size: float = 0.25,
     seed: int = 42,
     split_col: str = "split",
-    cached: list | None = None,
 ) -> DataFrame:
     """Every row once with ``split_col`` = 'train' or 'test'.
 
@@ -234,16 +142,19 @@ def stratified_split(
         total_test = -((-share.numerator * n) // share.denominator)  # ceil(share * n)
         return largest_remainder_quotas(counts, total_test)
 
-    flagged = exact_hash_select(df, label_col, quotas, seed, flag_col="_test", cached=cached)
+    flagged = exact_hash_select(df, label_col, quotas, seed, flag_col="_test")
     return flagged.select(
         *df.columns, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias(split_col)
     )
 
 
 def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, reproducible by ``seed``."""
-    grouped = df.withColumn("_all", F.lit(1))
-    flagged = exact_hash_select(
-        grouped, "_all", lambda totals: {1: min(n, totals.get(1, 0))}, seed, flag_col="_pick", hash_cols=df.columns
-    )
-    return flagged.where(F.col("_pick")).select(*df.columns)
+    """Exactly min(n, rows) rows without replacement, reproducible by ``seed``.
+
+    Each copy of a repeated row is drawn on its own, with the same chance as any
+    other row. Every task keeps at most ``n`` rows.
+    """
+    cols = df.columns
+    copies = expand_counts(df.groupBy(*cols).agg(F.count("*").alias("_w")), "_w")
+    order = row_hashes([*cols, "_copy"], seed)
+    return copies.orderBy(*order).limit(n).select(*cols)

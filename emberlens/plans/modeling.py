@@ -2,19 +2,17 @@
 predictions and the high-risk watchlist.
 
 Categories are encoded on all clean rows before the split. Rows with a NULL
-designation are left out of modeling. Models train on one row per distinct
-(features, label) carrying the summed class weights, so training cost follows
-the feature domains rather than the row count. The stratified split is written to the
-checkpoint folder once, which cuts its lineage; every model then trains on its
-training rows, and every evaluation reads its test rows. Fitted models are kept
-for the session, so the export, watchlist and reports reuse one forest.
+designation are left out of modeling. Every run reads the employee table anew,
+writes its split under the run's folder, one folder for each side, and fits the
+models it needs. To use one set of models for several results, pass the value of
+:func:`train_models` on as ``trained``.
 """
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 
 from pyspark.ml.feature import StringIndexerModel
@@ -27,7 +25,7 @@ from emberlens.plans.prepare import clean_checks, clean_rows, write_clean_table
 from emberlens.schemas import (
     CATEGORICALS, CLEAN_COLUMNS, CLEAN_SCHEMA, FEATURE_COLUMNS, FEATURE_NAMES, FEATURES, MODEL_NAMES, RISK_CUTOFF,
 )
-from emberlens.session import checkpoint_dir, new_run_dir
+from emberlens.session import new_run_dir
 from emberlens.sources import csv_files, sinks
 
 LABEL = "label"
@@ -97,7 +95,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = 1.0)
         scaling = features.collect_scaling(features.scaling_stats(rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
         weights = {r["label"]: r["weight"] for r in features.balanced_weights(rows, LABEL).collect()}
         weighted = models.collapse_weighted(features.with_weights(rows, LABEL, weights, WEIGHT), FEATURE_COLUMNS, LABEL, WEIGHT)
-        train = models.stable_layout(models.assemble(features.standardize(weighted, scaling), FEATURE_COLUMNS), rows_per_partition=20_000)
+        train = models.stable_layout(models.assemble(features.standardize(weighted, scaling), FEATURE_COLUMNS))
         model = models.fit_logistic(train, LABEL, WEIGHT, c=c)
     finally:
         rows.unpersist()
@@ -108,14 +106,20 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = 1.0)
 
 @dataclass
 class TrainedModels:
-    """The split, fitted encoder and scaler, and the models fitted so far."""
+    """The written split, fitted encoder and scaler, and the models fitted so far."""
 
     split: DataFrame
     encoder: StringIndexerModel
     scaling: dict
     weights: dict
+    names: tuple[str, ...] = FEATURE_NAMES
+    seed: int = 42
     fitted: dict = field(default_factory=dict)
-    scored: dict = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        """Feature columns of the chosen features, in order."""
+        return [COLUMN_OF[n] for n in self.names]
 
     def rows(self, part: str) -> DataFrame:
         """Rows of one side of the split with feature columns and class weights."""
@@ -125,17 +129,18 @@ class TrainedModels:
     def model(self, name: str):
         """The fitted model of that name, fitted on first use."""
         if name not in self.fitted:
-            train = models.collapse_weighted(self.rows("train"), FEATURE_COLUMNS, LABEL, WEIGHT)
+            train, columns = self.rows("train"), self.columns
+            if name == "Random Forest":
+                rows = models.forest_rows(train, columns, LABEL, WEIGHT, seed=self.seed)
+                rows = models.stable_layout(models.assemble(rows, columns))
+                self.fitted[name] = models.fit_forest(rows, LABEL, WEIGHT, n_trees=200, max_depth=8, features_per_split=2, seed=self.seed)
+                return self.fitted[name]
+            rows = models.collapse_weighted(train, columns, LABEL, WEIGHT)
             if name == "Logistic Regression":
-                train = models.assemble(features.standardize(train, self.scaling), FEATURE_COLUMNS)
-                train = models.stable_layout(train, rows_per_partition=20_000)
-                self.fitted[name] = models.fit_logistic(train, LABEL, WEIGHT, c=1.0, max_iter=1000)
+                rows = models.stable_layout(models.assemble(features.standardize(rows, self.scaling), columns))
+                self.fitted[name] = models.fit_logistic(rows, LABEL, WEIGHT, c=1.0, max_iter=1000)
             elif name == "Decision Tree":
-                train = models.stable_layout(models.assemble(train, FEATURE_COLUMNS))
-                self.fitted[name] = models.fit_tree(train, LABEL, WEIGHT, max_depth=6, seed=42)
-            elif name == "Random Forest":
-                train = models.stable_layout(models.assemble(train, FEATURE_COLUMNS))
-                self.fitted[name] = models.fit_forest(train, LABEL, WEIGHT, n_trees=200, max_depth=8, features_per_split=2, seed=42)
+                self.fitted[name] = models.fit_tree(models.stable_layout(models.assemble(rows, columns)), LABEL, WEIGHT, max_depth=6, seed=self.seed)
             else:
                 raise ValueError(f"unknown model {name!r}; choose one of {MODEL_NAMES}")
         return self.fitted[name]
@@ -155,50 +160,34 @@ class TrainedModels:
     def test_scores(self, name: str) -> DataFrame:
         """Test rows with every clean column, the label, the probability of
         High Risk and the predicted class."""
-        if name not in self.scored:
-            test = self.rows("test")
-            if name == "Logistic Regression":
-                test = features.standardize(test, self.scaling)
-            scored = models.score(self.model(name), models.assemble(test, FEATURE_COLUMNS), PROBABILITY, PREDICTED)
-            keep = [*CLEAN_COLUMNS, LABEL, PROBABILITY, PREDICTED]
-            self.scored[name] = scored.select(*keep).persist()
-        return self.scored[name]
-
-
-_TRAINED: dict = {}
-_LOCK = threading.Lock()
-
-
-def train_models(spark: SparkSession, data_dir: str, cutoff=RISK_CUTOFF, test_size: float = 0.25, seed: int = 42) -> TrainedModels:
-    """Encode, split and prepare training; models are fitted on first use and
-    kept for the session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), str(Decimal(str(cutoff))), test_size, seed)
-    with _LOCK:
-        if key in _TRAINED:
-            return _TRAINED[key]
-        checkpoint_dir(spark)
-        clean = labelled_clean_rows(spark, data_dir, cutoff)
-        encoder = features.fit_category_encoder(clean, CATEGORICALS)
-        modeled = clean.where(F.col("designation").isNotNull())
-        cached: list = []
-        split = sampling.stratified_split(modeled, LABEL, test_size, seed, cached=cached).checkpoint(eager=True)
-        for df in cached:
-            df.unpersist()
-        train_rows = features.feature_columns(split.where(F.col("split") == "train"), encoder, FEATURE_SOURCES)
-        weights = {r["label"]: r["weight"] for r in features.balanced_weights(train_rows, LABEL).collect()}
-        scaling = features.collect_scaling(features.scaling_stats(train_rows, FEATURE_NAMES, FEATURE_COLUMNS), COLUMN_OF)
-        trained = TrainedModels(split=split, encoder=encoder, scaling=scaling, weights=weights)
-        _TRAINED[key] = trained
-        return trained
-
-
-def forget_trained_models() -> None:
-    """Drops the models kept for the session (they are refitted on next use)."""
-    with _LOCK:
-        for trained in _TRAINED.values():
-            for df in trained.scored.values():
-                df.unpersist()
-        _TRAINED.clear()
+        test = self.rows("test")
+        if name == "Logistic Regression":
+            test = features.standardize(test, self.scaling)
+        scored = models.score(self.model(name), models.assemble(test, self.columns), PROBABILITY, PREDICTED)
+        return scored.select(*CLEAN_COLUMNS, LABEL, PROBABILITY, PREDICTED)
+
+
+def train_models(
+    spark: SparkSession, data_dir: str, cutoff=RISK_CUTOFF, test_size: float = 0.25, seed: int = 42,
+    feature_names: Sequence[str] = FEATURE_NAMES, out_dir: str | None = None,
+) -> TrainedModels:
+    """Encodes, splits and prepares training on the table as it is now; models
+    are fitted on first use. ``feature_names`` chooses the inputs, ``seed`` drives
+    the split and the models. The split is written to ``<out_dir>/split``."""
+    unknown = set(feature_names) - set(FEATURE_NAMES)
+    if unknown or not feature_names:
+        raise ValueError(f"unknown features {sorted(unknown)}; choose from {FEATURE_NAMES}")
+    path = f"{out_dir or new_run_dir(spark, 'train_models')}/split"
+    clean = labelled_clean_rows(spark, data_dir, cutoff)
+    encoder = features.fit_category_encoder(clean, CATEGORICALS)
+    split = sampling.stratified_split(clean.where(F.col("designation").isNotNull()), LABEL, test_size, seed)
+    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    split = spark.read.schema(split.schema).parquet(path)
+    train_rows = features.feature_columns(split.where(F.col("split") == "train"), encoder, FEATURE_SOURCES)
+    weights = {r["label"]: r["weight"] for r in features.balanced_weights(train_rows, LABEL).collect()}
+    columns = [COLUMN_OF[n] for n in feature_names]
+    scaling = features.collect_scaling(features.scaling_stats(train_rows, feature_names, columns), COLUMN_OF)
+    return TrainedModels(split, encoder, scaling, weights, tuple(feature_names), seed)
 
 
 def _model_row(trained: TrainedModels, name: str) -> DataFrame:
@@ -209,9 +198,9 @@ def _model_row(trained: TrainedModels, name: str) -> DataFrame:
     return metrics.select(F.lit(name).alias("model"), "accuracy", "precision", "recall", "f1", auc.alias("roc_auc"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, trained: TrainedModels | None = None) -> DataFrame:
     """Test metrics of logistic regression, the depth-6 tree and the forest."""
-    trained = train_models(spark, data_dir)
+    trained = trained or train_models(spark, data_dir)
     trained.fit_all(MODEL_NAMES)
     out = None
     for name in MODEL_NAMES:
@@ -228,51 +217,79 @@ def _watchlist(trained: TrainedModels, name: str) -> DataFrame:
     return evaluation.watchlist(trained.test_scores(name), WATCHLIST_RECORD, LABEL, PREDICTED, PROBABILITY)
 
 
-def forest_predictions_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_predictions_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: TrainedModels | None = None) -> DataFrame:
     """One row per test row with actual and predicted class and the forest's
     probability; written as CSV with a header."""
     out_dir = out_dir or new_run_dir(spark, "forest_predictions_export")
-    predictions = _predictions(train_models(spark, data_dir), "Random Forest")
+    predictions = _predictions(trained or train_models(spark, data_dir), "Random Forest")
     csv_files.write_csv(predictions, f"{out_dir}/predictions_csv")
     return predictions
 
 
-def high_risk_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def high_risk_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: TrainedModels | None = None) -> DataFrame:
     """Test employees the forest flags, most probable first, with their record
     and scores; written as CSV in that order."""
     out_dir = out_dir or new_run_dir(spark, "high_risk_watchlist")
-    rows = _watchlist(train_models(spark, data_dir), "Random Forest")
+    rows = _watchlist(trained or train_models(spark, data_dir), "Random Forest")
     csv_files.write_csv(rows, f"{out_dir}/watchlist_csv")
     return rows
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, trained: TrainedModels | None = None) -> DataFrame:
     """The forest's impurity importance per feature, highest first."""
-    forest = train_models(spark, data_dir).model("Random Forest")
+    forest = (trained or train_models(spark, data_dir)).model("Random Forest")
     return models.feature_importance(spark, forest, FEATURE_NAMES)
 
 
-def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_confusion_matrix(spark: SparkSession, data_dir: str, trained: TrainedModels | None = None) -> DataFrame:
     """Confusion counts of the forest on the test split."""
-    scored = train_models(spark, data_dir).test_scores("Random Forest")
+    scored = (trained or train_models(spark, data_dir)).test_scores("Random Forest")
     return evaluation.confusion_matrix(scored, LABEL, PREDICTED)
 
 
-def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_summary(spark: SparkSession, data_dir: str, trained: TrainedModels | None = None) -> DataFrame:
     """Headline figures of the risk-prediction page for the forest."""
     from emberlens.operators.reports import prediction_summary as summary
 
-    scored = train_models(spark, data_dir).test_scores("Random Forest")
+    scored = (trained or train_models(spark, data_dir)).test_scores("Random Forest")
     return summary(scored, LABEL, PREDICTED)
 
 
-def forest_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+def forest_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9), trained: TrainedModels | None = None) -> DataFrame:
     """How many test employees the forest would flag, and with what precision
     and recall, at each probability cutoff: for sizing the watchlist."""
-    scored = train_models(spark, data_dir).test_scores("Random Forest")
+    scored = (trained or train_models(spark, data_dir)).test_scores("Random Forest")
     return evaluation.threshold_sweep(scored, LABEL, PROBABILITY, thresholds)
 
 
+def prediction_preview(spark: SparkSession, data_dir: str, n: int = 5, trained: TrainedModels | None = None) -> DataFrame:
+    """The first ``n`` rows of the forest's predictions, by employee id."""
+    return sampling.head(_predictions(trained or train_models(spark, data_dir), "Random Forest"), "employee_id", n)
+
+
+def forest_without_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forest treats each gender, with gender among its inputs and without.
+
+    Both forests share the split, the rows and all settings. Per model and stored
+    gender: test rows, how many are high risk, flagged, and both, with precision
+    and recall (0 where nothing is flagged or high risk).
+    """
+    full = train_models(spark, data_dir)
+    names = tuple(n for n in full.names if COLUMN_OF[n] != COLUMN_OF["Gender"])
+    less = replace(full, names=names, fitted={})
+    out = None
+    for name, trained in (("with gender", full), ("without gender", less)):
+        actual, flagged = F.col(LABEL) == 1, F.col(PREDICTED) == 1
+        counts = trained.test_scores("Random Forest").groupBy("gender").agg(
+            F.count("*").alias("n_test"), F.count_if(actual).alias("n_high_risk"),
+            F.count_if(flagged).alias("n_flagged"), F.count_if(actual & flagged).alias("n_hit"),
+        )
+        share = lambda of: F.when(F.col(of) > 0, F.col("n_hit") / F.col(of)).otherwise(0.0)
+        rows = counts.select(F.lit(name).alias("model"), "*", share("n_flagged").alias("precision"), share("n_high_risk").alias("recall"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def raw_to_watchlist(
     spark: SparkSession,
     data_dir: str,
@@ -280,16 +297,18 @@ def raw_to_watchlist(
     cutoff: float | str | Decimal = RISK_CUTOFF,
     test_size: float = 0.25,
     seed: int = 42,
-    enforce_checks: bool = False,
+    feature_names: Sequence[str] = FEATURE_NAMES,
+    enforce_checks: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
     """From the raw table to the watchlist of the chosen model in one call.
 
     Writes, under ``out_dir``: the clean table and its CSV export, the check
     report, the model comparison, the feature importances (coefficients for
-    logistic regression), the predictions CSV and the watchlist CSV. With
-    ``enforce_checks`` a failed check stops the run after the report is
-    written; by default failures are reported and the run goes on.
+    logistic regression), the predictions CSV and the watchlist CSV.
+    ``feature_names`` chooses the models' inputs, for example all but gender.
+    A failed check stops the run after the report is written; with
+    ``enforce_checks=False`` failures are only reported.
     """
     if model not in MODEL_NAMES:
         raise ValueError(f"unknown model {model!r}; choose one of {MODEL_NAMES}")
@@ -299,7 +318,7 @@ def raw_to_watchlist(
     sinks.replace_table(clean_checks(exported), f"{out_dir}/checks")
     if enforce_checks:
         quality.raise_on_failures(spark.read.parquet(f"{out_dir}/checks"))
-    trained = train_models(spark, data_dir, cutoff, test_size, seed)
+    trained = train_models(spark, data_dir, cutoff, test_size, seed, feature_names, out_dir)
     trained.fit_all(MODEL_NAMES)
     comparison = None
     for name in MODEL_NAMES:
@@ -307,9 +326,9 @@ def raw_to_watchlist(
         comparison = row if comparison is None else comparison.unionByName(row)
     chosen = trained.model(model)
     if model == "Logistic Regression":
-        explain, explain_dir = models.coefficients(spark, chosen, FEATURE_NAMES), "coefficients"
+        explain, explain_dir = models.coefficients(spark, chosen, trained.names), "coefficients"
     else:
-        explain, explain_dir = models.feature_importance(spark, chosen, FEATURE_NAMES), "feature_importance"
+        explain, explain_dir = models.feature_importance(spark, chosen, trained.names), "feature_importance"
     rows = _watchlist(trained, model)
     sinks.run_concurrently([
         lambda: sinks.replace_table(comparison, f"{out_dir}/model_comparison"),

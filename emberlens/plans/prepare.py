@@ -119,13 +119,13 @@ def clean_checks(clean: DataFrame) -> DataFrame:
 
 
 def validate_clean_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_on_failure: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_on_failure: bool = True
 ) -> DataFrame:
     """Checks the clean rows, read back from the CSV export, before modeling.
 
-    The check report is written first (``<out_dir>/checks``) and returned; with
-    ``raise_on_failure`` the run then stops with an error naming the failed
-    checks.
+    The check report is written first (``<out_dir>/checks``). If a check failed,
+    the run then stops with an error naming it; with ``raise_on_failure=False``
+    the report is returned all the same.
     """
     out_dir = out_dir or new_run_dir(spark, "validate_clean_table")
     outputs = write_clean_table(clean_rows(spark, data_dir), out_dir)

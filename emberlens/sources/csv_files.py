@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows in one part file of an export, at most.
+MAX_ROWS_PER_FILE = 1_000_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -47,12 +50,16 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, order_by: list[str | Column] | None = None, single_file: bool = False) -> None:
+def write_csv(
+    df: DataFrame, path: str, order_by: list[str | Column] | None = None, single_file: bool = False,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+) -> None:
     """Export ``df`` as CSV under ``path``, replacing an earlier export.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
     files read in name order give the stated order. ``single_file`` is opt-in
-    for small outputs only.
+    for small outputs only. No file has more than ``max_rows_per_file`` rows,
+    because reading one takes a single task.
     """
     out = df
     if order_by:
@@ -63,7 +70,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str | Column] | None = No
         out = out.withColumn("_tiebreak", F.monotonically_increasing_id()).orderBy(*order_by, "_tiebreak").select(*cols)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

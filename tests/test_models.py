@@ -53,30 +53,30 @@ def test_scaling_stats_population_deviation(spark):
 
 
 def test_forest_jobs_laws(spark, sf001):
-    modeling.forget_trained_models()
-    comparison = {r.model: r for r in modeling.model_comparison(spark, sf001).collect()}
+    trained = modeling.train_models(spark, sf001)
+    comparison = {r.model: r for r in modeling.model_comparison(spark, sf001, trained).collect()}
     assert set(comparison) == {"Logistic Regression", "Decision Tree", "Random Forest"}
     assert all(r.roc_auc >= 0.9 for r in comparison.values())
-    preds = modeling.forest_predictions_export(spark, sf001)
-    split = modeling.train_models(spark, sf001).split
+    preds = modeling.forest_predictions_export(spark, sf001, trained=trained)
+    split = trained.split
     n_test = split.where("split = 'test'").count()
     assert preds.count() == n_test
     assert preds.where((F.col("burnout_probability") > 0.5) != (F.col("predicted_risk") == 1)).count() == 0
-    cells = {(r.actual, r.predicted): r.n for r in modeling.forest_confusion_matrix(spark, sf001).collect()}
+    cells = {(r.actual, r.predicted): r.n for r in modeling.forest_confusion_matrix(spark, sf001, trained=trained).collect()}
     assert sum(cells.values()) == n_test
     tp, fp, fn, tn = cells[(1, 1)], cells[(0, 1)], cells[(1, 0)], cells[(0, 0)]
     assert round((tp + tn) / n_test, 4) == comparison["Random Forest"].accuracy
-    watch = modeling.high_risk_watchlist(spark, sf001).collect()
+    watch = modeling.high_risk_watchlist(spark, sf001, trained=trained).collect()
     assert len(watch) == tp + fp
     probs = [r.burnout_probability for r in watch]
     assert probs == sorted(probs, reverse=True)
     assert all((r.actual_risk == 1) == (r.risk == "High Risk") for r in watch)
-    imp = modeling.forest_feature_importance(spark, sf001).collect()
+    imp = modeling.forest_feature_importance(spark, sf001, trained=trained).collect()
     assert math.isclose(sum(r.importance for r in imp), 1.0, abs_tol=1e-9)
     assert imp[0].feature == "MentalFatigueScore"
-    summary = modeling.prediction_summary(spark, sf001).first()
+    summary = modeling.prediction_summary(spark, sf001, trained=trained).first()
     assert (summary.tn, summary.fp, summary.fn, summary.tp) == (tn, fp, fn, tp)
-    sweep = {r.threshold: r for r in modeling.forest_threshold_sweep(spark, sf001).collect()}
+    sweep = {r.threshold: r for r in modeling.forest_threshold_sweep(spark, sf001, trained=trained).collect()}
     assert sweep[0.5].n_flagged == tp + fp and sweep[0.5].recall == comparison["Random Forest"].recall
     flagged = [sweep[t].n_flagged for t in sorted(sweep)]
     assert flagged == sorted(flagged, reverse=True)
@@ -96,12 +96,31 @@ def test_feature_vectors_keep_null_designation(spark, odd):
     assert n_null == clean_null
 
 
-def test_forest_is_reproducible(spark, sf001):
-    modeling.forget_trained_models()
-    first = sorted(map(tuple, modeling.forest_predictions_export(spark, sf001).collect()), key=repr)
-    modeling.forget_trained_models()
-    second = sorted(map(tuple, modeling.forest_predictions_export(spark, sf001).collect()), key=repr)
-    assert first == second
+def test_forest_is_the_same_under_any_settings(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for n in ("8", "3"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(sorted(map(tuple, modeling.forest_predictions_export(spark, sf001).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_forest_gets_every_training_row(spark):
+    # Made-up rows: one feature combination held by many people.
+    df = spark.createDataFrame([(1.0, 0, 1.0)] * 500 + [(float(i), 1, 2.0) for i in range(50)], "x double, label int, weight double")
+    assert sorted(models.forest_rows(df, ["x"], "label", "weight").collect()) == sorted(df.collect())
+    assert models.forest_rows(df, ["x"], "label", "weight", max_rows=100).count() == 100
+
+
+def test_new_data_gives_new_predictions(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/burnout_raw.parquet")
+    raw.limit(600).write.parquet(f"{tmp_path}/burnout_raw.parquet")
+    first = modeling.forest_predictions_export(spark, str(tmp_path)).count()
+    raw.write.mode("overwrite").parquet(f"{tmp_path}/burnout_raw.parquet")
+    assert modeling.forest_predictions_export(spark, str(tmp_path)).count() > first
 
 
 def test_pipeline_with_other_model_and_cutoff(spark, sf001):
@@ -110,7 +129,7 @@ def test_pipeline_with_other_model_and_cutoff(spark, sf001):
     from decimal import Decimal
 
     out = tempfile.mkdtemp(prefix="emberlens-pipeline-")
-    rows = modeling.raw_to_watchlist(spark, sf001, model="Logistic Regression", cutoff="0.60", out_dir=out).collect()
+    rows = modeling.raw_to_watchlist(spark, sf001, model="Logistic Regression", cutoff="0.60", feature_names=modeling.FEATURE_NAMES[1:], enforce_checks=False, out_dir=out).collect()
     assert rows and all(r.predicted_risk == 1 and r.burnout_probability > 0.5 for r in rows)
     assert all((r.burn_rate >= Decimal("0.60")) == (r.risk == "High Risk") == (r.actual_risk == 1) for r in rows)
     for name in ("clean_table", "clean_table_csv", "checks", "model_comparison", "coefficients", "predictions_csv", "watchlist_csv"):
@@ -121,4 +140,4 @@ def test_pipeline_with_other_model_and_cutoff(spark, sf001):
 
     from emberlens.operators.quality import ChecksFailed
     with pytest.raises(ChecksFailed, match="unique_employee_id"):
-        modeling.raw_to_watchlist(spark, sf001, enforce_checks=True, out_dir=tempfile.mkdtemp(prefix="emberlens-pipeline-"))
+        modeling.raw_to_watchlist(spark, sf001, out_dir=tempfile.mkdtemp(prefix="emberlens-pipeline-"))

@@ -56,13 +56,11 @@ def test_hot_copies_split_exactly(spark, monkeypatch):
     assert sum(r.id == "HOT" for r in rows) == 500
 
 
-def test_deep_boundary_search(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "_DIRECT_RANK_ROWS", 2)
-    df = _rows(spark, n_distinct=400, hot_copies=3)
-    a = sampling.stratified_split(df, "label", 0.3, 5)
-    monkeypatch.setattr(sampling, "_DIRECT_RANK_ROWS", 10**6)
-    b = sampling.stratified_split(df, "label", 0.3, 5)
-    assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
+def test_every_copy_has_the_same_chance(spark):
+    # Made-up rows: half of the table are copies of one row.
+    df = spark.createDataFrame([("HOT",)] * 2000 + [(f"E{i}",) for i in range(2000)], "id string")
+    hot = sum(sampling.sample_n(df, 100, seed).where("id = 'HOT'").count() for seed in range(8))
+    assert 320 < hot < 480
 
 
 def test_sample_n(spark):
