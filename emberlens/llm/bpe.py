@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from emberlens.llm.tables import read_table
 
 #: Pieces and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _NEVER = 1 << 60
 #: How byte-level tokenizers split a text into pieces that are encoded alone.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
