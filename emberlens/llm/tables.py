@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from emberlens.session import new_run_dir
 from emberlens.sources.tables import table_path
 
+#: Rows of a side that may be sent to every executor.
+BROADCAST_ROWS = 20_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows and columns of a corpus table."""
@@ -18,15 +22,19 @@ def written(df: DataFrame, step: str) -> DataFrame:
     """``df``, written once to the shared output folder and read back.
 
     Later steps read the files, so a lost executor costs only its own tasks and
-    nothing upstream runs twice.
+    nothing upstream runs twice. The step's shuffle files are removed at once.
     """
-    path = new_run_dir(df.sparkSession, step)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-#: Rows of a side that may be sent to every executor.
-BROADCAST_ROWS = 20_000
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, step)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def joined_with_few(rows: DataFrame, others: DataFrame, on: str, step: str) -> DataFrame:
