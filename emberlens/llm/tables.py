@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from emberlens.sources.tables import table_path
 
 #: Rows of a side that may be sent to every executor.
 BROADCAST_ROWS = 20_000
+#: Where the tables that this process has written lie.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +38,16 @@ def written(df: DataFrame, step: str) -> DataFrame:
             spark.conf.unset(_SHUFFLE_CLEANUP)
         else:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _PATHS[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of tables that :func:`written` made and nothing reads any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def joined_with_few(rows: DataFrame, others: DataFrame, on: str, step: str) -> DataFrame:
