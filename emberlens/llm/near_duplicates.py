@@ -146,18 +146,31 @@ def _aligned(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
 
-def _pairs(buckets: DataFrame, step: str) -> DataFrame:
-    """Pairs (a, b) of texts in one bucket, as many as the bucket has rows.
+def _candidates(buckets: DataFrame, step: str) -> DataFrame:
+    """(doc, leader, shared): texts that meet in ``shared`` buckets.
 
     Each text meets three leaders of its bucket: the smallest id and the two ends
     of a random order. A large group of copies is so linked through its leaders
     instead of by all pairs. The order is the same everywhere, so the same few texts
-    lead most buckets of a group and few pairs are left to align.
+    lead most buckets of a group. Buckets without a ``wanted`` text are left out.
     """
     order = F.struct(F.xxhash64("doc").alias("h"), "doc")
-    leaders = buckets.groupBy("bucket").agg(F.min("doc").alias("x"), F.min(order)["doc"].alias("y"), F.max(order)["doc"].alias("z")).where("x <> y or x <> z")
-    met = buckets.join(written(leaders, f"{step}-leaders"), "bucket").select("doc", F.explode(F.array("x", "y", "z")).alias("leader"))
-    return met.where("doc <> leader").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+    leaders = buckets.groupBy("bucket").agg(F.min("doc").alias("x"), F.min(order)["doc"].alias("y"), F.max(order)["doc"].alias("z"), F.max("wanted").alias("wanted"))
+    leaders = written(leaders.where("wanted and (x <> y or x <> z)").drop("wanted"), f"{step}-leaders")
+    met = buckets.join(leaders, "bucket").select("doc", F.explode(F.array_distinct(F.array("x", "y", "z"))).alias("leader"))
+    return written(met.where("doc <> leader").groupBy("doc", "leader").agg(F.count("*").alias("shared")), f"{step}-candidates")
+
+
+def _pairs(candidates: DataFrame) -> DataFrame:
+    """Candidates as different pairs with a < b."""
+    return candidates.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pairs whose texts aren't in one component yet; aligning the others can't change a group."""
+    for end in ("a", "b"):
+        pairs = pairs.join(linked.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    return pairs.where("a_group is null or b_group is null or a_group <> b_group").select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float, step: str) -> DataFrame:
@@ -184,13 +197,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>"), "sketches")
     # Exact copies are one text from here on.
     copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.doc", "one.sketches", "n")
-    buckets = copies.select("doc", F.explode("sketches").alias("bucket"))
-    verdicts = _verified(_pairs(buckets, "near"), texts, kind, similarity, "near")
+    candidates = _candidates(copies.select("doc", F.explode("sketches").alias("bucket"), F.lit(True).alias("wanted")), "near")
+    # Every text first meets the leader that it shares most sketches with. This links
+    # nearly all copies, and only pairs between different groups are left to align.
+    closest = candidates.groupBy("doc").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader"))
+    first = _verified(_pairs(closest), texts, kind, similarity, "closest")
+    linked = components(first.where("near").select("a", "b"))
+    others = _verified(_apart(_pairs(candidates), linked).join(first, ["a", "b"], "left_anti"), texts, kind, similarity, "near")
+    verdicts = first.unionByName(others)
     # A text that a leader turned down may resemble another one in that bucket:
     # these meet again by two neighbouring sketches, which unlike texts rarely share.
-    turned_down = verdicts.where("not near").select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    finer = copies.join(turned_down, "doc").select("doc", F.explode(F.expr("transform(sketches, (s, i) -> xxhash64(s, sketches[(i + 1) % size(sketches)]))")).alias("bucket"))
-    again = _verified(_pairs(finer, "finer").join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
+    turned_down = written(verdicts.where("not near").select(F.explode(F.array("a", "b")).alias("doc")).distinct().withColumn("wanted", F.lit(True)), "turned-down")
+    pairs_of_sketches = F.explode(F.expr("transform(sketches, (s, i) -> xxhash64(s, sketches[(i + 1) % size(sketches)]))"))
+    finer = copies.join(turned_down, "doc", "left").select("doc", pairs_of_sketches.alias("bucket"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    again = _verified(_apart(_pairs(_candidates(finer, "finer")), linked).join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
     linked = components(verdicts.unionByName(again).where("near").select("a", "b"))
     group_of = written(copies.select("text_key", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select("text_key", F.coalesce("component", "doc").alias("group_id")), "groups")
     members = written(sketched.select("doc", "text_key").join(group_of, "text_key").select("doc", "group_id"), "members")
