@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm.components import components
+from emberlens.llm.components import components, contracted
 from emberlens.llm.tables import joined_with_few, read_table, written
 from emberlens.llm.words import byte_values, mix, shingles, text_slices, words_of
 
@@ -166,11 +166,12 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
 
 
-def _apart(pairs: DataFrame, linked: DataFrame) -> DataFrame:
-    """Pairs whose texts aren't in one component yet; aligning the others can't change a group."""
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs whose texts aren't known to be in one group; aligning the others can't change a group."""
+    home = links.groupBy("a").agg(F.min("b").alias("home"))
     for end in ("a", "b"):
-        pairs = pairs.join(linked.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
-    return pairs.where("a_group is null or b_group is null or a_group <> b_group").select("a", "b")
+        pairs = pairs.join(home.select(F.col("a").alias(end), F.col("home").alias(f"{end}_home")), end, "left")
+    return pairs.where("coalesce(a_home, a) <> coalesce(b_home, b)").select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float, step: str) -> DataFrame:
@@ -202,16 +203,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # nearly all copies, and only pairs between different groups are left to align.
     closest = candidates.groupBy("doc").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader"))
     first = _verified(_pairs(closest), texts, kind, similarity, "closest")
-    linked = components(first.where("near").select("a", "b"))
-    others = _verified(_apart(_pairs(candidates), linked).join(first, ["a", "b"], "left_anti"), texts, kind, similarity, "near")
+    links = contracted(contracted(first.where("near").select("a", "b")))
+    others = _verified(_apart(_pairs(candidates), links).join(first, ["a", "b"], "left_anti"), texts, kind, similarity, "near")
     verdicts = first.unionByName(others)
     # A text that a leader turned down may resemble another one in that bucket:
     # these meet again by two neighbouring sketches, which unlike texts rarely share.
     turned_down = written(verdicts.where("not near").select(F.explode(F.array("a", "b")).alias("doc")).distinct().withColumn("wanted", F.lit(True)), "turned-down")
     pairs_of_sketches = F.explode(F.expr("transform(sketches, (s, i) -> xxhash64(s, sketches[(i + 1) % size(sketches)]))"))
     finer = copies.join(turned_down, "doc", "left").select("doc", pairs_of_sketches.alias("bucket"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    again = _verified(_apart(_pairs(_candidates(finer, "finer")), linked).join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
-    linked = components(verdicts.unionByName(again).where("near").select("a", "b"))
+    again = _verified(_apart(_pairs(_candidates(finer, "finer")), links).join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
+    linked = components(links.unionByName(others.unionByName(again).where("near").select("a", "b")))
     group_of = written(copies.select("text_key", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select("text_key", F.coalesce("component", "doc").alias("group_id")), "groups")
     members = written(sketched.select("doc", "text_key").join(group_of, "text_key").select("doc", "group_id"), "members")
     sizes = written(members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"), "group-sizes")
