@@ -27,7 +27,7 @@ JOBS = {
         modeling.forest_feature_importance, modeling.forest_confusion_matrix, modeling.prediction_summary,
         modeling.forest_threshold_sweep, modeling.raw_to_watchlist,
         submissions.latest_submission_per_employee, submissions.merge_submissions_into_raw,
-        submissions.duplicate_submissions, submissions.monthly_burnout_kpis,
+        submissions.duplicate_submissions, submissions.monthly_burnout_kpis, submissions.submission_risk_transitions,
         ingest.load_csv_lines, ingest.csv_quarantine_report, ingest.csv_delivery_audit,
         streams.stream_clean_table, streams.stream_null_profile, streams.stream_risk_counts,
         streams.stream_duplicate_employee_ids, streams.stream_monthly_burnout_kpis,

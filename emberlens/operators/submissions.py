@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.labels import as_decimal_literal
@@ -94,3 +94,20 @@ def dedupe_deliveries(df: DataFrame, key: str) -> DataFrame:
     """One row per delivery key. Rows sharing the key are copies, so keeping
     any one keeps the content; combined on each task before the shuffle."""
     return df.dropDuplicates([key])
+
+
+def risk_transitions(
+    responses: DataFrame, key: str = "employee_id", order: Sequence[str] = ("submitted_at", "submission_id"),
+    rate_col: str = "burn_rate", cutoff: float | str | Decimal = Decimal("0.70"),
+) -> DataFrame:
+    """Per UTC month: comparisons of a response with the same employee's previous
+    one, moves to and from high risk, employees compared and employees moved.
+    Leave out responses without a key or rate, and repeated deliveries, before calling."""
+    high = F.col(rate_col) >= as_decimal_literal(cutoff)
+    steps = responses.select(key, utc_month(order[0]).alias("month"), high.alias("high"), F.lag(high).over(Window.partitionBy(key).orderBy(*order)).alias("was_high"))
+    per_employee = steps.where("was_high is not null").groupBy("month", key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.expr("high and not was_high")).alias("up"), F.count_if(F.expr("was_high and not high")).alias("down"))
+    return per_employee.groupBy("month").agg(
+        F.sum("n").alias("n_compared"), F.sum("up").alias("n_to_high"), F.sum("down").alias("n_to_low"),
+        F.count(F.lit(1)).alias("n_employees"), F.count_if(F.expr("up + down > 0")).alias("n_employees_moved"),
+    ).orderBy("month")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberlens.operators import cleaning, quality, stats
 from emberlens.schemas import CATEGORICALS, CLEAN_COLUMNS, EMPLOYEE_ID_PATTERN, MEASURES
-from emberlens.sources.tables import read_raw
+from emberlens.sources.tables import RAW_TABLE, read_raw, table_path
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ WHERE burn_rate IS NOT NULL AND resource_allocation IS NOT NULL AND mental_fatig
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's columns in stored order with type and nullability."""
-    return quality.schema_profile(spark, read_raw(spark, data_dir).schema)
+    """The raw table's columns as stored, in order, with type and nullability."""
+    return quality.schema_profile(spark, spark.read.parquet(table_path(data_dir, RAW_TABLE)).schema)
 
 
 def employee_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ repeated deliveries and monthly burnout indicators."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlens.operators import submissions as ops
 from emberlens.plans.sqlparts import exact_mean
+from emberlens.schemas import PLACEHOLDER_ID
 from emberlens.session import new_run_dir
 from emberlens.sources import sinks
 from emberlens.sources.tables import read_raw, read_submissions
@@ -88,3 +90,24 @@ SELECT date_trunc('month', timezone('UTC', submitted_at))::DATE AS month,
             THEN 100.0 * count(*) FILTER (WHERE burn_rate >= 0.70) / count(burn_rate) END AS high_risk_pct
 FROM d GROUP BY 1 ORDER BY 1
 """
+
+
+def submission_risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many surveyed employees moved between low and high risk.
+    The placeholder id stands for many people, so its responses are left out."""
+    known = read_submissions(spark, data_dir).where((F.col("employee_id") != PLACEHOLDER_ID) & F.col("burn_rate").isNotNull())
+    return ops.risk_transitions(ops.dedupe_deliveries(known, "submission_id"))
+
+
+SUBMISSION_RISK_TRANSITIONS_SQL = """
+WITH steps AS (
+  SELECT employee_id, date_trunc('month', timezone('UTC', submitted_at))::DATE AS month, burn_rate >= 0.70 AS high,
+         lag(burn_rate >= 0.70) OVER (PARTITION BY employee_id ORDER BY submitted_at, submission_id) AS was_high
+  FROM (SELECT DISTINCT * FROM burnout_submissions)
+  WHERE employee_id <> 'EMP000000000' AND burn_rate IS NOT NULL
+)
+SELECT month, count(*) AS n_compared, count(*) FILTER (WHERE high AND NOT was_high) AS n_to_high,
+       count(*) FILTER (WHERE was_high AND NOT high) AS n_to_low, count(DISTINCT employee_id) AS n_employees,
+       count(DISTINCT employee_id) FILTER (WHERE high <> was_high) AS n_employees_moved
+FROM steps WHERE was_high IS NOT NULL GROUP BY month ORDER BY month
+"""

@@ -46,6 +46,7 @@ CASES = [
     (submissions.merge_submissions_into_raw, submissions.MERGE_SUBMISSIONS_INTO_RAW_SQL, False),
     (submissions.duplicate_submissions, submissions.DUPLICATE_SUBMISSIONS_SQL, False),
     (submissions.monthly_burnout_kpis, submissions.MONTHLY_BURNOUT_KPIS_SQL, True),
+    (submissions.submission_risk_transitions, submissions.SUBMISSION_RISK_TRANSITIONS_SQL, True),
     (ingest.load_csv_lines, ingest.LOAD_CSV_LINES_SQL, False),
     (ingest.csv_quarantine_report, ingest.CSV_QUARANTINE_REPORT_SQL, False),
     (modeling.label_encoding, modeling.LABEL_ENCODING_SQL, False),
