@@ -46,7 +46,10 @@ def merge_submissions_into_raw(spark: SparkSession, data_dir: str, table_path: s
     if not sinks.path_exists(spark, table_path):
         sinks.replace_table(read_raw(spark, data_dir), table_path)
     table = spark.read.parquet(table_path)
-    latest = ops.latest_submission_per_employee(read_submissions(spark, data_dir))
+    # Written before the join: adaptive execution can't split a hot id above an aggregate.
+    latest_path = f"{new_run_dir(spark, 'latest_submissions')}/latest"
+    sinks.replace_table(ops.latest_submission_per_employee(read_submissions(spark, data_dir)), latest_path)
+    latest = spark.read.parquet(latest_path)
     merged = ops.upsert_latest(table, latest.select("employee_id", *RECORD_COLUMNS), "employee_id")
     sinks.replace_table_from_itself(merged, table_path)
     return spark.read.parquet(table_path)
