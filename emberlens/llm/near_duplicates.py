@@ -5,6 +5,10 @@ number, so repeats count. A sketch takes the two k-mers with the smallest hashes
 and keeps them in text order; two texts share it if both k-mers and their order
 agree, which makes it follow edit similarity rather than set overlap. Texts that
 share a sketch are candidates, and a banded alignment of their words decides.
+
+Candidates first meet a few leaders of their sketch, which links nearly all copies.
+Then all texts of a sketch that are still in different groups are compared by their
+lengths and word counts, and those that can be similar enough are aligned.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.llm.components import components, contracted
-from emberlens.llm.tables import joined_with_few, read_table, written
+from emberlens.llm.tables import discard, joined_with_few, read_table, written
 from emberlens.llm.words import byte_values, mix, shingles, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -27,6 +32,12 @@ SIMILARITY = 0.8
 SKETCHES = 16
 #: K-mers in a sketch.
 MINIMA = 2
+#: Classes of words that are counted for each text.
+WORD_CLASSES = 64
+#: Texts of one bucket that are compared in one block with as many others.
+BLOCK_TEXTS = 2048
+#: What the alignment takes for white space besides the separators of :mod:`emberlens.llm.words`.
+_OTHER_SPACES = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def _labelled(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -67,16 +78,23 @@ def _sketches(row: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _class_counts(row: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """How many words of each class the ``n`` texts have, 255 at most."""
+    at = row * WORD_CLASSES + (hashes % np.uint64(WORD_CLASSES)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=n * WORD_CLASSES), 255).astype(np.uint8).reshape(n, WORD_CLASSES)
+
+
 def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     values = byte_values()
     for batch in batches:
-        for row, past, data, limits in text_slices(batch.column(1)):
+        for row, past, data, limits in text_slices(pc.replace_substring_regex(batch.column(1), _OTHER_SPACES, " ")):
             words = words_of(data, limits, values)
             of, _, hashes = shingles(words, SHINGLE_WORDS)
             if not len(of):
                 continue
             sketches = _sketches(of, _labelled(of, hashes), n)
             used = np.unique(of)
+            counts = _class_counts(np.repeat(np.arange(past - row), words.count), words.hash, past - row)[used]
             text = data.tobytes()
             copies = [hashlib.blake2b(text[limits[r] : limits[r + 1]], digest_size=16).digest() for r in used]
             yield pa.RecordBatch.from_arrays(
@@ -84,8 +102,10 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Reco
                     batch.column(0).slice(row, past - row).take(pa.array(used)),
                     pa.array(copies, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * n), pa.array(sketches.ravel().view(np.int64))),
+                    pa.array(words.count[used].astype(np.int32)),
+                    pa.array([x.tobytes() for x in counts], pa.binary()),
                 ],
-                ["doc", "text_key", "sketches"],
+                ["doc", "text_key", "sketches", "words", "counts"],
             )
 
 
@@ -184,6 +204,64 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float,
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_aligned, similarity=similarity), f"a {kind}, b {kind}, near boolean"), f"{step}-verified")
 
 
+def _comparable_in(rows: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
+    """The pairs of whole blocks; in a block, texts are ordered by length."""
+    block, words, own, other, home = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("block", "words", "own", "other", "home"))
+    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, WORD_CLASSES).astype(np.int16)
+    most = ((1 - similarity) * words + 1e-9).astype(np.int64)
+    found, left, step = [], np.arange(len(words)), 1
+    # Each text meets the next longer one, then the one after it, until the lengths differ too much.
+    while len(left):
+        left = left[left + step < len(words)]
+        right = left + step
+        left = left[(block[left] == block[right]) & (words[right] - words[left] <= most[right])]
+        right = left + step
+        apart = (home[left] != home[right]) & ((own[left] != own[right]) | (own[left] == other[left]))
+        a, b = left[apart], right[apart]
+        # An edit adds at most one word to the counts and takes at most one away.
+        more = counts[a] - counts[b]
+        fits = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1)) <= most[b]
+        found.append(np.stack([a[fits], b[fits]]))
+        step += 1
+    a, b = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([rows.column("doc").take(pa.array(a)), rows.column("doc").take(pa.array(b))], ["doc", "leader"])
+
+
+def _comparable(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts in one block but different groups whose lengths and word counts allow
+    the similarity. Rows come in the order of block and length."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        block = rows.column("block").to_numpy()
+        whole = int(np.searchsorted(block, block[-1]))
+        if whole:
+            yield _comparable_in(rows.slice(0, whole), similarity)
+        rest = rows.slice(whole)
+    if rest is not None:
+        yield _comparable_in(rest, similarity)
+
+
+def _remaining(copies: DataFrame, linked: DataFrame, kind: str, similarity: float) -> DataFrame:
+    """All candidates (doc, leader) that share a bucket, are in different groups and can be similar enough.
+
+    A large bucket is dealt into parts, and every two parts meet in a block of their own.
+    """
+    homes = copies.select("doc", F.explode(F.array_distinct("sketches")).alias("bucket")).join(linked.withColumnRenamed("node", "doc"), "doc", "left")
+    homes = written(homes.select("bucket", "doc", F.xxhash64(F.coalesce("component", "doc")).alias("home")), "text-buckets")
+    mixed = written(homes.groupBy("bucket").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low <> high").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("parts")), "mixed-buckets")
+    met = homes.join(mixed, "bucket").withColumn("own", F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int"))
+    met = met.select("bucket", "doc", "home", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    block = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    rows = met.select(block.alias("block"), "doc", "home", "own", "other").join(copies.select("doc", "words", "counts"), "doc")
+    rows = rows.repartition("block").sortWithinPartitions("block", "words")
+    pairs = written(rows.mapInArrow(partial(_comparable, similarity=similarity), f"doc {kind}, leader {kind}"), "remaining-candidates")
+    discard(homes, mixed)
+    return pairs
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, sketches: int = SKETCHES) -> DataFrame:
     """The group of near duplicates that every document belongs to.
 
@@ -195,9 +273,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>"), "sketches")
+    sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>, words int, counts binary"), "sketches")
     # Exact copies are one text from here on.
-    copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.doc", "one.sketches", "n")
+    copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches", "words", "counts")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.*", "n")
     candidates = _candidates(copies.select("doc", F.explode("sketches").alias("bucket"), F.lit(True).alias("wanted")), "near")
     # Every text first meets the leader that it shares most sketches with. This links
     # nearly all copies, and only pairs between different groups are left to align.
@@ -213,6 +291,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     finer = copies.join(turned_down, "doc", "left").select("doc", pairs_of_sketches.alias("bucket"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     again = _verified(_apart(_pairs(_candidates(finer, "finer")), links).join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
     linked = components(links.unionByName(others.unionByName(again).where("near").select("a", "b")))
+    # What still lies apart meets every text of its buckets, so no link depends on the choice of leaders.
+    last = _verified(_pairs(_remaining(copies, linked, kind, similarity)).join(verdicts.unionByName(again), ["a", "b"], "left_anti"), texts, kind, similarity, "remaining")
+    linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(last.where("near").select("a", "b")))
     group_of = written(copies.select("text_key", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select("text_key", F.coalesce("component", "doc").alias("group_id")), "groups")
     members = written(sketched.select("doc", "text_key").join(group_of, "text_key").select("doc", "group_id"), "members")
     sizes = written(members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"), "group-sizes")

@@ -91,6 +91,24 @@ def test_near_duplicates(table, docs):
     assert got == {i: (g, sizes[g]) for i, g in group.items()}
 
 
+def test_near_duplicates_of_a_text_that_leads_no_bucket(spark):
+    r = random.Random(7)
+    words = [f"w{i}" for i in range(5000)]
+    original = r.choices(words, k=200)
+    docs = {}
+    for i in range(300):
+        copy = list(original)
+        for at in r.sample(range(200), 24):
+            copy[at] = r.choice(words)
+        docs[i] = copy
+    # Copies are near the original only, which has the largest id.
+    docs[300] = original
+    assert not any(near_duplicates.within_distance(docs[i], docs[i + 1], 40) for i in range(0, 298, 7))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in docs.items()], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert Counter(got.values())[got[300]] > 250
+
+
 def test_alignment_is_exact():
     r = random.Random(5)
     for _ in range(2000):
