@@ -7,8 +7,10 @@ agree, which makes it follow edit similarity rather than set overlap. Texts that
 share a sketch are candidates, and a banded alignment of their words decides.
 
 Candidates first meet a few leaders of their sketch, which links nearly all copies.
-Then all texts of a sketch that are still in different groups are compared by their
-lengths and word counts, and those that can be similar enough are aligned.
+Then all texts that share one of their sampled k-mers but are still in different groups
+are compared by their lengths and word counts, and those that can be similar enough are
+aligned. With a fifth of the words changed at random places, about a fifth of all k-mers
+are shared, so 32 samples miss such a pair once in a thousand times.
 """
 
 from __future__ import annotations
@@ -25,17 +27,21 @@ from pyspark.sql import functions as F
 
 from emberlens.llm.components import components, contracted
 from emberlens.llm.tables import discard, joined_with_few, read_table, written
-from emberlens.llm.words import byte_values, mix, shingles, text_slices, words_of
+from emberlens.llm.words import byte_values, mix, shingles, starts_in_rows, text_slices, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 #: K-mers in a sketch.
 MINIMA = 2
+#: K-mers sampled from a text, each the smallest one in an order of its own.
+SAMPLES = 32
 #: Classes of words that are counted for each text.
 WORD_CLASSES = 64
 #: Texts of one bucket that are compared in one block with as many others.
 BLOCK_TEXTS = 2048
+#: Pairs whose word counts are held in memory at once.
+PAIRS_AT_ONCE = 1 << 18
 #: What the alignment takes for white space besides the separators of :mod:`emberlens.llm.words`.
 _OTHER_SPACES = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -53,29 +59,34 @@ def _labelled(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(hashes + occurrence)
 
 
-def _sketches(row: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
-    """``n`` sketches for each text that has k-mers; ``row`` is sorted."""
+def _sketches(row: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` sketches and the sampled k-mers of each text that has k-mers; ``row`` is sorted."""
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     size = np.diff(np.append(first, len(row)))
     most = np.uint64(2**64 - 1)
-    out = np.empty((len(first), n), np.uint64)
-    for i in range(n):
+    out, samples = np.empty((len(first), n), np.uint64), np.empty((len(first), SAMPLES), np.uint64)
+    for i in range(max(n, SAMPLES)):
         seed = mix(np.array([i + 1], np.uint64))[0]
         rank = (labels ^ seed) * np.uint64(0xD6E8FEB86659FD93)
         rank ^= rank >> np.uint64(32)
-        at = np.empty((len(first), MINIMA), np.int64)
-        for k in range(MINIMA):
+        minima = MINIMA if i < n else 1
+        at = np.empty((len(first), minima), np.int64)
+        for k in range(minima):
             low = np.minimum.reduceat(rank, first)
             found = np.flatnonzero(rank == np.repeat(low, size))
             at[:, k] = found[np.searchsorted(found, first)]
             rank[at[:, k]] = most
             at[size <= k, k] = -1
+        if i < SAMPLES:
+            samples[:, i] = labels[at[:, 0]]
+        if i >= n:
+            continue
         at.sort(axis=1)
         sketch = np.full(len(first), seed)
         for k in range(MINIMA):
             sketch = mix(sketch ^ np.where(at[:, k] < 0, np.uint64(0), labels[at[:, k]]))
         out[:, i] = sketch
-    return out
+    return out, samples
 
 
 def _class_counts(row: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -92,7 +103,7 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Reco
             of, _, hashes = shingles(words, SHINGLE_WORDS)
             if not len(of):
                 continue
-            sketches = _sketches(of, _labelled(of, hashes), n)
+            sketches, samples = _sketches(of, _labelled(of, hashes), n)
             used = np.unique(of)
             counts = _class_counts(np.repeat(np.arange(past - row), words.count), words.hash, past - row)[used]
             text = data.tobytes()
@@ -101,11 +112,11 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Reco
                 [
                     batch.column(0).slice(row, past - row).take(pa.array(used)),
                     pa.array(copies, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * n), pa.array(sketches.ravel().view(np.int64))),
+                    *(pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel().view(np.int64))) for x in (sketches, samples)),
                     pa.array(words.count[used].astype(np.int32)),
                     pa.array([x.tobytes() for x in counts], pa.binary()),
                 ],
-                ["doc", "text_key", "sketches", "words", "counts"],
+                ["doc", "text_key", "sketches", "samples", "words", "counts"],
             )
 
 
@@ -204,27 +215,54 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float,
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_aligned, similarity=similarity), f"a {kind}, b {kind}, near boolean"), f"{step}-verified")
 
 
+def _outside_largest_group(block: np.ndarray, home: np.ndarray) -> np.ndarray:
+    """Texts that aren't in the group which most texts of their block are in."""
+    order = np.lexsort((home, block))
+    new = np.ones(len(order), bool)
+    new[1:] = (block[order][1:] != block[order][:-1]) | (home[order][1:] != home[order][:-1])
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(order)))
+    by_size = np.lexsort((size, block[order][first]))
+    last = np.append(np.diff(block[order][first][by_size]) != 0, True)
+    outside = np.ones(len(first), bool)
+    outside[by_size[last]] = False
+    out = np.empty(len(order), bool)
+    out[order] = np.repeat(outside, size)
+    return out
+
+
 def _comparable_in(rows: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
     """The pairs of whole blocks; in a block, texts are ordered by length."""
     block, words, own, other, home = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("block", "words", "own", "other", "home"))
     counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, WORD_CLASSES).astype(np.int16)
+    words = words.astype(np.int64)
     most = ((1 - similarity) * words + 1e-9).astype(np.int64)
-    found, left, step = [], np.arange(len(words)), 1
-    # Each text meets the next longer one, then the one after it, until the lengths differ too much.
-    while len(left):
-        left = left[left + step < len(words)]
-        right = left + step
-        left = left[(block[left] == block[right]) & (words[right] - words[left] <= most[right])]
-        right = left + step
-        apart = (home[left] != home[right]) & ((own[left] != own[right]) | (own[left] == other[left]))
-        a, b = left[apart], right[apart]
-        # An edit adds at most one word to the counts and takes at most one away.
-        more = counts[a] - counts[b]
-        fits = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1)) <= most[b]
-        found.append(np.stack([a[fits], b[fits]]))
-        step += 1
+    # Texts of the largest group needn't meet each other, so only the others look for partners.
+    outside = _outside_largest_group(block, home)
+    seekers = np.flatnonzero(outside)
+    base = np.append(0, np.cumsum(block[1:] != block[:-1])) << 32
+    low = np.searchsorted(base + words, (base + words - most)[seekers])
+    high = np.searchsorted(base + words - most, (base + words)[seekers], "right")
+    low = np.maximum(low, np.searchsorted(base, base[seekers]))
+    found, done = [np.zeros((2, 0), np.int64)], 0
+    ends = np.cumsum(high - low)
+    while done < len(seekers):
+        past = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + PAIRS_AT_ONCE, "right")))
+        at, b = starts_in_rows(low[done:past], (high - low)[done:past])
+        a = seekers[done:past][at]
+        apart = (home[a] != home[b]) & ((a < b) | ~outside[b]) & ((own[a] != own[b]) | (own[a] == other[a]))
+        a, b = a[apart], b[apart]
+        # An edit adds at most one word to the counts and takes at most one away. A few
+        # wide classes rule out most pairs before the narrow ones are looked at.
+        for classes in (counts.reshape(len(words), 8, -1).sum(axis=2, dtype=np.int16), counts):
+            more = classes[a] - classes[b]
+            total = more.sum(axis=1, dtype=np.int64)
+            fits = (np.abs(more).sum(axis=1, dtype=np.int64) + np.abs(total)) // 2 <= np.maximum(most[a], most[b])
+            a, b = a[fits], b[fits]
+        found.append(np.stack([a, b]))
+        done = past
     a, b = np.concatenate(found, axis=1)
-    return pa.RecordBatch.from_arrays([rows.column("doc").take(pa.array(a)), rows.column("doc").take(pa.array(b))], ["doc", "leader"])
+    return pa.RecordBatch.from_arrays([*(rows.column("doc").take(pa.array(x)) for x in (a, b)), *(pa.array(home[x]) for x in (a, b))], ["doc", "other", "home", "other_home"])
 
 
 def _comparable(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -244,20 +282,23 @@ def _comparable(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         yield _comparable_in(rest, similarity)
 
 
-def _remaining(copies: DataFrame, linked: DataFrame, kind: str, similarity: float) -> DataFrame:
-    """All candidates (doc, leader) that share a bucket, are in different groups and can be similar enough.
+def _remaining(copies: DataFrame, links: DataFrame, kind: str, similarity: float) -> DataFrame:
+    """All pairs (a, b) that share a sampled k-mer, aren't known to be in one group and can be
+    similar enough, with their groups (x, y) and the number of shared k-mers.
 
     A large bucket is dealt into parts, and every two parts meet in a block of their own.
     """
-    homes = copies.select("doc", F.explode(F.array_distinct("sketches")).alias("bucket")).join(linked.withColumnRenamed("node", "doc"), "doc", "left")
-    homes = written(homes.select("bucket", "doc", F.xxhash64(F.coalesce("component", "doc")).alias("home")), "text-buckets")
+    homes = copies.select("doc", F.explode(F.array_distinct("samples")).alias("bucket")).join(links.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("smallest")), "doc", "left")
+    homes = written(homes.select("bucket", "doc", F.xxhash64(F.coalesce("smallest", "doc")).alias("home")), "text-buckets")
     mixed = written(homes.groupBy("bucket").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low <> high").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("parts")), "mixed-buckets")
     met = homes.join(mixed, "bucket").withColumn("own", F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int"))
     met = met.select("bucket", "doc", "home", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     block = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     rows = met.select(block.alias("block"), "doc", "home", "own", "other").join(copies.select("doc", "words", "counts"), "doc")
     rows = rows.repartition("block").sortWithinPartitions("block", "words")
-    pairs = written(rows.mapInArrow(partial(_comparable, similarity=similarity), f"doc {kind}, leader {kind}"), "remaining-candidates")
+    pairs = rows.mapInArrow(partial(_comparable, similarity=similarity), f"doc {kind}, other {kind}, home long, other_home long")
+    ends = [f("doc", "other").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))] + [f("home", "other_home").alias(name) for f, name in ((F.least, "x"), (F.greatest, "y"))]
+    pairs = written(pairs.select(*ends).groupBy("a", "b", "x", "y").agg(F.count("*").alias("shared")), "remaining-candidates")
     discard(homes, mixed)
     return pairs
 
@@ -273,9 +314,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>, words int, counts binary"), "sketches")
+    sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>, samples array<bigint>, words int, counts binary"), "sketches")
     # Exact copies are one text from here on.
-    copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches", "words", "counts")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.*", "n")
+    copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches", "samples", "words", "counts")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.*", "n")
     candidates = _candidates(copies.select("doc", F.explode("sketches").alias("bucket"), F.lit(True).alias("wanted")), "near")
     # Every text first meets the leader that it shares most sketches with. This links
     # nearly all copies, and only pairs between different groups are left to align.
@@ -290,10 +331,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs_of_sketches = F.explode(F.expr("transform(sketches, (s, i) -> xxhash64(s, sketches[(i + 1) % size(sketches)]))"))
     finer = copies.join(turned_down, "doc", "left").select("doc", pairs_of_sketches.alias("bucket"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     again = _verified(_apart(_pairs(_candidates(finer, "finer")), links).join(verdicts, ["a", "b"], "left_anti"), texts, kind, similarity, "finer")
-    linked = components(links.unionByName(others.unionByName(again).where("near").select("a", "b")))
-    # What still lies apart meets every text of its buckets, so no link depends on the choice of leaders.
-    last = _verified(_pairs(_remaining(copies, linked, kind, similarity)).join(verdicts.unionByName(again), ["a", "b"], "left_anti"), texts, kind, similarity, "remaining")
-    linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(last.where("near").select("a", "b")))
+    links = contracted(contracted(links.unionByName(others.unionByName(again).where("near").select("a", "b"))))
+    # What still lies apart meets every text that shares a sample with it, so no link depends
+    # on the choice of leaders. Again the closest pair of every two groups comes first.
+    remaining = written(_remaining(copies, links, kind, similarity).join(verdicts.unionByName(again), ["a", "b"], "left_anti"), "remaining")
+    nearest = remaining.groupBy("x", "y").agg(F.max(F.struct("shared", "a", "b")).alias("one")).select("one.a", "one.b")
+    bridges = _verified(nearest, texts, kind, similarity, "bridge")
+    links = contracted(contracted(links.unionByName(bridges.where("near").select("a", "b"))))
+    last = _verified(_apart(remaining.select("a", "b"), links).join(bridges, ["a", "b"], "left_anti"), texts, kind, similarity, "last")
+    linked = components(links.unionByName(last.where("near").select("a", "b")))
     group_of = written(copies.select("text_key", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select("text_key", F.coalesce("component", "doc").alias("group_id")), "groups")
     members = written(sketched.select("doc", "text_key").join(group_of, "text_key").select("doc", "group_id"), "members")
     sizes = written(members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"), "group-sizes")

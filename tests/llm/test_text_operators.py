@@ -106,7 +106,23 @@ def test_near_duplicates_of_a_text_that_leads_no_bucket(spark):
     assert not any(near_duplicates.within_distance(docs[i], docs[i + 1], 40) for i in range(0, 298, 7))
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in docs.items()], "doc_id long, text string")
     got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table).collect()}
-    assert Counter(got.values())[got[300]] > 250
+    assert len(set(got.values())) == 1
+
+
+def test_near_duplicates_with_scattered_changes(spark):
+    r = random.Random(9)
+    words = [f"w{i}" for i in range(5000)]
+    docs = []
+    for i in range(400):
+        text = r.choices(words, k=200)
+        copy = list(text)
+        for at in r.sample(range(200), 20 + i % 21):
+            copy[at] = r.choice(words)
+        docs += [text, copy]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    sizes = Counter(r.group_size for r in near_duplicates.near_duplicate_groups(table).collect())
+    # Every pair has 10 to 20% of its words changed.
+    assert set(sizes) <= {1, 2} and sizes[2] >= 0.99 * len(docs)
 
 
 def test_alignment_is_exact():
