@@ -77,6 +77,13 @@ def test_repeated_lines(table, docs):
     assert {r.doc_id: r.text or "" for r in out.collect()} == want
 
 
+def test_repeated_lines_in_any_order_of_ids(spark):
+    line = " ".join(f"w{i}" for i in range(40))
+    rows = [(5, line), (3, line), (1, line + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_lines_removed for r in lines.remove_repeated_lines(table).collect()} == {5: 1, 3: 1, 1: 0}
+
+
 def test_near_duplicates(table, docs):
     words = {i: (t or "").split() for i, t in docs.items()}
     group = {i: i for i in docs}
