@@ -93,8 +93,8 @@ def conversation_tree(turns: DataFrame, tokenizer: str, conv_col: str = "conv_id
     kind = whole.schema["conv"].dataType.simpleString()
     chains = written(whole.mapInArrow(_chain, f"conv {kind}, path array<struct<key: binary, role: string, text: string>>").withColumn("leaf", F.element_at("path", -1)["key"]), "conversation-chains")
     # Equal conversations are one; sorted by their keys, the rest are in depth-first order.
-    one = chains.groupBy("leaf").agg(F.min("conv").alias("conv"))
-    ordered = chains.join(one, ["leaf", "conv"]).withColumn("keys", F.col("path.key"))
+    one = chains.groupBy("leaf").agg(F.min("conv").alias("chosen"))
+    ordered = chains.join(one, "leaf").where(F.col("conv").eqNullSafe(F.col("chosen"))).drop("chosen").withColumn("keys", F.col("path.key"))
     ordered = written(ordered.repartitionByRange("keys").sortWithinPartitions("keys").select(F.monotonically_increasing_id().alias("order"), "leaf", "path"), "ordered-conversations")
     steps = ordered.select("order", F.posexplode("path").alias("depth", "step"))
     different = steps.groupBy(F.col("step.key").alias("key"), "depth").agg(F.min("order").alias("order"), F.first("step.role").alias("role"), F.first("step.text").alias("text"))

@@ -108,6 +108,15 @@ def test_conversation_tree(spark):
         assert back[c].trained == "".join(text for role, text in said if role == "assistant")
 
 
+def test_conversation_without_an_id(spark):
+    # Turns made up for this test.
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hello"), (None, 1, "assistant", "yes")]
+    path = default_tokenizer()
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    back = {r.conv_id: r.trained for r in chat.read_conversations(*chat.conversation_tree(turns, path), path).collect()}
+    assert back == {1: "", None: "yes"}
+
+
 def test_pipeline(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
