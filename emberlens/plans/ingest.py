@@ -77,14 +77,14 @@ WITH t AS (
   SELECT file_name, received_at, line_no, line,
          regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS txt
   FROM burnout_csv_lines
+), q AS (
+  SELECT *, list_transform(string_split(txt, ','), lambda x: regexp_replace(x, '^ *"(.*)" *$', '\1', 's')) AS q FROM t
 ), f AS (
-  SELECT *, list_transform(string_split(txt, ','),
-              lambda x: CASE WHEN regexp_replace(trim(x, ' '), '^"(.*)"$', '\1', 's') IN ('', 'NA', 'na', 'NaN', 'null', 'N/A')
-                        THEN NULL ELSE regexp_replace(trim(x, ' '), '^"(.*)"$', '\1', 's') END) AS v
-  FROM t
+  SELECT *, list_transform(q, lambda x: CASE WHEN trim(x, ' ') NOT IN ('', 'NA', 'na', 'NaN', 'null', 'N/A') THEN x END) AS v FROM q
 ), v AS (
   SELECT file_name, received_at, line_no, line, txt, len(v) AS n,
-         v[1] AS v1, v[2] AS v2, v[3] AS v3, v[4] AS v4, v[5] AS v5, v[6] AS v6, v[7] AS v7, v[8] AS v8, v[9] AS v9
+         v[1] AS v1, trim(v[2], ' ') AS v2, v[3] AS v3, v[4] AS v4, v[5] AS v5,
+         trim(v[6], ' ') AS v6, trim(v[7], ' ') AS v7, trim(v[8], ' ') AS v8, trim(v[9], ' ') AS v9
   FROM f
 ), typed AS (
   SELECT *,

@@ -7,9 +7,10 @@ tasks that hold the lines and grows with them.
 
 Rules per line: drop one trailing carriage return, then a leading byte-order
 mark. Blank lines and repeated headers are skipped. The line splits on every
-comma and must give exactly nine fields. Each field is trimmed of ASCII spaces,
-loses one pair of enclosing double quotes, and reads as NULL when it is one of
-the null tokens. The date must be ISO ``yyyy-MM-dd``, the designation an
+comma and must give exactly nine fields. A field in double quotes means what
+stands between them, any other all its text; one that is a null token, surrounding
+ASCII spaces aside, reads as NULL. Text columns keep their spaces, the others
+ignore them. The date must be ISO ``yyyy-MM-dd``, the designation an
 integer, and each measure a plain decimal that fits its declared DECIMAL type
 without rounding. A line failing any rule is quarantined with one reason: the
 field count first, else the first failing field in column order.
@@ -52,15 +53,14 @@ def _clean_line(line: Column) -> Column:
 
 
 def _field_values(text: Column) -> Column:
-    """Split on every comma; per field trim ASCII spaces, drop one pair of
-    enclosing double quotes and map the null tokens to NULL.
+    """Split on every comma; per field drop one pair of enclosing double quotes and
+    map the null tokens to NULL.
 
     The per-field work runs inside ``transform`` lambdas, so the line is
     referenced once however many fields and checks use the result.
     """
-    parts = F.split(text, ",", -1)
-    unquoted = F.transform(parts, lambda x: F.regexp_replace(F.trim(x), r'(?s)^"(.*)"\z', "$1"))
-    return F.transform(unquoted, lambda y: F.when(~y.isin(*CSV_NULL_TOKENS), y))
+    unquoted = F.transform(F.split(text, ",", -1), lambda x: F.regexp_replace(x, r'(?s)^ *"(.*)" *\z', "$1"))
+    return F.transform(unquoted, lambda y: F.when(~F.trim(y).isin(*CSV_NULL_TOKENS), y))
 
 
 def _fits_decimal(text: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
@@ -75,6 +75,7 @@ def _typed(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, ok) for one field text under the declared type."""
     if isinstance(dtype, T.StringType):
         return v, F.lit(True)
+    v = F.trim(v)
     if isinstance(dtype, T.DateType):
         value = F.when(v.rlike(_ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
         return value, v.isNull() | value.isNotNull()

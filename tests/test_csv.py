@@ -41,11 +41,12 @@ def test_line_rules(spark):
         "EMP000000011,bad,Male,Service,No,x,3.0,4.5,0.40",                 # 15 first failure decides
         "EMP000000012,2017-09-27,Female ,Service,No,2,3.0,4.5,1.20",  # 16 no-break space kept
         '"",2017-09-27,Male,Service,No,2,3.0,4.5,0.40',                    # 17 quoted empty is NULL
+        'EMP000000013, "2017-09-27" ,Female ," NA ", "Yes ",2, 3.0,4.5,0.40',  # 18 quotes inside spaces
     ]
     got = _parse(spark, lines)
     status = {k: (v.status, v.reason) for k, v in got.items()}
     assert status[1] == status[2] == status[3] == ("skipped", None)
-    assert status[4] == status[5] == status[6] == status[16] == status[17] == ("accepted", None)
+    assert status[4] == status[5] == status[6] == status[16] == status[17] == status[18] == ("accepted", None)
     assert status[7] == status[8] == ("rejected", "field_count")
     assert status[9] == status[10] == status[15] == ("rejected", "bad_date")
     assert status[11] == ("rejected", "bad_designation")
@@ -53,10 +54,11 @@ def test_line_rules(spark):
     assert got[4].burn_rate == Decimal("0.40") and got[4].date_of_joining == dt.date(2017, 9, 27)
     assert got[5].gender == "Female" and got[5].resource_allocation == Decimal("7.0")
     r6 = got[6]
-    assert r6.employee_id == "EMP000000003" and r6.date_of_joining == dt.date(2018, 1, 2)
+    assert r6.employee_id == "EMP000000003 " and r6.date_of_joining == dt.date(2018, 1, 2)
     assert (r6.designation, r6.resource_allocation, r6.mental_fatigue_score, r6.burn_rate) == (None, None, None, None)
     assert got[16].gender == "Female " and got[16].burn_rate == Decimal("1.20")
     assert got[17].employee_id is None
+    assert (got[18].gender, got[18].company_type, got[18].wfh_setup_available, got[18].date_of_joining) == ("Female ", None, "Yes ", dt.date(2017, 9, 27))
     assert got[9].employee_id is None  # rejected lines carry no typed values
 
 
