@@ -8,11 +8,17 @@ import pytest
 from emberlens.plans import audit, explore, ingest, modeling, prepare, reports, submissions
 from tests.oracle import assert_same_rows
 
+
+def clean_table_checks(spark, data_dir):
+    """The check report of tables that fail their checks."""
+    return prepare.validate_clean_table(spark, data_dir, raise_on_failure=False)
+
+
 CASES = [
     (prepare.prepare_clean_table, prepare.PREPARE_CLEAN_TABLE_SQL, False),
     (prepare.read_clean_csv_export, prepare.READ_CLEAN_CSV_EXPORT_SQL, False),
     (prepare.clean_null_profile, prepare.CLEAN_NULL_PROFILE_SQL, False),
-    (prepare.validate_clean_table, prepare.VALIDATE_CLEAN_TABLE_SQL, False),
+    (clean_table_checks, prepare.VALIDATE_CLEAN_TABLE_SQL, False),
     (audit.table_shape, audit.TABLE_SHAPE_SQL, False),
     (audit.employee_id_audit, audit.EMPLOYEE_ID_AUDIT_SQL, False),
     (audit.wfh_value_counts, audit.WFH_VALUE_COUNTS_SQL, True),
