@@ -6,7 +6,7 @@ because rows are ordered by hashes of their content and a seed.
 The split counts rows by group and hash prefix, finds the prefix at which each
 group's quota runs out, and marks all other rows in a plain scan; only rows with
 that one prefix are numbered. A sample gives every copy of a row a hash of its
-own, so all rows have the same chance, and keeps the smallest.
+own, so all rows have the same chance, and finds its limit in the same way.
 """
 
 from __future__ import annotations
@@ -152,9 +152,18 @@ def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, reproducible by ``seed``.
 
     Each copy of a repeated row is drawn on its own, with the same chance as any
-    other row. Every task keeps at most ``n`` rows.
+    other row. A histogram of hash prefixes finds the prefix at which the sample is
+    full; rows below it are filtered in place, and only that prefix's own rows are sorted.
     """
     cols = df.columns
     copies = expand_counts(df.groupBy(*cols).agg(F.count("*").alias("_w")), "_w")
-    order = row_hashes([*cols, "_copy"], seed)
-    return copies.orderBy(*order).limit(n).select(*cols)
+    h1, h2 = row_hashes([*cols, "_copy"], seed)
+    keyed = copies.select(*cols, h1.alias("_h1"), h2.alias("_h2")).withColumn("_cell", F.shiftright("_h1", 64 - _PREFIX_BITS))
+    limit, left = 1 << _PREFIX_BITS, n
+    for cell, count in sorted(keyed.groupBy("_cell").count().collect()):
+        if left < count:
+            limit = cell
+            break
+        left -= count
+    edge = keyed.where(F.col("_cell") == limit).orderBy("_h1", "_h2").limit(left)
+    return keyed.where(F.col("_cell") < limit).unionByName(edge).select(*cols)
