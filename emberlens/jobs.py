@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from emberlens.plans import audit, explore, ingest, modeling, prepare, reports, submissions
+from emberlens.plans import audit, effects, explore, ingest, modeling, prepare, records, reports, scoring, submissions
 from emberlens.streaming import jobs as streams
 
 JOBS = {
@@ -29,6 +29,9 @@ JOBS = {
         submissions.latest_submission_per_employee, submissions.merge_submissions_into_raw,
         submissions.duplicate_submissions, submissions.monthly_burnout_kpis, submissions.submission_risk_transitions,
         ingest.load_csv_lines, ingest.csv_quarantine_report, ingest.csv_delivery_audit,
+        records.repair_raw_table, records.consolidate_employee_sources, records.employee_record_history,
+        scoring.score_latest_submissions, scoring.monthly_model_performance, scoring.watchlist_what_if,
+        effects.burn_rate_regression, effects.workload_relief_effect,
         streams.stream_clean_table, streams.stream_null_profile, streams.stream_risk_counts,
         streams.stream_duplicate_employee_ids, streams.stream_monthly_burnout_kpis,
         streams.stream_submission_upsert, streams.stream_load_csv_lines,
