@@ -37,21 +37,18 @@ FROM (
 def merge_submissions_into_raw(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upserts the latest response per employee into the employee table.
 
-    The employee table lives at ``table_path`` (created from the data folder's
-    raw table when absent) and is replaced by the merged table; running the
-    merge again with the same responses gives the same table.
+    The employee table lives at ``table_path``; where there is none yet, the data
+    folder's raw table is merged. The merged table is complete before it takes the old
+    one's place, and running the merge again with the same responses changes nothing.
     """
     if table_path is None:
         table_path = f"{new_run_dir(spark, 'merge_submissions_into_raw')}/burnout_raw"
-    if not sinks.path_exists(spark, table_path):
-        sinks.replace_table(read_raw(spark, data_dir), table_path)
-    table = spark.read.parquet(table_path)
+    table = spark.read.parquet(table_path) if sinks.path_exists(spark, table_path) else read_raw(spark, data_dir)
     # Written before the join: adaptive execution can't split a hot id above an aggregate.
     latest_path = f"{new_run_dir(spark, 'latest_submissions')}/latest"
     sinks.replace_table(ops.latest_submission_per_employee(read_submissions(spark, data_dir)), latest_path)
     latest = spark.read.parquet(latest_path)
-    merged = ops.upsert_latest(table, latest.select("employee_id", *RECORD_COLUMNS), "employee_id")
-    sinks.replace_table_from_itself(merged, table_path)
+    sinks.switch_table(ops.upsert_latest(table, latest.select("employee_id", *RECORD_COLUMNS), "employee_id"), table_path)
     return spark.read.parquet(table_path)
 
 

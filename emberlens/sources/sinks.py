@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,19 +13,32 @@ def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the table at ``path``, replacing any earlier version.
 
     A rerun with the same input gives the same table. ``df`` must not read from
-    ``path`` itself; use :func:`replace_table_from_itself` for that.
+    ``path`` itself; use :func:`switch_table` for that.
     """
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_table_from_itself(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` when ``df`` reads that table.
+def switch_table(df: DataFrame, path: str) -> str | None:
+    """Put ``df`` in the place of the table at ``path``, which ``df`` may read.
 
-    The result is first written to the reliable checkpoint folder, which cuts
-    its lineage to ``path``, so the overwrite never deletes files still needed.
+    The new table is written completely before the old one is touched, so a run that
+    fails leaves the old table readable. The old version is kept next to the new one;
+    its path is returned (None when there was none).
     """
-    materialised = df.checkpoint(eager=True)
-    materialised.write.mode("overwrite").parquet(path)
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    upcoming, before = f"{path}.next-{run}", f"{path}.before-{run}"
+    df.write.parquet(upcoming)
+    replaced = path_exists(spark, path)
+    if replaced:
+        _rename(spark, path, before)
+    _rename(spark, upcoming, path)
+    return before if replaced else None
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    if not new_path(source).getFileSystem(spark._jsc.hadoopConfiguration()).rename(new_path(source), new_path(target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def append_table(df: DataFrame, path: str) -> None:

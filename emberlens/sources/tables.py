@@ -7,7 +7,7 @@ column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,18 +29,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exact_cast(name: str, stored: T.DataType, declared: T.DataType) -> Column:
+    """The column in its declared type; reading a value that this would change is an error."""
+    c = F.col(name)
+    typed = c.try_cast(declared)
+    message = F.concat(F.lit(f"column {name}: "), c.cast("string"), F.lit(f" does not fit {declared.simpleString()}"))
+    return F.when(typed.try_cast(stored).eqNullSafe(c), typed).otherwise(F.raise_error(message).cast(declared))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, casting any that differ in type."""
+    """Select the declared columns in order.
+
+    Columns stored in another type are cast. A value that the declared type can't
+    hold exactly (a burn rate of 0.696 as DECIMAL(3,2)) stops the run instead of being
+    rounded.
+    """
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for field in schema.fields:
-        if field.name not in present:
-            raise ValueError(f"column {field.name!r} is missing; found {sorted(present)}")
-        c = F.col(field.name)
-        if present[field.name] != field.dataType:
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(cols)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"columns {missing} are missing; found {sorted(present)}")
+    return df.select([
+        (F.col(f.name) if present[f.name] == f.dataType else _exact_cast(f.name, present[f.name], f.dataType)).alias(f.name) for f in schema.fields
+    ])
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

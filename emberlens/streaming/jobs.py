@@ -23,7 +23,7 @@ from emberlens.schemas import MEASURES, RAW_COLUMNS, RISK_CUTOFF, SUBMISSION_SCH
 from emberlens.session import new_run_dir
 from emberlens.sources import csv_lines, sinks
 from emberlens.sources.tables import CSV_LINES_TABLE, RAW_TABLE, SUBMISSIONS_TABLE, stream_table
-from emberlens.streaming.sinks import UpdateLog, run_available
+from emberlens.streaming.sinks import MergeLatest, current_rows, keep_batches, run_available
 
 
 _SUBMISSION_DDL = (
@@ -37,14 +37,6 @@ def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return (out_dir or new_run_dir(spark, job)).rstrip("/")
 
 
-def _current(spark: SparkSession, log: UpdateLog, keys: list[str], cols: list[str], ddl: str) -> DataFrame:
-    """The log's current table after compacting it, or an empty table of the
-    given schema when no batch has arrived yet."""
-    log.compact(spark, keys, cols)
-    current = log.current(spark, keys, cols)
-    return current if current is not None else spark.createDataFrame([], ddl)
-
-
 # ----------------------------------------------------------------- clean table
 
 def start_clean_table(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
@@ -71,7 +63,7 @@ def stream_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # --------------------------------------------------------------- null profile
 
-def start_null_profile(spark: SparkSession, data_dir: str, log: UpdateLog, checkpoint: str,
+def start_null_profile(spark: SparkSession, data_dir: str, updates: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Running NULL counts per raw column (one state row)."""
     raw = stream_table(spark, data_dir, RAW_TABLE, max_files_per_trigger)
@@ -79,63 +71,63 @@ def start_null_profile(spark: SparkSession, data_dir: str, log: UpdateLog, check
     long = counts.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in RAW_COLUMNS]))
     )
-    return long.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return long.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep_batches(updates))
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the raw table's per-column NULL counts current."""
     base = _dirs(spark, "stream_null_profile", out_dir)
-    log = UpdateLog(f"{base}/null_counts")
-    run_available(start_null_profile(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    return _current(spark, log, ["column_name"], ["column_name", "n_missing"], "column_name string, n_missing long")
+    updates = f"{base}/null_counts"
+    run_available(start_null_profile(spark, data_dir, updates, f"{base}/checkpoint", max_files_per_trigger))
+    return current_rows(spark, updates, ["column_name"], "column_name string, n_missing long")
 
 
 # ---------------------------------------------------------------- risk counts
 
-def start_risk_counts(spark: SparkSession, data_dir: str, log: UpdateLog, checkpoint: str,
+def start_risk_counts(spark: SparkSession, data_dir: str, updates: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, cutoff=RISK_CUTOFF) -> DataStreamWriter:
     """Running headcount per risk class of the clean rows."""
     raw = stream_table(spark, data_dir, RAW_TABLE, max_files_per_trigger)
     counts = cleaning.clean_table(raw, cutoff).groupBy("risk").agg(F.count(F.lit(1)).alias("employee_count"))
-    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep_batches(updates))
 
 
 def stream_risk_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the High/Low Risk headcount and percentage current."""
     base = _dirs(spark, "stream_risk_counts", out_dir)
-    log = UpdateLog(f"{base}/risk_counts")
-    run_available(start_risk_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    current = _current(spark, log, ["risk"], ["risk", "employee_count"], "risk string, employee_count long")
+    updates = f"{base}/risk_counts"
+    run_available(start_risk_counts(spark, data_dir, updates, f"{base}/checkpoint", max_files_per_trigger))
+    current = current_rows(spark, updates, ["risk"], "risk string, employee_count long")
     total = F.sum("employee_count").over(Window.partitionBy())
     return current.select("risk", "employee_count", ratio_rounded(F.col("employee_count") * 100, total, 2).alias("pct"))
 
 
 # -------------------------------------------------------- duplicate employee ids
 
-def start_id_counts(spark: SparkSession, data_dir: str, log: UpdateLog, checkpoint: str,
+def start_id_counts(spark: SparkSession, data_dir: str, updates: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Running row count per exact employee id (NULL ids as one key); the
     counts live in the checkpointed state store."""
     raw = stream_table(spark, data_dir, RAW_TABLE, max_files_per_trigger)
     counts = raw.groupBy("employee_id").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep_batches(updates))
 
 
 def stream_duplicate_employee_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ids seen in more than one raw row so far, however far apart they arrive."""
     base = _dirs(spark, "stream_duplicate_employee_ids", out_dir)
-    log = UpdateLog(f"{base}/id_counts")
-    run_available(start_id_counts(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    current = _current(spark, log, ["employee_id"], ["employee_id", "cnt"], "employee_id string, cnt long")
+    updates = f"{base}/id_counts"
+    run_available(start_id_counts(spark, data_dir, updates, f"{base}/checkpoint", max_files_per_trigger))
+    current = current_rows(spark, updates, ["employee_id"], "employee_id string, cnt long")
     return current.where(F.col("cnt") > 1)
 
 
 # ------------------------------------------------------------- monthly KPIs
 
-def start_monthly_kpis(spark: SparkSession, data_dir: str, log: UpdateLog, checkpoint: str,
+def start_monthly_kpis(spark: SparkSession, data_dir: str, updates: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, cutoff=RISK_CUTOFF,
                        dedupe_horizon: str | None = None) -> DataStreamWriter:
     """Running monthly sums of the survey responses.
@@ -160,18 +152,17 @@ def start_monthly_kpis(spark: SparkSession, data_dir: str, log: UpdateLog, check
         F.sum((rate * F.lit(10**scale)).cast("decimal(38,0)")).alias("rate_units"),
         F.count_if(rate >= as_decimal_literal(cutoff)).alias("n_high_risk"),
     )
-    return sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep_batches(updates))
 
 
 def stream_monthly_burnout_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the monthly burnout indicators current from the response stream."""
     base = _dirs(spark, "stream_monthly_burnout_kpis", out_dir)
-    log = UpdateLog(f"{base}/monthly_sums")
-    run_available(start_monthly_kpis(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    cols = ["month", "n_responses", "n_scored", "rate_units", "n_high_risk"]
-    current = _current(
-        spark, log, ["month"], cols,
+    updates = f"{base}/monthly_sums"
+    run_available(start_monthly_kpis(spark, data_dir, updates, f"{base}/checkpoint", max_files_per_trigger))
+    current = current_rows(
+        spark, updates, ["month"],
         "month date, n_responses long, n_scored long, rate_units decimal(38,0), n_high_risk long",
     )
     scale = SUBMISSION_SCHEMA["burn_rate"].dataType.scale
@@ -187,31 +178,21 @@ def stream_monthly_burnout_kpis(spark: SparkSession, data_dir: str, out_dir: str
 
 # ------------------------------------------------------------ current records
 
-def start_submission_upsert(spark: SparkSession, data_dir: str, log: UpdateLog, checkpoint: str,
+def start_submission_upsert(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataStreamWriter:
-    """Per employee, the latest response so far (by submission time, then id).
-
-    The state keeps one record per employee; a late or repeated response never
-    displaces a newer one because the state keeps the maximum.
-    """
+    """Merges each batch of responses into the table at ``target``, which holds every
+    employee's latest response (by submission time, then id) after every batch."""
     responses = stream_table(spark, data_dir, SUBMISSIONS_TABLE, max_files_per_trigger)
-    rest = [c for c in SUBMISSION_SCHEMA.fieldNames() if c not in ("employee_id", "submitted_at", "submission_id")]
-    best = F.max(F.struct("submitted_at", "submission_id", *rest)).alias("_best")
-    latest = responses.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(best)
-    out = latest.select("employee_id", "_best.submission_id", "_best.submitted_at", *[f"_best.{c}" for c in rest])
-    return out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(MergeLatest(target))
 
 
 def stream_submission_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps one current record per employee from the response stream."""
     base = _dirs(spark, "stream_submission_upsert", out_dir)
-    log = UpdateLog(f"{base}/current_records")
-    run_available(start_submission_upsert(spark, data_dir, log, f"{base}/checkpoint", max_files_per_trigger))
-    cols = ["employee_id", "submission_id", "submitted_at"] + [
-        c for c in SUBMISSION_SCHEMA.fieldNames() if c not in ("employee_id", "submitted_at", "submission_id")
-    ]
-    return _current(spark, log, ["employee_id"], cols, _SUBMISSION_DDL)
+    target = f"{base}/current_records"
+    run_available(start_submission_upsert(spark, data_dir, target, f"{base}/checkpoint", max_files_per_trigger))
+    return spark.read.parquet(target) if sinks.path_exists(spark, target) else spark.createDataFrame([], _SUBMISSION_DDL)
 
 
 # ----------------------------------------------------------------- CSV lines

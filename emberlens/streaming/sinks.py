@@ -1,85 +1,54 @@
-"""Streaming sinks: an exactly-once keyed update log and its current view.
+"""Streaming sinks: one folder for each batch, and a table that every batch merges into.
 
-Stateful aggregates run in update mode: each micro-batch emits only the keys
-whose values changed, with their new values. :class:`UpdateLog` writes each
-batch under ``batch_id=<n>``, replacing that batch only, so a batch replayed
-after a failure lands once. The current table is, per key, the row of the
-latest batch that updated it.
-
-:meth:`UpdateLog.compact` writes the current table as a snapshot
-(``<path>_snapshots/upto=<n>``); later reads start from the newest snapshot
-and read only the batches after it, so reading costs the state plus recent
-updates, not the whole history. Nothing is deleted.
+Aggregates run in update mode: a batch holds the keys whose values changed, with
+their new values. Its rows replace ``batch_id=<n>`` only, so a batch replayed after a
+failure lands once, and a key's current values are those of its latest batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlens.operators.submissions import latest_submission_per_employee
 from emberlens.sources import sinks
 
 
-def _child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers n of the child folders named ``<prefix>=<n>`` under ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    out = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            suffix = name[len(prefix) + 1:]
-            if suffix.isdigit():
-                out.append(int(suffix))
-    return out
-
+def keep_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` step that keeps every batch's rows under ``path``."""
+    return lambda batch, batch_id: sinks.write_batch(batch, path, batch_id)
 
-class UpdateLog:
-    """``foreachBatch`` target keeping every batch's updated rows."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-        self.snapshots = self.path + "_snapshots"
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the row of the latest batch under ``path``; empty before the first batch."""
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    cols = [c for c in rows.columns if c != "batch_id"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_latest")).select("_latest.*")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, self.path, batch_id)
 
-    def current(self, spark: SparkSession, keys: Sequence[str], schema_cols: Sequence[str]) -> DataFrame | None:
-        """Per key, the values written by the latest batch (NULL keys included).
+class MergeLatest:
+    """A ``foreachBatch`` step that merges responses into a table with one current row
+    for each employee. Late, repeated and replayed responses change nothing, because
+    the greatest response wins whatever the order of arrival."""
 
-        ``None`` when no batch has been written yet.
-        """
-        has_log = sinks.path_exists(spark, self.path)
-        snaps = _child_numbers(spark, self.snapshots, "upto")
-        if not has_log and not snaps:
-            return None
-        parts = []
-        upto = max(snaps) if snaps else None
-        if upto is not None:
-            snap = spark.read.parquet(f"{self.snapshots}/upto={upto}")
-            parts.append(snap.select(*schema_cols, F.lit(upto).cast("int").alias("batch_id")))
-        if has_log:
-            log = spark.read.parquet(self.path)
-            if upto is not None:
-                log = log.where(F.col("batch_id") > upto)
-            parts.append(log.select(*schema_cols, F.col("batch_id").cast("int")))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        latest = F.max_by(F.struct(*[F.col(c) for c in schema_cols]), F.col("batch_id")).alias("_v")
-        grouped = rows.groupBy(*keys).agg(latest)
-        return grouped.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in schema_cols if c not in keys])
+    def __init__(self, target: str):
+        self.target = target
+        self._wrote_target = False
 
-    def compact(self, spark: SparkSession, keys: Sequence[str], schema_cols: Sequence[str]) -> None:
-        """Writes the current table as a snapshot up to the newest batch."""
-        batches = _child_numbers(spark, self.path, "batch_id")
-        snaps = _child_numbers(spark, self.snapshots, "upto")
-        if not batches or (snaps and max(snaps) >= max(batches)):
-            return
-        current = self.current(spark, keys, schema_cols)
-        sinks.replace_table(current.select(*schema_cols), f"{self.snapshots}/upto={max(batches)}")
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = spark.read.parquet(self.target) if sinks.path_exists(spark, self.target) else None
+        rows = batch if known is None else known.unionByName(batch)
+        replaced = sinks.switch_table(latest_submission_per_employee(rows), self.target)
+        if self._wrote_target:
+            # The replaced version is this run's own.
+            path = spark._jvm.org.apache.hadoop.fs.Path(replaced)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._wrote_target = True
 
 
 def run_available(writer) -> None:

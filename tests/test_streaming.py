@@ -9,8 +9,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from emberlens.operators.submissions import latest_submission_per_employee
 from emberlens.plans import audit, explore, ingest, prepare, submissions
-from emberlens.streaming import jobs
+from emberlens.sources.tables import read_submissions
+from emberlens.streaming import jobs, sinks
 from tests.oracle import assert_same_rows
 
 
@@ -77,31 +79,29 @@ def test_stream_csv_lines_equals_batch(spark, odd):
     assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
 
 
-def test_update_log_replay_is_idempotent(spark):
-    from emberlens.streaming.sinks import UpdateLog
-
-    log = UpdateLog(tempfile.mkdtemp(prefix="emberlens-log-") + "/log")
-    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long")
-    log(first, 0)
-    log(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
-    log(spark.createDataFrame([("a", 2)], "k string, n long"), 1)  # replayed batch
-    current = {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()}
-    assert current == {"a": 2, "b": 1}
-
-
-def test_update_log_compaction_keeps_the_current_table(spark):
-    from emberlens.streaming.sinks import UpdateLog
-
-    log = UpdateLog(tempfile.mkdtemp(prefix="emberlens-log-") + "/log")
-    log(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], "k string, n long"), 0)
-    log(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
-    log.compact(spark, ["k"], ["k", "n"])
-    log(spark.createDataFrame([("b", 3)], "k string, n long"), 2)
-    log(spark.createDataFrame([("b", 3)], "k string, n long"), 2)  # replayed batch
-    current = {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()}
-    assert current == {"a": 2, "b": 3, None: 5}
-    log.compact(spark, ["k"], ["k", "n"])
-    assert {r.k: r.n for r in log.current(spark, ["k"], ["k", "n"]).collect()} == current
+def test_replayed_batches_count_once(spark):
+    path = tempfile.mkdtemp(prefix="emberlens-batches-") + "/updates"
+    keep = sinks.keep_batches(path)
+    keep(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], "k string, n long"), 0)
+    keep(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    keep(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    current = {r.k: r.n for r in sinks.current_rows(spark, path, ["k"], "k string, n long").collect()}
+    assert current == {"a": 2, "b": 1, None: 5}
+
+
+def test_each_batch_leaves_one_current_record_per_employee(spark, odd):
+    target = tempfile.mkdtemp(prefix="emberlens-merge-") + "/current"
+    responses = read_submissions(spark, odd)
+    merge, seen = sinks.MergeLatest(target), None
+    for number, part in enumerate([0, 1, 1, 0, 2]):  # batches 1 and 0 arrive again
+        batch = responses.where(f"submission_id % 3 = {part}")
+        merge(batch, number)
+        seen = batch if seen is None else seen.unionByName(batch)
+        got = spark.read.parquet(target)
+        want = latest_submission_per_employee(seen)
+        assert got.count() == got.select("employee_id").distinct().count() == want.count()
+        assert got.exceptAll(want).count() == 0
+    assert [name for name in os.listdir(os.path.dirname(target)) if "next" in name or "before" in name] == []
 
 
 def test_streams_before_any_input_return_empty_tables(spark):

@@ -9,10 +9,14 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberlens.operators import submissions as ops
 from emberlens.schemas import RAW_SCHEMA, SUBMISSION_SCHEMA
+from emberlens.sources import sinks
+from emberlens.sources.tables import conform
 
 UTC = dt.timezone.utc
 
@@ -70,6 +74,25 @@ def test_merge_job_replaces_table_in_place(spark, sf001):
     assert second == first
 
 
+def test_failed_merge_leaves_the_old_table_readable(spark):
+    path = tempfile.mkdtemp(prefix="emberlens-switch-") + "/table"
+    assert sinks.switch_table(spark.range(3), path) is None
+    failing = spark.read.parquet(path).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.switch_table(failing, path)
+    assert spark.read.parquet(path).count() == 3
+    before = sinks.switch_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2 and spark.read.parquet(before).count() == 3
+
+
+def test_values_that_do_not_fit_their_declared_type_are_an_error(spark):
+    rows = lambda rate: spark.createDataFrame([(Decimal(rate), "2018-01-02")], "burn_rate decimal(6,3), date_of_joining string")
+    declared = StructType([RAW_SCHEMA["burn_rate"], RAW_SCHEMA["date_of_joining"]])
+    assert tuple(conform(rows("0.690"), declared).first()) == (Decimal("0.69"), dt.date(2018, 1, 2))
+    with pytest.raises(Exception, match="0.696 does not fit decimal"):
+        conform(rows("0.696"), declared).collect()
+
+
 def test_duplicates_and_monthly_kpis(spark):
     jan = dt.datetime(2026, 1, 31, 23, 30, tzinfo=UTC)
     feb = dt.datetime(2026, 2, 1, 0, 30, tzinfo=UTC)
