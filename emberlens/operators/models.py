@@ -27,9 +27,9 @@ from emberlens.operators.sampling import row_hashes, sample_n
 
 # Partitions of the training rows. A seeded forest depends on it, so it is a
 # parameter and never follows the cluster or the session.
-TRAINING_PARTITIONS = 32
-# Most training rows that a forest is grown on.
-FOREST_ROWS = 250_000
+TRAINING_PARTITIONS = 8
+# Most training rows that a forest is grown on. More rows have not raised the ROC AUC by more than 0.001.
+FOREST_ROWS = 50_000
 
 
 def collapse_weighted(df: DataFrame, feature_cols: Sequence[str], label_col: str, weight_col: str) -> DataFrame:
