@@ -6,21 +6,23 @@ of bytes with the smallest hash among the first ``size`` bytes, so equal strings
 equal tokens and neighbouring suffixes mostly share theirs. Neighbours with one token
 travel together as a single piece of text.
 
-1. Tokens are dealt to tasks by range, with splitters that Spark samples, and sorted.
-   A token that only one document holds settles all of its suffixes at once.
-2. Pieces of text under the other tokens are dealt out and sorted the same way. Each
+1. Whole texts that equal an earlier one repeat from end to end and are set aside.
+2. Tokens are dealt to tasks by range, with splitters taken from a sample of documents,
+   and sorted. A token that only one document holds settles all of its suffixes at once.
+3. Pieces of text under the other tokens are dealt out and sorted the same way. Each
    task cuts them into suffixes, sorts these by multikey quicksort and compares
    neighbours: of equal strings all but those of the smallest document repeat.
-3. A token whose pieces lie on both sides of a boundary is compared again across it,
+4. A token whose pieces lie on both sides of a boundary is compared again across it,
    with one suffix for each string and side.
 
 Splitters hold the document id next to the token. Text that very many documents share
-is therefore spread over many tasks, and only its firsts meet in the third step.
+is therefore spread over many tasks, and only its firsts meet in the last step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,11 +34,16 @@ from emberlens.llm.tables import read_table, written
 from emberlens.llm.words import byte_values, running, spans, starts_in_rows, text_slices
 
 STRING_BYTES = 50
-#: Bytes in a leading token; more than half of a string keeps chance matches rare.
-TOKEN_BYTES = 24
+#: Bytes in a leading token. Longer ones are less often shared by chance, but there are more of them.
+TOKEN_BYTES = 20
+#: Bytes of text behind each range of tokens, ranges for each core at least, and sampled tokens for each range.
+RANGE_BYTES = 256 << 20
+RANGES_PER_CORE = 4
+SAMPLED_TOKENS = 20
 #: Most suffixes in a piece of text, and most suffixes sorted at once.
 PIECE_SUFFIXES = 1024
 SORTED_SUFFIXES = 1 << 18
+TOKENS = "range int, token long, doc long, head long, n int"
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -65,13 +72,47 @@ def _pieces(data: np.ndarray, limits: np.ndarray, size: int, values: np.ndarray)
     return row[head], start[head] - limits[row[head]], np.diff(np.append(head, len(start))), token[head].view(np.int64)
 
 
-def _find_tokens(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+@dataclass
+class Splitters:
+    """Sorted (token, doc) pairs that limit the ranges."""
+
+    token: np.ndarray
+    doc: np.ndarray
+
+    def range_of(self, token: np.ndarray, doc: np.ndarray) -> pa.Array:
+        """The range of every pair; a token that is a splitter itself is split by document."""
+        out, past = (np.searchsorted(self.token, token, side) for side in ("left", "right"))
+        among = np.flatnonzero(out < past)
+        for value in np.unique(token[among]):
+            own = among[token[among] == value]
+            out[own] += np.searchsorted(self.doc[self.token == value], doc[own])
+        return pa.array(out.astype(np.int32))
+
+
+def _splitters(texts: DataFrame, size: int) -> Splitters:
+    """Limits of ranges with about equally many tokens, from a sample of the documents."""
+    n_docs, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n = max(RANGES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism, n_bytes // RANGE_BYTES)
+    some = texts.sample(min(1.0, SAMPLED_TOKENS * n / max(1, n_docs)), seed=0)
+    tokens = some.mapInArrow(partial(_find_tokens, size=size, splitters=Splitters(np.zeros(0, np.int64), np.zeros(0, np.int64))), TOKENS)
+    found = tokens.select("token", "doc").orderBy(F.rand(0)).limit(SAMPLED_TOKENS * n).toArrow()
+    token, doc = (found.column(i).to_numpy() for i in range(2))
+    order = np.lexsort((doc, token))[SAMPLED_TOKENS - 1 : -1 : SAMPLED_TOKENS]
+    return Splitters(token[order], doc[order])
+
+
+def _by_range(rows: DataFrame, splitters: Splitters) -> DataFrame:
+    return rows.repartitionById(len(splitters.token) + 1, "range").drop("range").sortWithinPartitions("token", "doc")
+
+
+def _find_tokens(batches: Iterator[pa.RecordBatch], size: int, splitters: Splitters) -> Iterator[pa.RecordBatch]:
     values = byte_values(np.zeros(0, np.int64))
     for batch in batches:
         for row, past, data, limits in text_slices(batch.column(1)):
             of, head, n, token = _pieces(data, limits, size, values)
+            doc = batch.column(0).to_numpy(zero_copy_only=False)[row:past][of]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token), batch.column(0).slice(row, past - row).take(pa.array(of)), pa.array(head), pa.array(n.astype(np.int32))], ["token", "doc", "head", "n"]
+                [splitters.range_of(token, doc), pa.array(token), pa.array(doc), pa.array(head), pa.array(n.astype(np.int32))], ["range", "token", "doc", "head", "n"]
             )
 
 
@@ -93,7 +134,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(np.repeat(several, past - first)))
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(batches: Iterator[pa.RecordBatch], size: int, splitters: Splitters) -> Iterator[pa.RecordBatch]:
     """The text of every listed piece."""
     for batch in batches:
         for row, past, data, limits in text_slices(batch.column(1)):
@@ -104,28 +145,31 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             _, at = starts_in_rows(limits[of] + head, length)
             offsets = np.append(0, np.cumsum(length)).astype(np.int32)
             text = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
-            yield pa.RecordBatch.from_arrays([pa.array(token), batch.column(0).slice(row, past - row).take(pa.array(of)), pa.array(head), text], ["token", "doc", "head", "text"])
+            doc = batch.column(0).to_numpy(zero_copy_only=False)[row:past][of]
+            yield pa.RecordBatch.from_arrays([splitters.range_of(token, doc), pa.array(token), pa.array(doc), pa.array(head), text], ["range", "token", "doc", "head", "text"])
 
 
 def sorted_suffixes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the rows of ``keys`` (one column for every eight bytes) by multikey
     quicksort, and whether each row of that order differs from the one before.
 
-    Rows are sorted by their first column; only rows that are still equal go on to the next.
+    Rows are sorted by their first column. Only groups of rows that agree there, but
+    differ further on, are sorted by the next.
     """
-    order = np.arange(len(keys))
-    new = np.zeros(len(keys), bool)
-    new[:1] = True
+    order = np.argsort(keys[:, 0])
+    first = keys[order, 0]
+    new = np.append(np.ones(min(1, len(keys)), bool), first[1:] != first[:-1])
     tied = np.arange(len(keys))
-    for column in keys.T:
+    for column in keys.T[1:]:
         group = np.cumsum(new)[tied]
-        turn = np.lexsort((column[order[tied]], group))
-        order[tied] = order[tied][turn]
-        value = column[order[tied]]
-        new[tied[1:]] |= value[1:] != value[:-1]
-        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        other = np.flatnonzero((keys[order[tied[1:]]] != keys[order[tied[:-1]]]).any(axis=1) & (group[1:] == group[:-1]))
+        mixed = np.isin(group, group[other])
+        tied, group = tied[mixed], group[mixed]
         if not len(tied):
             break
+        order[tied] = order[tied][np.lexsort((column[order[tied]], group))]
+        value = column[order[tied]]
+        new[tied[1:]] |= value[1:] != value[:-1]
     return order, new
 
 
@@ -182,18 +226,23 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without one are not compared.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    tokens = texts.mapInArrow(partial(_find_tokens, size=size), "token long, doc long, head long, n int")
-    shared = written(tokens.repartitionByRange("token", "doc").sortWithinPartitions("token", "doc").mapInArrow(_keep_shared, tokens.schema), "shared-tokens")
+    long_texts = texts.where(F.octet_length("text") >= size).select("doc", F.octet_length("text").cast("long").alias("past"), F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    digests = written(long_texts, "text-digests")
+    first_texts = written(digests.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc"), "first-texts")
+    copies = written(digests.join(first_texts, "digest").where("first_doc < doc").select("doc", F.lit(0).cast("long").alias("begin"), "past"), "copied-texts")
+    texts = texts.join(copies, "doc", "left_anti")
+
+    splitters = _splitters(texts, size)
+    tokens = texts.mapInArrow(partial(_find_tokens, size=size, splitters=splitters), TOKENS)
+    shared = written(_by_range(tokens, splitters).mapInArrow(_keep_shared, TOKENS.removeprefix("range int, ")), "shared-tokens")
     listed = shared.groupBy("doc").agg(F.collect_list(F.struct("token", "head", "n")).alias("pieces"))
-    pieces = texts.join(listed, "doc").select("doc", "text", "pieces").mapInArrow(partial(_cut_pieces, size=size), "token long, doc long, head long, text binary")
-    compared = written(
-        pieces.repartitionByRange("token", "doc").sortWithinPartitions("token", "doc").mapInArrow(partial(_compare_pieces, size=size), "doc long, begin long, past long, string binary"),
-        "compared-suffixes",
-    )
+    pieces = texts.join(listed, "doc").select("doc", "text", "pieces").mapInArrow(partial(_cut_pieces, size=size, splitters=splitters), "range int, token long, doc long, head long, text binary")
+    compared = written(_by_range(pieces, splitters).mapInArrow(partial(_compare_pieces, size=size), "doc long, begin long, past long, string binary"), "compared-suffixes")
     across = compared.where("string is not null")
     first = written(across.groupBy("string").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc"), "firsts-across-boundaries")
     late = across.join(first, "string").where("first_doc < doc")
-    return compared.where("string is null").unionByName(late.select(compared.columns)).select("doc", "begin", "past")
+    found = compared.where("string is null").unionByName(late.select(compared.columns)).select("doc", "begin", "past")
+    return found.unionByName(copies)
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -157,6 +157,14 @@ def test_repeated_strings(spark, batch):
     assert {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, hashlib.sha256(x.kept).hexdigest()) for x in got} == plain_string_dedup(docs)
 
 
+def test_ranges_split_a_common_token_by_document():
+    splitters = suffixes.Splitters(np.array([3, 5, 5, 9]), np.array([7, 2, 8, 1]))
+    pairs = [(1, 9), (3, 7), (3, 8), (4, 0), (5, 1), (5, 3), (5, 9), (6, 0), (9, 0), (9, 2)]
+    token, doc = (np.array(x) for x in zip(*pairs))
+    limits = list(zip(splitters.token, splitters.doc))
+    assert splitters.range_of(token, doc).to_pylist() == [sum(limit < pair for limit in limits) for pair in pairs]
+
+
 def test_suffixes_are_sorted_column_by_column():
     keys = np.random.default_rng(1).integers(0, 3, (2000, 5)).astype(np.uint64)
     order, new = suffixes.sorted_suffixes(keys)
