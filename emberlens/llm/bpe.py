@@ -195,6 +195,17 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
     return F.arrow_udf(texts, "string")(ids)
 
 
+def round_trip(text: Column | str, tokenizer: str) -> Column:
+    """A struct of a text's token ids and the text decoded from them, encoded once."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        pairs = load(tokenizer)
+        ids = pairs.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, pairs.decode_all(ids)], ["token_ids", "decoded"])
+
+    return F.arrow_udf(both, "token_ids array<int>, decoded string")(text)
+
+
 def encoded_documents(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
     """``docs`` with its token ids in a column ``token_ids`` (one of that name is replaced)."""
     return docs.withColumn("token_ids", encode(text_col, tokenizer))
@@ -203,9 +214,8 @@ def encoded_documents(docs: DataFrame, tokenizer: str, text_col: str = "text") -
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer or default_tokenizer()
-    ids = encoded_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    decoded = ids.select("doc_id", "token_ids", decode("token_ids", tokenizer).alias("decoded"))
-    return decoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", round_trip("text", tokenizer).alias("both")).select("doc_id", "both.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
