@@ -148,6 +148,37 @@ def stratified_split(
     )
 
 
+def dealt(df: DataFrame, n: int, order: Sequence[Column | str], hand_col: str = "fold") -> DataFrame:
+    """Every row with ``hand_col`` from 1 to ``n``, dealt in turn to rows in ``order``.
+
+    Rows are sorted over all tasks, and each task's first position comes from the row
+    counts of the tasks before it, so nothing is numbered in a single task. ``df`` is
+    read again by the caller's next step; give it few, narrow rows.
+    """
+    place = F.monotonically_increasing_id()
+    spread = df.orderBy(*order).select("*", F.shiftright(place, 33).alias("_task"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")).checkpoint()
+    start, offset = {}, 0
+    for task, count in sorted(spread.groupBy("_task").count().collect()):
+        start[task], offset = offset, (offset + count) % n
+    starts = df.sparkSession.createDataFrame(list(start.items()), "_task long, _start long")
+    return spread.join(F.broadcast(starts), "_task").select(*df.columns, ((F.col("_start") + F.col("_row")) % n + 1).cast("int").alias(hand_col))
+
+
+def balanced_folds(df: DataFrame, key_col: str, label_col: str, n: int, seed: int = 42, fold_col: str = "fold") -> DataFrame:
+    """Every row with a fold from 1 to ``n``; rows with one key share theirs, and rows
+    without a key stand alone.
+
+    Keys are dealt to the folds in the order of their row counts per label (0 or 1), so
+    each fold gets about the same number of rows of both labels.
+    """
+    label = F.col(label_col)
+    sizes = df.where(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.sum(label.cast("long")).alias("_ones"), F.count(F.lit(1)).alias("_all"))
+    keys = dealt(sizes, n, ["_ones", "_all", F.xxhash64(F.lit(seed), key_col), key_col], fold_col).select(key_col, fold_col)
+    alone = df.where(F.col(key_col).isNull())
+    single = dealt(alone, n, [label_col, *row_hashes(alone.columns, seed)], fold_col)
+    return df.join(keys, key_col).select(*df.columns, fold_col).unionByName(single)
+
+
 def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, reproducible by ``seed``.
 

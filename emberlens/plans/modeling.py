@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.functions.labels import binary_label
-from emberlens.operators import evaluation, features, models, quality, sampling
+from emberlens.operators import cleaning, evaluation, features, models, quality, repair, sampling
 from emberlens.plans.prepare import clean_checks, clean_rows, write_clean_table
 from emberlens.schemas import (
-    CATEGORICALS, CLEAN_COLUMNS, CLEAN_SCHEMA, FEATURE_COLUMNS, FEATURE_NAMES, FEATURES, MODEL_NAMES, RISK_CUTOFF,
+    CATEGORICALS, CLEAN_COLUMNS, CLEAN_SCHEMA, FEATURE_COLUMNS, FEATURE_NAMES, FEATURES, MODEL_NAMES, PLACEHOLDER_ID,
+    RISK_CUTOFF,
 )
 from emberlens.session import new_run_dir
 from emberlens.sources import csv_files, sinks
@@ -183,6 +184,12 @@ def train_models(
     split = sampling.stratified_split(clean.where(F.col("designation").isNotNull()), LABEL, test_size, seed)
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     split = spark.read.schema(split.schema).parquet(path)
+    return prepare_training(split, encoder, feature_names, seed)
+
+
+def prepare_training(split: DataFrame, encoder: StringIndexerModel, feature_names: Sequence[str] = FEATURE_NAMES, seed: int = 42) -> TrainedModels:
+    """Class weights and scaling from the training side of ``split`` (labelled clean
+    rows marked 'train' or 'test'), for models that are fitted on first use."""
     train_rows = features.feature_columns(split.where(F.col("split") == "train"), encoder, FEATURE_SOURCES)
     weights = {r["label"]: r["weight"] for r in features.balanced_weights(train_rows, LABEL).collect()}
     columns = [COLUMN_OF[n] for n in feature_names]
@@ -209,6 +216,33 @@ def model_comparison(spark: SparkSession, data_dir: str, trained: TrainedModels
     return out
 
 
+def cross_validate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 4, seed: int = 42) -> DataFrame:
+    """The test metrics of all three models for each of ``folds`` folds, tested by models
+    trained on the others, to show how much they vary.
+
+    All rows of an employee are in one fold, so every test is on people the models have
+    never seen; rows without a usable id stand alone. ``<out_dir>/folds`` holds every
+    modeled row with its fold.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'cross_validate_models')}/folds"
+    clean = labelled_clean_rows(spark, data_dir)
+    encoder = features.fit_category_encoder(clean, CATEGORICALS)
+    employee = repair.repaired_id("employee_id")
+    rows = clean.where(F.col("designation").isNotNull()).withColumn("employee", F.when(employee != PLACEHOLDER_ID, employee))
+    sinks.replace_table(sampling.balanced_folds(rows, "employee", LABEL, folds, seed), path)
+    rows = spark.read.parquet(path)
+
+    def results(fold: int) -> list[DataFrame]:
+        side = F.when(F.col("fold") == fold, "test").otherwise("train")
+        trained = prepare_training(rows.drop("employee").withColumn("split", side), encoder, seed=seed)
+        trained.fit_all(MODEL_NAMES)
+        size = trained.split.where("split = 'test'").agg(F.count(F.lit(1)), F.coalesce(F.sum(LABEL), F.lit(0))).first()
+        metrics = ("accuracy", "precision", "recall", "f1", "roc_auc")
+        return [_model_row(trained, name).select("model", F.lit(fold).alias("fold"), F.lit(size[0]).alias("n_test"), F.lit(size[1]).alias("n_high_risk"), *metrics) for name in MODEL_NAMES]
+
+    return cleaning.stack_rows(*[row for fold in range(1, folds + 1) for row in results(fold)])
+
+
 def _predictions(trained: TrainedModels, name: str) -> DataFrame:
     return evaluation.prediction_table(trained.test_scores(name), "employee_id", LABEL, PREDICTED, PROBABILITY)
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.operators import repair, timelines
+from emberlens.operators.cleaning import stack_rows
+from emberlens.operators.spellings import suggest_spellings
 from emberlens.plans.ingest import LOAD_CSV_LINES_SQL, spread_lines
 from emberlens.plans.submissions import RECORD_COLUMNS
-from emberlens.schemas import RAW_COLUMNS
+from emberlens.schemas import CATEGORICALS, RAW_COLUMNS
 from emberlens.session import new_run_dir
 from emberlens.sources import csv_lines, sinks
 from emberlens.sources.tables import read_csv_lines, read_raw, read_submissions
@@ -112,6 +114,15 @@ def employee_record_history(spark: SparkSession, data_dir: str, out_dir: str | N
     return _written(history, f"{out_dir}/history")
 
 
+def suggest_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard spelling proposed for every category value that the three sources
+    deliver, new typos included, to keep the repair rules up to date."""
+    extracts = csv_lines.accepted_rows(csv_lines.parse_csv_lines(spread_lines(spark, read_csv_lines(spark, data_dir))))
+    rows = [table.select(*CATEGORICALS) for table in (read_raw(spark, data_dir), read_submissions(spark, data_dir), extracts)]
+    labels = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICALS]))
+    return suggest_spellings(stack_rows(*rows).select(labels))
+
+
 # ------------------------------------------------------------- reference SQL
 
 def _comparable(text: str) -> str:
@@ -184,3 +195,24 @@ SELECT employee_id, version, min(recorded_at) AS valid_from,
        any_value(resource_allocation) AS resource_allocation, any_value(mental_fatigue_score) AS mental_fatigue_score, any_value(burn_rate) AS burn_rate
 FROM versions GROUP BY employee_id, version
 """
+
+_LABEL_COLUMNS = "gender, company_type, wfh_setup_available"
+
+SUGGEST_LABEL_CORRECTIONS_SQL = f"""
+WITH extracts AS ({LOAD_CSV_LINES_SQL}), labels AS (
+  SELECT column_name, value, count(*) AS n, {_comparable('value')} AS form
+  FROM (SELECT {_LABEL_COLUMNS} FROM burnout_raw UNION ALL SELECT {_LABEL_COLUMNS} FROM burnout_submissions UNION ALL SELECT {_LABEL_COLUMNS} FROM extracts)
+       UNPIVOT (value FOR column_name IN ({_LABEL_COLUMNS}))
+  GROUP BY column_name, value
+), forms AS (
+  SELECT column_name, form, sum(n) AS weight, first(value ORDER BY n DESC, value) AS usual FROM labels GROUP BY column_name, form
+), typos AS (
+  SELECT a.column_name, a.form, b.form AS other, b.weight, b.usual FROM forms a JOIN forms b USING (column_name)
+  WHERE len(a.form) >= 4 AND len(b.form) >= 4 AND b.weight >= 100 * a.weight AND damerau_levenshtein(a.form, b.form) = 1
+), best AS (
+  SELECT column_name, form, first(usual ORDER BY weight DESC, usual) AS usual FROM typos t
+  WHERE NOT EXISTS (FROM typos x WHERE x.column_name = t.column_name AND x.form = t.other) GROUP BY column_name, form
+)
+SELECT l.column_name, l.value, l.n, coalesce(b.usual, f.usual) AS suggestion
+FROM labels l JOIN forms f USING (column_name, form) LEFT JOIN best b USING (column_name, form)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emberlens.operators import repair
 from emberlens.operators.regression import least_squares
+from emberlens.operators.spellings import suggest_spellings
 from emberlens.operators.timelines import numbered, with_previous
 from emberlens.plans import effects, records
 from emberlens.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -23,6 +24,7 @@ CASES = [
     (records.repair_raw_table, records.REPAIR_RAW_TABLE_SQL),
     (records.consolidate_employee_sources, records.CONSOLIDATE_EMPLOYEE_SOURCES_SQL),
     (records.employee_record_history, records.EMPLOYEE_RECORD_HISTORY_SQL),
+    (records.suggest_label_corrections, records.SUGGEST_LABEL_CORRECTIONS_SQL),
     (effects.workload_relief_effect, effects.WORKLOAD_RELIEF_EFFECT_SQL),
 ]
 
@@ -121,3 +123,13 @@ def test_regression_without_a_unique_solution(spark):
         assert all(r.coefficient is None and r.std_error is None for r in result.collect())
     line = {r.term: r.coefficient for r in least_squares(rows, "b", {"A": "a"}).collect()}
     assert line == {"Intercept": 0.0, "A": 2.0}
+
+
+def test_typos_are_told_from_rare_values(spark):
+    counts = {"Service": 900, "service": 40, "Servcie": 3, "Servce": 2, "Serviice ": 1, "Sirvice": 4, "Survey": 2, "Fe": 1, "Female": 500, "Male": 500, "Mole": 2, "Mol": 1, "Moles": 1, "Sarvcce": 1}
+    values = spark.createDataFrame([("c", v) for v, n in counts.items() for _ in range(n)] + [("d", "Servcie"), ("c", None)], "column_name string, value string")
+    got = {(r.column_name, r.value): r.suggestion for r in suggest_spellings(values).collect()}
+    own = {v: v for v in ("Survey", "Fe", "Female", "Male", "Mol", "Moles")}
+    service = {v: "Service" for v in ("Service", "service", "Servcie", "Servce", "Serviice ", "Sirvice", "Sarvcce")}
+    service["Sarvcce"] = "Sarvcce"  # two errors away
+    assert got == {("c", v): s for v, s in (own | service | {"Mole": "Male"}).items()} | {("d", "Servcie"): "Servcie"}
