@@ -30,6 +30,7 @@ JOBS = {
         submissions.duplicate_submissions, submissions.monthly_burnout_kpis, submissions.submission_risk_transitions,
         ingest.load_csv_lines, ingest.csv_quarantine_report, ingest.csv_delivery_audit,
         records.repair_raw_table, records.consolidate_employee_sources, records.employee_record_history,
+        records.suggest_label_corrections, modeling.cross_validate_models,
         scoring.score_latest_submissions, scoring.monthly_model_performance, scoring.watchlist_what_if,
         effects.burn_rate_regression, effects.workload_relief_effect,
         streams.stream_clean_table, streams.stream_null_profile, streams.stream_risk_counts,

@@ -13,11 +13,6 @@ from emberlens.functions.labels import month_label, threshold_label
 from emberlens.schemas import HIGH_RISK, LOW_RISK, MEASURES, RISK_CUTOFF
 
 
-def project(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame:
-    """Select, order and rename columns: ``{alias: column or expression}``."""
-    return df.select([(F.col(c) if isinstance(c, str) else c).alias(a) for a, c in columns.items()])
-
-
 def complete_cases(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Rows where every column in ``cols`` is present; NULLs elsewhere survive.
 

@@ -24,15 +24,6 @@ def _stack(pairs: Sequence[tuple[str, Column]], name_col: str, value_col: str) -
     )
 
 
-def table_shape(df: DataFrame, label: str = "table") -> DataFrame:
-    """(table_name, n_rows, n_cols) of one table."""
-    return df.agg(
-        F.lit(label).alias("table_name"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.lit(len(df.columns)).cast("int").alias("n_cols"),
-    )
-
-
 def table_shape_before_after(raw: DataFrame, keep: Column, n_cols_after: int) -> DataFrame:
     """Row and column counts before and after a row filter, in one scan."""
     one = raw.agg(

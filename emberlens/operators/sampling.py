@@ -17,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlens.session import checkpoint_dir
+
 # Bits of the hash that the histogram of a split resolves: at most 65,536 cells per group.
 _PREFIX_BITS = 16
 # Copies of one row are made in chunks of this many, spread over tasks.
@@ -152,9 +154,10 @@ def dealt(df: DataFrame, n: int, order: Sequence[Column | str], hand_col: str =
     """Every row with ``hand_col`` from 1 to ``n``, dealt in turn to rows in ``order``.
 
     Rows are sorted over all tasks, and each task's first position comes from the row
-    counts of the tasks before it, so nothing is numbered in a single task. ``df`` is
-    read again by the caller's next step; give it few, narrow rows.
+    counts of the tasks before it, so no single task numbers them all. The sorted rows
+    go to the checkpoint folder, because both steps must see the same order.
     """
+    checkpoint_dir(df.sparkSession)
     place = F.monotonically_increasing_id()
     spread = df.orderBy(*order).select("*", F.shiftright(place, 33).alias("_task"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")).checkpoint()
     start, offset = {}, 0

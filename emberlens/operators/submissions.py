@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.labels import as_decimal_literal
 from emberlens.functions.numeric import exact_mean
+from emberlens.operators.timelines import with_previous
 
 
 def latest_per_key(
@@ -104,7 +105,8 @@ def risk_transitions(
     one, moves to and from high risk, employees compared and employees moved.
     Leave out responses without a key or rate, and repeated deliveries, before calling."""
     high = F.col(rate_col) >= as_decimal_literal(cutoff)
-    steps = responses.select(key, utc_month(order[0]).alias("month"), high.alias("high"), F.lag(high).over(Window.partitionBy(key).orderBy(*order)).alias("was_high"))
+    steps = with_previous(responses, key, order[0], order[1:], F.struct(high.alias("high")), "before")
+    steps = steps.select(key, utc_month(order[0]).alias("month"), high.alias("high"), F.col("before.high").alias("was_high"))
     per_employee = steps.where("was_high is not null").groupBy("month", key).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.expr("high and not was_high")).alias("up"), F.count_if(F.expr("was_high and not high")).alias("down"))
     return per_employee.groupBy("month").agg(

@@ -209,7 +209,7 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Six passes over the raw table: one aggregate for the shape, id, missing
     value and range figures; one grouping of (column, stored value) that gives
-    both the value counts and the distinct text domains; one each for repeated
+    both every stored value's count and the number of values; one each for repeated
     ids and repeated rows; and the two passes of the outlier fences. Every
     pass combines rows on each task before shuffling.
     """
@@ -233,16 +233,12 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, (sec, item, _) in enumerate(singles)
     ])))
 
-    counted = ("wfh_setup_available", "designation")
     per_value = raw.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
         for c in (*CATEGORICALS, "designation")
     ]))).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    value_counts = per_value.where(F.col("column_name").isin(*counted)).select(
-        F.col("column_name").alias("section"),
-        F.coalesce(F.col("v"), F.lit("NULL")).alias("item"),
-        F.col("n").cast("string").alias("value"),
-    )
+    # A missing value has a NULL item, which tells it from the text 'NULL'.
+    value_counts = per_value.select(F.col("column_name").alias("section"), F.col("v").alias("item"), F.col("n").cast("string").alias("value"))
     domains = per_value.where(F.col("column_name").isin(*CATEGORICALS)).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.lit("distinct_values").alias("section"), F.col("column_name").alias("item"), F.col("n").cast("string").alias("value"))
@@ -262,7 +258,7 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col(c).cast("string").alias("value"))
         for c in ("lower_bound", "upper_bound", "n_low", "n_high")
     ])))
-    schema = quality.schema_profile(spark, raw.schema).select(
+    schema = schema_profile(spark, data_dir).select(
         F.lit("schema").alias("section"), F.col("column_name").alias("item"), F.col("data_type").alias("value"))
     parts = [part_singles, schema, value_counts, domains, repeats(["employee_id"], "ids"), repeats(raw.columns, "rows"), fences_long]
     out = parts[0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.functions.labels import binary_label
+from emberlens.functions.labels import display_name
 from emberlens.operators import sampling, stats
 from emberlens.plans.prepare import clean_rows
 from emberlens.plans.sqlparts import round_mean, round_ratio
@@ -248,7 +249,7 @@ def scatter_sample(spark: SparkSession, data_dir: str, n: int = 3000, seed: int
 
 def exploratory_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the data behind the nine exploratory charts, one table each, and
-    returns an index (chart, dataset, path, n_rows).
+    returns an index (chart, dataset, title, path, n_rows).
 
     1 burn-rate histogram; 2-4 mean burn rate by company type, remote work and
     gender; 5 by workload level; 6 fatigue scatter sample, fitted line and its
@@ -282,7 +283,7 @@ def exploratory_chart_data(spark: SparkSession, data_dir: str, out_dir: str | No
     for chart, name, _ in datasets:
         path = f"{out_dir}/{name}"
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(chart).alias("chart"), F.lit(name).alias("dataset"), F.lit(path).alias("path"), "n_rows"
+            F.lit(chart).alias("chart"), F.lit(name).alias("dataset"), display_name(F.lit(name)).alias("title"), F.lit(path).alias("path"), "n_rows"
         )
         index = part if index is None else index.unionByName(part)
     return index

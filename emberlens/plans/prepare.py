@@ -46,6 +46,13 @@ def write_clean_table(clean: DataFrame, out_dir: str) -> CleanOutputs:
     return outputs
 
 
+def _exported(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The clean rows as downstream steps read them: from their CSV export."""
+    path = f"{out_dir}/clean_table_csv"
+    csv_files.write_csv(clean_rows(spark, data_dir), path, order_by=[F.asc_nulls_last("employee_id")])
+    return csv_files.read_csv(spark, path, CLEAN_SCHEMA)
+
+
 def prepare_clean_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float | str | Decimal = RISK_CUTOFF
 ) -> DataFrame:
@@ -67,9 +74,7 @@ WHERE burn_rate IS NOT NULL AND resource_allocation IS NOT NULL AND mental_fatig
 def read_clean_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the clean table as CSV, then reads the export back with its
     header and the declared eleven-column schema."""
-    out_dir = out_dir or new_run_dir(spark, "read_clean_csv_export")
-    outputs = write_clean_table(clean_rows(spark, data_dir), out_dir)
-    return csv_files.read_csv(spark, outputs.csv, CLEAN_SCHEMA)
+    return _exported(spark, data_dir, out_dir or new_run_dir(spark, "read_clean_csv_export"))
 
 
 READ_CLEAN_CSV_EXPORT_SQL = PREPARE_CLEAN_TABLE_SQL
@@ -102,8 +107,9 @@ SELECT column_name, n_missing FROM (
 
 def clean_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written clean table's columns in order with their types."""
-    written = prepare_clean_table(spark, data_dir)
-    return quality.schema_profile(spark, written.schema).select("position", "column_name", "data_type")
+    path = f"{new_run_dir(spark, 'clean_schema_profile')}/clean_table"
+    sinks.replace_table(clean_rows(spark, data_dir), path)
+    return quality.schema_profile(spark, spark.read.parquet(path).schema).select("position", "column_name", "data_type")
 
 
 def clean_checks(clean: DataFrame) -> DataFrame:
@@ -128,9 +134,7 @@ def validate_clean_table(
     the report is returned all the same.
     """
     out_dir = out_dir or new_run_dir(spark, "validate_clean_table")
-    outputs = write_clean_table(clean_rows(spark, data_dir), out_dir)
-    exported = csv_files.read_csv(spark, outputs.csv, CLEAN_SCHEMA)
-    sinks.replace_table(clean_checks(exported), f"{out_dir}/checks")
+    sinks.replace_table(clean_checks(_exported(spark, data_dir, out_dir)), f"{out_dir}/checks")
     report = spark.read.parquet(f"{out_dir}/checks")
     if raise_on_failure:
         quality.raise_on_failures(report)

@@ -51,8 +51,10 @@ def test_audit_report_agrees_with_the_audits(spark, odd):
     for r in audit.null_profile(spark, odd).collect():
         assert report[("missing", r.column_name)] == str(r.n_missing)
     for r in audit.designation_value_counts(spark, odd).collect():
-        key = "NULL" if r.designation is None else str(r.designation)
+        key = None if r.designation is None else str(r.designation)
         assert report[("designation", key)] == str(r.n)
+    for r in audit.categorical_domains(spark, odd).collect():
+        assert (r.column_name, r.value) in report
     dups = audit.duplicate_employee_ids(spark, odd).collect()
     assert report[("duplicates", "repeated_ids")] == str(len(dups))
     for r in audit.iqr_outlier_counts(spark, odd).collect():
@@ -64,6 +66,7 @@ def test_chart_data_written_and_consistent(spark, sf001):
     assert len(index) == 12 and sorted({r.chart for r in index.values()}) == list(range(1, 10))
     hist = spark.read.parquet(index["burn_rate_histogram"].path)
     assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, explore.burn_rate_histogram(spark, sf001).collect()))
+    assert index["mean_burn_by_wfh"].title == "Mean Burn By Wfh"
     assert index["scatter_sample"].n_rows == 3000 or index["scatter_sample"].n_rows == prepare.clean_rows(spark, sf001).count()
 
 
