@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from emberlens.plans import audit, effects, explore, ingest, modeling, prepare, records, reports, scoring, submissions
+from emberlens.plans import audit, effects, explore, forecast, ingest, modeling, prepare, records, reports, scoring, submissions
 from emberlens.streaming import jobs as streams
 
 JOBS = {
@@ -32,6 +32,7 @@ JOBS = {
         records.repair_raw_table, records.consolidate_employee_sources, records.employee_record_history,
         records.suggest_label_corrections, modeling.cross_validate_models,
         scoring.score_latest_submissions, scoring.monthly_model_performance, scoring.watchlist_what_if,
+        forecast.next_response_risk_forecast,
         effects.burn_rate_regression, effects.workload_relief_effect,
         streams.stream_clean_table, streams.stream_null_profile, streams.stream_risk_counts,
         streams.stream_duplicate_employee_ids, streams.stream_monthly_burnout_kpis,

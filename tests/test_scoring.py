@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlens.operators import evaluation
-from emberlens.plans import modeling, scoring, submissions
+from emberlens.plans import forecast, modeling, scoring, submissions
 from emberlens.plans.prepare import clean_rows
+from emberlens.sources.tables import read_submissions
 
 INPUTS = ("gender", "company_type", "wfh_setup_available", "designation", "resource_allocation", "mental_fatigue_score")
 
@@ -65,3 +66,24 @@ def test_what_would_help(spark, sf01, trained):
         best = min(new, key=new.get)
         assert r.best_change == (best if new[best] < r.burnout_probability else None)
     assert any(r.best_change for r in rows)
+
+
+def test_forecast_of_the_next_response(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.1"
+    rows = forecast.next_response_risk_forecast(spark, data_dir).cache()
+    judged = rows.where("actual_risk is not null")
+    assert judged.count() >= 500 and rows.where("burnout_probability is null").count() == 0
+    assert rows.count() == rows.select("employee_id").distinct().count()
+    assert evaluation.roc_auc(judged, "actual_risk", "burnout_probability").first()[0] >= 0.75
+    chance, actual = judged.agg(F.avg("burnout_probability"), F.avg("actual_risk")).first()
+    assert abs(chance - actual) <= 0.05
+
+
+def test_forecast_ignores_later_responses(spark, odd, tmp_path):
+    all_rows = read_submissions(spark, odd)
+    all_rows.where(F.col("submitted_at") < F.lit(forecast.AS_OF)).write.parquet(f"{tmp_path}/burnout_submissions.parquet")
+    whole, known = ({r.employee_id: r.burnout_probability for r in forecast.next_response_risk_forecast(spark, d).collect()} for d in (odd, str(tmp_path)))
+    assert whole.keys() == known.keys() and all(abs(whole[e] - known[e]) < 1e-6 for e in whole)
+    few = all_rows.where("employee_id <> 'EMP000000000' and burn_rate < 0.7").limit(3)
+    few.write.parquet(f"{tmp_path}/few/burnout_submissions.parquet")
+    assert all(r.burnout_probability == 0 for r in forecast.next_response_risk_forecast(spark, f"{tmp_path}/few").collect())
