@@ -3,7 +3,8 @@
 The lexicon is learnt: word beginnings that toxic training documents hold far more
 often than clean ones. Features are how dense the lexicon's words are, how close to
 the second person they stand, and the rates of capitals, marks and obfuscated words.
-Trees learn on three quarters of the training documents, the calibration on the rest.
+The lexicon and the trees learn on three quarters of each label's training documents,
+the calibration on the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlens.llm.tables import read_table, written
@@ -84,19 +85,22 @@ def toxicity_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     ``training`` has ``id_col`` and ``label_col`` (1 toxic, 0 clean) of documents that
     may be learnt from; at most ``max_training`` of them are used, chosen by a hash of
     the id. Returns ``id_col`` and score, 0 to 1. Null and empty texts are scored as
-    texts without words. Without examples of both labels all scores are 0.
+    texts without words. All scores are 0 unless both labels have at least two examples:
+    one to learn from and one to calibrate with.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     labels = training.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("toxic"))
     labels = written(labels.orderBy(F.xxhash64("doc"), "doc").limit(max_training), "training-labels")
     examples = written(texts.join(labels, "doc").where("text is not null"), "training-texts")
-    by_label = dict(examples.groupBy("toxic").count().collect())
-    if len(by_label) < 2:
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc", F.lit("calibration")), "doc"))
+    sides = written(examples.select("doc", "toxic", (place % 4 == 2).alias("calibrates")), "training-sides")
+    by_label = dict(sides.groupBy("toxic").count().collect())
+    if min(by_label.get(0, 0), by_label.get(1, 0)) < 2:
         return texts.select(F.col("doc").alias(id_col), F.lit(0.0).alias("score"))
-    stems = frozenset(toxic_stems(examples))
+    stems = frozenset(toxic_stems(examples.join(sides.where("not calibrates").select("doc"), "doc", "left_semi")))
     kind = texts.schema["doc"].dataType.simpleString()
     described = written(texts.mapInArrow(partial(_describe_all, stems=stems), f"doc {kind}, features array<double>"), "toxicity-features").withColumn("x", array_to_vector("features"))
-    learnt = written(described.drop("features").join(labels, "doc").withColumn("calibrates", F.pmod(F.xxhash64("doc", F.lit("calibration")), F.lit(4)) == 0), "toxicity-training")
+    learnt = written(described.drop("features").join(sides, "doc"), "toxicity-training")
     # Rare labels weigh as much as common ones.
     total = sum(by_label.values())
     weight = F.when(F.col("toxic") == 1, total / (2 * by_label[1])).otherwise(total / (2 * by_label[0]))

@@ -55,6 +55,14 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_toxicity_with_few_labels(spark):
+    docs = spark.createDataFrame([(i, "you river" if i % 2 else "a stone") for i in range(8)] + [(9, None)], "doc_id long, text string")
+    for n in (0, 1, 2, 4, 8):
+        training = spark.createDataFrame([(i, i % 2) for i in range(n)], "doc_id long, toxic int")
+        scores = [r.score for r in toxicity.toxicity_scores(docs, training).collect()]
+        assert len(scores) == 9 and all(0 <= x <= 1 for x in scores) and (n >= 4 or not any(scores))
+
+
 def test_toxicity_on_held_out_texts(spark):
     r = random.Random(6)
     rows = []
