@@ -37,11 +37,13 @@ MINIMA = 2
 #: K-mers sampled from a text, each the smallest one in an order of its own.
 SAMPLES = 32
 #: Classes of words that are counted for each text.
-WORD_CLASSES = 64
+WORD_CLASSES = 512
+#: Texts whose words are counted at once.
+TEXTS_AT_ONCE = 1 << 12
 #: Texts of one bucket that are compared in one block with as many others.
 BLOCK_TEXTS = 2048
 #: Pairs whose word counts are held in memory at once.
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 15
 #: What the alignment takes for white space besides the separators of :mod:`emberlens.llm.words`.
 _OTHER_SPACES = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -90,9 +92,14 @@ def _sketches(row: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def _class_counts(row: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """How many words of each class the ``n`` texts have, 255 at most."""
+    """How many words of each class the ``n`` texts have, 255 at most; ``row`` is sorted."""
     at = row * WORD_CLASSES + (hashes % np.uint64(WORD_CLASSES)).astype(np.int64)
-    return np.minimum(np.bincount(at, minlength=n * WORD_CLASSES), 255).astype(np.uint8).reshape(n, WORD_CLASSES)
+    out = np.empty((n, WORD_CLASSES), np.uint8)
+    for first in range(0, n, TEXTS_AT_ONCE):
+        part = out[first : first + TEXTS_AT_ONCE]
+        low, high = np.searchsorted(row, [first, first + len(part)])
+        part[:] = np.minimum(np.bincount(at[low:high] - first * WORD_CLASSES, minlength=part.size), 255).reshape(part.shape)
+    return out
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -125,7 +132,8 @@ def within_distance(a: Sequence[str], b: Sequence[str], most: int) -> bool:
 
     The alignment is banded: only cells within ``most`` of the diagonal exist, a
     column's differences being the bits of one integer (the bit-vector method of
-    Myers and Hyyrö).
+    Myers and Hyyrö). A word's places are kept from the first one in the band on, so
+    memory grows with the words and not with their square.
     """
     if len(a) < len(b):
         a, b = b, a
@@ -142,16 +150,21 @@ def within_distance(a: Sequence[str], b: Sequence[str], most: int) -> bool:
         return True
     if not most:
         return False
-    places: dict[str, int] = {}
-    for i, word in enumerate(a):
-        places[word] = places.get(word, 0) | 1 << i
+    places: dict[str, tuple[int, int]] = {}
+    entered = 0
     width = 2 * most + 2
     mask, diagonal, row = (1 << width) - 1, 1 << width - 1, 1 << width - 2
     up, down = mask ^ ((1 << width - most - 1) - 1), 0
     distance, shift = most, most + 1 - width
     for i, word in enumerate(b):
-        same = places.get(word, 0)
-        same = (same >> shift if shift >= 0 else same << -shift) & mask
+        for at in range(entered, min(len(a), shift + width)):
+            start, bits = places.get(a[at], (at, 0))
+            if start < shift:
+                start, bits = shift, bits >> shift - start
+            places[a[at]] = start, bits | 1 << at - start
+        entered = max(entered, shift + width)
+        start, bits = places.get(word, (shift, 0))
+        same = (bits >> shift - start if shift >= start else bits << start - shift) & mask
         level = ((((same & up) + up) ^ up) | same | down) & mask
         plus, minus = down | (mask ^ (level | up)), level & up
         if i < len(a) - most:
@@ -212,7 +225,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str, similarity: float,
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     needed = written(joined_with_few(texts, members, "doc", f"{step}-members"), f"{step}-texts")
     both = pairs.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a").join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
-    return written(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_aligned, similarity=similarity), f"a {kind}, b {kind}, near boolean"), f"{step}-verified")
+    verified = written(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_aligned, similarity=similarity), f"a {kind}, b {kind}, near boolean"), f"{step}-verified")
+    discard(pairs, needed)
+    return verified
 
 
 def _outside_largest_group(block: np.ndarray, home: np.ndarray) -> np.ndarray:
@@ -234,7 +249,9 @@ def _outside_largest_group(block: np.ndarray, home: np.ndarray) -> np.ndarray:
 def _comparable_in(rows: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
     """The pairs of whole blocks; in a block, texts are ordered by length."""
     block, words, own, other, home = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("block", "words", "own", "other", "home"))
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, WORD_CLASSES).astype(np.int16)
+    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, WORD_CLASSES)
+    # A few wide classes rule out most pairs before the narrow ones are looked at.
+    levels = [counts.reshape(len(counts), n, -1).sum(axis=2, dtype=np.int16) for n in (8, 64, WORD_CLASSES)]
     words = words.astype(np.int64)
     most = ((1 - similarity) * words + 1e-9).astype(np.int64)
     # Texts of the largest group needn't meet each other, so only the others look for partners.
@@ -252,9 +269,8 @@ def _comparable_in(rows: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
         a = seekers[done:past][at]
         apart = (home[a] != home[b]) & ((a < b) | ~outside[b]) & ((own[a] != own[b]) | (own[a] == other[a]))
         a, b = a[apart], b[apart]
-        # An edit adds at most one word to the counts and takes at most one away. A few
-        # wide classes rule out most pairs before the narrow ones are looked at.
-        for classes in (counts.reshape(len(words), 8, -1).sum(axis=2, dtype=np.int16), counts):
+        # An edit adds at most one word to the counts and takes at most one away.
+        for classes in levels:
             more = classes[a] - classes[b]
             total = more.sum(axis=1, dtype=np.int64)
             fits = (np.abs(more).sum(axis=1, dtype=np.int64) + np.abs(total)) // 2 <= np.maximum(most[a], most[b])
@@ -316,7 +332,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = texts.schema["doc"].dataType.simpleString()
     sketched = written(texts.mapInArrow(partial(_sketch_texts, n=sketches), f"doc {kind}, text_key binary, sketches array<bigint>, samples array<bigint>, words int, counts binary"), "sketches")
     # Exact copies are one text from here on.
-    copies = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches", "samples", "words", "counts")).alias("one"), F.count("*").alias("n")), "texts").select("text_key", "one.*", "n")
+    distinct_texts = written(sketched.groupBy("text_key").agg(F.min(F.struct("doc", "sketches", "samples", "words", "counts")).alias("one"), F.count("*").alias("n")), "texts")
+    copies = distinct_texts.select("text_key", "one.*", "n")
     candidates = _candidates(copies.select("doc", F.explode("sketches").alias("bucket"), F.lit(True).alias("wanted")), "near")
     # Every text first meets the leader that it shares most sketches with. This links
     # nearly all copies, and only pairs between different groups are left to align.
@@ -334,14 +351,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = contracted(contracted(links.unionByName(others.unionByName(again).where("near").select("a", "b"))))
     # What still lies apart meets every text that shares a sample with it, so no link depends
     # on the choice of leaders. Again the closest pair of every two groups comes first.
-    remaining = written(_remaining(copies, links, kind, similarity).join(verdicts.unionByName(again), ["a", "b"], "left_anti"), "remaining")
+    comparable = _remaining(copies, links, kind, similarity)
+    remaining = written(comparable.join(verdicts.unionByName(again), ["a", "b"], "left_anti"), "remaining")
+    discard(comparable)
     nearest = remaining.groupBy("x", "y").agg(F.max(F.struct("shared", "a", "b")).alias("one")).select("one.a", "one.b")
     bridges = _verified(nearest, texts, kind, similarity, "bridge")
     links = contracted(contracted(links.unionByName(bridges.where("near").select("a", "b"))))
     last = _verified(_apart(remaining.select("a", "b"), links).join(bridges, ["a", "b"], "left_anti"), texts, kind, similarity, "last")
+    discard(candidates, remaining)
     linked = components(links.unionByName(last.where("near").select("a", "b")))
     group_of = written(copies.select("text_key", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select("text_key", F.coalesce("component", "doc").alias("group_id")), "groups")
     members = written(sketched.select("doc", "text_key").join(group_of, "text_key").select("doc", "group_id"), "members")
+    discard(sketched, distinct_texts, group_of)
     sizes = written(members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"), "group-sizes")
     grouped = members.join(sizes, "group_id").select(F.col("doc").alias(id_col), "group_id", "group_size")
     return docs.select(id_col).join(grouped, id_col, "left").select(id_col, F.coalesce("group_id", id_col).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
