@@ -3,7 +3,8 @@
 Everything is DataFrame functions. Five transformed statistics describe a text;
 each group's usual values are a minimum-covariance-determinant estimate, the mean
 and covariance of the three quarters of its documents that lie closest together,
-so junk doesn't shift what counts as normal. A document is rejected when its
+so junk doesn't shift what counts as normal. The fewer documents a source has, the
+more its estimate leans on that of its language. A document is rejected when its
 Mahalanobis distance from its group is too large.
 """
 
@@ -25,8 +26,8 @@ _SPACES = " \t\n\x0b\x0c\r"
 #: Share of a group's documents that its estimate rests on.
 CORE = 0.75
 CORE_STEPS = 4
-#: Sources with fewer documents share the estimate of their language.
-MIN_GROUP = 400
+#: A source's estimate weighs n / (n + LANGUAGE_WEIGHT) for n documents, its language's the rest.
+LANGUAGE_WEIGHT = 200
 #: Median of the chi-squared distribution with five degrees of freedom.
 MEDIAN_DISTANCE = 4.351
 #: Squared distance, in units of the group's covariance, beyond which a document is rejected.
@@ -81,16 +82,38 @@ def _features() -> list[Column]:
     ]
 
 
-def _estimate(core: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean m_i and Cholesky factor l_i_j of the covariance of each group."""
-    x, floor = list(FEATURES), list(FEATURES.values())
+def _share(n: str) -> Column:
+    """Weight of a group's own estimate against its language's."""
+    return F.col(n) / (F.col(n) + LANGUAGE_WEIGHT)
+
+
+def _moments(core: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Size n, mean m_i and covariance c_i_j of each group."""
+    x = list(FEATURES)
     size = range(len(x))
-    fit = core.groupBy(*keys).agg(*(F.avg(x[i]).alias(f"m_{i}") for i in size), *(F.coalesce(F.covar_pop(x[i], x[j]), F.lit(0.0)).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)))
-    for i in size:
+    return core.groupBy(*keys).agg(F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m_{i}") for i in size), *(F.coalesce(F.covar_pop(x[i], x[j]), F.lit(0.0)).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)))
+
+
+def _blended(own: DataFrame, language: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Moments of each group mixed with those of its language, the distance between both means included."""
+    size, w = range(len(FEATURES)), _share("n")
+    common = language.select("lang_key", *(F.col(f"m_{i}").alias(f"o_{i}") for i in size), *(F.col(f"c_{i}_{j}").alias(f"p_{i}_{j}") for i in size for j in range(i + 1)))
+    apart = [F.col(f"m_{i}") - F.col(f"o_{i}") for i in size]
+    return own.join(common, "lang_key").select(
+        *keys,
+        "n",
+        *((F.col(f"o_{i}") + w * apart[i]).alias(f"m_{i}") for i in size),
+        *((w * F.col(f"c_{i}_{j}") + (1 - w) * F.col(f"p_{i}_{j}") + w * (1 - w) * apart[i] * apart[j]).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)),
+    )
+
+
+def _factored(fit: DataFrame) -> DataFrame:
+    """``fit`` with the Cholesky factor l_i_j of each covariance."""
+    for i, floor in enumerate(FEATURES.values()):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") - reduce(add, (F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            fit = fit.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor[i] ** 2) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return fit.select(*keys, *(f"m_{i}" for i in size), *(f"l_{i}_{j}" for i in size for j in range(i + 1)))
+            fit = fit.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor**2) if i == j else rest / F.col(f"l_{j}_{j}"))
+    return fit
 
 
 def _distances(points: DataFrame, fit: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,11 +125,11 @@ def _distances(points: DataFrame, fit: DataFrame, keys: Sequence[str]) -> DataFr
     return out.select(*(c for c in names if c != "d2"), reduce(add, (F.col(f"y_{i}") ** 2 for i in range(len(FEATURES)))).alias("d2"))
 
 
-def robust_distances(points: DataFrame, keys: Sequence[str] = ("lang_key", "source_key")) -> DataFrame:
-    """``points`` (the five features and ``keys``) with d2, the squared distance from
-    the group's robust centre, scaled so that the group's median is what normal data have.
+def _core_estimate(points: DataFrame, keys: Sequence[str], language: DataFrame | None = None) -> DataFrame:
+    """Mean and covariance of the closest three quarters of each group.
 
-    Starts from medians and repeats: keep the closest three quarters, estimate, measure again.
+    Starts from medians and repeats: keep the closest three quarters, estimate, measure
+    again. With the estimates of ``language``, each group's is blended with its language's.
     """
     x = list(FEATURES)
     middle = written(points.groupBy(*keys).agg(*(F.percentile_approx(c, 0.5).alias(f"q_{c}") for c in x), *(F.percentile_approx(c, [0.25, 0.75]).alias(f"r_{c}") for c in x)), "medians")
@@ -114,10 +137,23 @@ def robust_distances(points: DataFrame, keys: Sequence[str] = ("lang_key", "sour
     near = points.join(middle, list(keys)).select(*points.columns, reduce(add, (((F.col(c) - F.col(f"q_{c}")) / spread[c]) ** 2 for c in x)).alias("d2"))
     for _ in range(CORE_STEPS):
         limit = written(near.groupBy(*keys).agg(F.percentile_approx("d2", CORE).alias("limit")), "core-limits")
-        core = near.join(limit, list(keys)).where("d2 <= limit")
-        near = _distances(points, written(_estimate(core, keys), "core-estimates"), keys)
-    scale = written(near.groupBy(*keys).agg(F.percentile_approx("d2", 0.5).alias("middle")), "distance-medians")
-    return near.join(scale, list(keys)).withColumn("d2", F.col("d2") * MEDIAN_DISTANCE / F.greatest(F.col("middle"), F.lit(MEDIAN_DISTANCE))).drop("middle")
+        own = _moments(near.join(limit, list(keys)).where("d2 <= limit"), keys)
+        fit = written(_factored(_blended(own, language, keys) if language else own), "core-estimates")
+        near = _distances(points, fit, keys)
+    return fit
+
+
+def robust_distances(points: DataFrame) -> DataFrame:
+    """``points`` (the five features, lang_key and source_key) with d2, the squared distance
+    from the robust centre of their language and source, scaled so that the median of
+    a group is what normal data have."""
+    keys = ["lang_key", "source_key"]
+    near = _distances(points, _core_estimate(points, keys, _core_estimate(points, keys[:1])), keys)
+    own = near.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile_approx("d2", 0.5).alias("own"))
+    language = near.groupBy("lang_key").agg(F.percentile_approx("d2", 0.5).alias("common"))
+    middle = F.col("common") + _share("n") * (F.col("own") - F.col("common"))
+    scale = written(own.join(language, "lang_key").select(*keys, middle.alias("middle")), "distance-medians")
+    return near.join(scale, keys).withColumn("d2", F.col("d2") * MEDIAN_DISTANCE / F.greatest(F.col("middle"), F.lit(MEDIAN_DISTANCE))).drop("middle")
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -134,8 +170,6 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mark = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null"))
     stats = written(text_statistics(basis).withColumn("base_failed", failed).withColumns({c: mark(c) for c in ("lang_key", "source_key")}), "text-statistics")
     points = stats.where("not base_failed").select("doc", "lang_key", "source_key", *_features())
-    large = written(points.groupBy("lang_key", "source_key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP).drop("n"), "large-groups").withColumn("large", F.lit(True))
-    points = points.join(large, ["lang_key", "source_key"], "left").withColumn("source_key", F.when(F.col("large"), F.col("source_key")).otherwise("")).drop("large")
     distance = robust_distances(written(points, "quality-points")).select("doc", F.col("d2").alias("distance"))
     kept = ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)
     return stats.join(distance, "doc", "left").select(F.col("doc").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "n_lines", "n_capitals", "distance")
