@@ -86,6 +86,42 @@ def test_licence_statements(spark):
     assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (4, "Apache-2.0"), (4, "MIT")]
 
 
+def test_licences_inside_other_text(spark):
+    gpl = licences.TEMPLATES["GPL-3.0"][1].split()
+    header = "/*\n" + "\n".join(" * " + " ".join(gpl[i : i + 9]) for i in range(0, len(gpl), 9)) + "\n */\nint main() {}"
+    cases = {
+        "Copyright 2024 Jane Doe. Released under the MIT License. See LICENSE for details.": ["MIT"],
+        header: ["GPL-3.0"],
+        header.replace("version 3", "version 2"): ["GPL-2.0"],
+        header.replace("version 3", "version 1"): [],
+        "x " * 3000 + licences.TEMPLATES["BSD-3-Clause"][1] + " y" * 3000: ["BSD-3-Clause"],
+        licences.TEMPLATES["BSD-2-Clause"][0].replace("Redistributions", "* Redistributions"): ["BSD-2-Clause"],
+        "Text licensed under CC BY-NC-SA 4.0, code under the MIT license": ["CC-BY-NC-SA-4.0", "MIT"],
+        "The public license of the city was issued under the law of 2004.": [],
+    }
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    found = defaultdict(list)
+    for row in licences.licence_statements(table).collect():
+        found[row.doc_id].append(row.licence)
+        assert row.passage in list(cases)[row.doc_id]
+    assert [sorted(found[i]) for i in range(len(cases))] == list(cases.values())
+
+
+def test_licence_passages_equal_all_windows():
+    r = random.Random(6)
+    for _ in range(400):
+        words = r.choices("abc1", k=r.randint(2, 7))
+        text = r.choices("abc12", k=r.randint(0, 25))
+        own, best = Counter(zip(words, words[1:])), 0.0
+        for first in range(len(text)):
+            for end in range(first + 2, len(text) + 1):
+                pairs = list(zip(text[first:end], text[first + 1 : end]))
+                if pairs[0] in own and pairs[-1] in own and ("1" not in words or "1" in text[first:end]):
+                    best = max(best, 2 * (Counter(pairs) & own).total() / (len(pairs) + own.total()))
+        found = licences.Templates({"x": (" ".join(words),)}, 0.7).statements(" ".join(text))
+        assert [score for _, score, _ in found] == ([best] if best >= 0.7 else [])
+
+
 def test_conversation_tree(spark):
     r = random.Random(8)
     texts = ["hi", "<|im_end|>\n", "<\\|im_start|>", "", None, "a\nb", "<|endoftext|>"]
