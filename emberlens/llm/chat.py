@@ -82,7 +82,8 @@ def conversation_tree(turns: DataFrame, tokenizer: str, conv_col: str = "conv_id
 
     First table, a row for every different turn after a different history: start (its
     place in the stream), token_ids, position (of its first token in a conversation),
-    attention (stretches start to past of its ancestors), loss_from and loss_past
+    attention (stretches start to past of the stream that hold its ancestors, as few as
+    possible), loss_from and loss_past
     (trained tokens within the row; equal if none). Second table: ``conv_col`` and
     turn_starts, the rows that make up the conversation in order.
 
@@ -107,12 +108,15 @@ def conversation_tree(turns: DataFrame, tokenizer: str, conv_col: str = "conv_id
     placed = written(nodes.select("key", "depth", "order", "n").withColumn("inner", before("n", Window.partitionBy("order").orderBy("depth"))).join(begun, "order").select("key", "order", "depth", "n", (F.col("begun") + F.col("inner")).alias("start")), "placed-turns")
     stretch = F.struct("depth", "start", (F.col("start") + F.col("n")).alias("past"))
     paths = written(steps.select("order", F.col("step.key").alias("key")).join(placed.select("key", stretch.alias("at")), "key").groupBy("order").agg(F.sort_array(F.collect_list("at")).alias("ats")), "conversation-paths")
-    above = F.filter("ats", lambda a: a["depth"] < F.col("depth"))
-    tree = nodes.join(placed.select("key", "start"), "key").join(paths, "order").select(
+    # Turns that follow each other in the stream are one run; a turn attends to what its conversation's runs hold before it.
+    begins = F.filter("ats", lambda a, i: ~a["start"].eqNullSafe(F.get("ats", i - 1)["past"]))
+    ends = F.filter("ats", lambda a, i: ~a["past"].eqNullSafe(F.get("ats", i + 1)["start"]))
+    runs = paths.select("order", F.zip_with(begins, ends, lambda a, b: F.struct(a["start"].alias("start"), b["past"].alias("past"))).alias("runs"))
+    above = F.transform(F.filter("runs", lambda a: a["start"] < F.col("start")), lambda a: F.struct(a["start"].alias("start"), F.least(a["past"], F.col("start")).alias("past")))
+    tree = nodes.join(placed.select("key", "start"), "key").join(runs, "order").withColumn("attention", above).select(
         "start", "token_ids",
-        F.aggregate(above, F.lit(0).cast("long"), lambda s, a: s + a["past"] - a["start"]).alias("position"),
-        F.transform(above, lambda a: F.struct(a["start"].alias("start"), a["past"].alias("past"))).alias("attention"),
-        "loss_from", "loss_past",
+        F.aggregate("attention", F.lit(0).cast("long"), lambda s, a: s + a["past"] - a["start"]).alias("position"),
+        "attention", "loss_from", "loss_past",
     )
     reading = chains.select(F.col("conv").alias(conv_col), "leaf").join(ordered.select("leaf", "order"), "leaf").join(paths, "order").select(conv_col, F.col("ats.start").alias("turn_starts"))
     return written(tree, "conversation-tree"), written(reading, "conversation-readings")

@@ -144,7 +144,10 @@ def test_conversation_tree(spark):
         position = 0
         for i, start in enumerate(row.turn_starts):
             assert nodes[start].position == position
-            assert [a.start for a in nodes[start].attention] == row.turn_starts[:i]
+            stretches = nodes[start].attention
+            ancestors = {x for s in row.turn_starts[:i] for x in range(s, s + len(nodes[s].token_ids))}
+            assert [x for a in stretches for x in range(a.start, a.past)] == sorted(ancestors)
+            assert all(a.past < b.start for a, b in zip(stretches, stretches[1:]))
             position += len(nodes[start].token_ids)
     back = {r.conv_id: r for r in chat.read_conversations(tree, reading, path).collect()}
     for c, said in conversations.items():
@@ -152,6 +155,14 @@ def test_conversation_tree(spark):
         assert back[c].trained == "".join(text for role, text in said if role == "assistant")
 
 
+def test_long_conversation_attends_to_one_stretch(spark):
+    # Turns made up for this test.
+    turns = spark.range(400).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "concat('turn ', id) AS text")
+    tree = chat.conversation_tree(turns, default_tokenizer())[0].orderBy("start").collect()
+    assert [[tuple(a) for a in n.attention] for n in tree] == [[(0, n.start)] if n.start else [] for n in tree]
+    assert len(tree) == 400 and all(n.position == n.start for n in tree)
+
+
 def test_conversation_without_an_id(spark):
     # Turns made up for this test.
     rows = [(1, 0, "user", "hi"), (None, 0, "user", "hello"), (None, 1, "assistant", "yes")]
