@@ -108,17 +108,17 @@ def _blended(own: DataFrame, language: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _factored(fit: DataFrame) -> DataFrame:
-    """``fit`` with the Cholesky factor l_i_j of each covariance."""
+    """``fit`` with the Cholesky factor l_i_j of each covariance in its place."""
     for i, floor in enumerate(FEATURES.values()):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") - reduce(add, (F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
             fit = fit.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor**2) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return fit
+    return fit.drop("n", *(c for c in fit.columns if c.startswith("c_")))
 
 
 def _distances(points: DataFrame, fit: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``points`` with the squared Mahalanobis distance d2 from their group's estimate."""
-    names, out = points.columns, points.join(fit, list(keys))
+    names, out = points.columns, points.join(_factored(fit), list(keys))
     for i, x in enumerate(FEATURES):
         rest = F.col(x) - F.col(f"m_{i}") - reduce(add, (F.col(f"l_{i}_{k}") * F.col(f"y_{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"y_{i}", rest / F.col(f"l_{i}_{i}"))
@@ -138,7 +138,7 @@ def _core_estimate(points: DataFrame, keys: Sequence[str], language: DataFrame |
     for _ in range(CORE_STEPS):
         limit = written(near.groupBy(*keys).agg(F.percentile_approx("d2", CORE).alias("limit")), "core-limits")
         own = _moments(near.join(limit, list(keys)).where("d2 <= limit"), keys)
-        fit = written(_factored(_blended(own, language, keys) if language else own), "core-estimates")
+        fit = written(_blended(own, language, keys) if language else own, "core-estimates")
         near = _distances(points, fit, keys)
     return fit
 
