@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.operators import submissions as ops
+from emberlens.operators.bounds import counts_beyond
 from emberlens.plans.sqlparts import exact_mean
 from emberlens.schemas import PLACEHOLDER_ID
 from emberlens.session import new_run_dir
@@ -34,6 +35,29 @@ FROM (
 """
 
 
+def latest_response_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each surveyed employee stands in the workforce: how many rows of the employee
+    table have a lower and a higher burn rate than the employee's latest response.
+    Both counts are NULL where that response has no burn rate."""
+    latest = latest_submission_per_employee(spark, data_dir).select("employee_id", "submission_id", "burn_rate")
+    counts = counts_beyond(read_raw(spark, data_dir), "burn_rate", latest, "burn_rate")
+    return latest.join(counts, F.col("burn_rate") == F.col("bound"), "left").select(
+        "employee_id", "submission_id", "burn_rate", F.col("n_below").alias("n_lower"), F.col("n_above").alias("n_higher")
+    )
+
+
+LATEST_RESPONSE_STANDING_SQL = f"""
+WITH latest AS ({LATEST_SUBMISSION_PER_EMPLOYEE_SQL}),
+counts AS (
+  SELECT b.burn_rate, count_if(r.burn_rate < b.burn_rate) AS n_lower, count_if(r.burn_rate > b.burn_rate) AS n_higher
+  FROM (SELECT DISTINCT burn_rate FROM latest WHERE burn_rate IS NOT NULL) b CROSS JOIN burnout_raw r
+  GROUP BY b.burn_rate
+)
+SELECT l.employee_id, l.submission_id, l.burn_rate, c.n_lower::BIGINT AS n_lower, c.n_higher::BIGINT AS n_higher
+FROM latest l LEFT JOIN counts c ON l.burn_rate = c.burn_rate
+"""
+
+
 def merge_submissions_into_raw(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upserts the latest response per employee into the employee table.
 

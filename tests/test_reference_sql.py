@@ -49,6 +49,7 @@ CASES = [
     (reports.burnout_drivers, reports.BURNOUT_DRIVERS_SQL, False),
     (reports.burnout_by_joining_month, reports.BURNOUT_BY_JOINING_MONTH_SQL, True),
     (submissions.latest_submission_per_employee, submissions.LATEST_SUBMISSION_PER_EMPLOYEE_SQL, False),
+    (submissions.latest_response_standing, submissions.LATEST_RESPONSE_STANDING_SQL, False),
     (submissions.merge_submissions_into_raw, submissions.MERGE_SUBMISSIONS_INTO_RAW_SQL, False),
     (submissions.duplicate_submissions, submissions.DUPLICATE_SUBMISSIONS_SQL, False),
     (submissions.monthly_burnout_kpis, submissions.MONTHLY_BURNOUT_KPIS_SQL, True),
