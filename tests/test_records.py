@@ -133,3 +133,15 @@ def test_typos_are_told_from_rare_values(spark):
     service = {v: "Service" for v in ("Service", "service", "Servcie", "Servce", "Serviice ", "Sirvice", "Sarvcce")}
     service["Sarvcce"] = "Sarvcce"  # two errors away
     assert got == {("c", v): s for v, s in (own | service | {"Mole": "Male"}).items()} | {("d", "Servcie"): "Servcie"}
+
+
+def test_sound_values_are_repaired_to_themselves(spark):
+    # Made-up ids: sound, short, padded with white space, too long to pad, from the old system, broken and missing.
+    coded = "FFFE" + "EMP000000007".encode("utf-16-le").hex().upper()
+    ids = {"EMP000000012": "EMP000000012", "emp12": "EMP000000012", " EMP000000012\t": "EMP000000012", "EMP0000000000012": "EMP0000000000012",
+           coded: "EMP000000007", "EMP": None, "EMP000000012\n": "EMP000000012", "x": None, None: None}
+    rows = spark.createDataFrame([(k,) for k in ids], "id string")
+    assert {r.id: r.repaired for r in rows.select("id", repair.repaired_id("id").alias("repaired")).collect()} == ids
+    labels = {"Female": "Female", "f": "Female", " MALE ": "Male", "?": None, None: None}
+    rows = spark.createDataFrame([(k,) for k in labels], "gender string")
+    assert {r.gender: r.repaired for r in rows.select("gender", repair.repaired_label("gender").alias("repaired")).collect()} == labels
