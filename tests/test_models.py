@@ -8,7 +8,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberlens.operators import features, models
+from emberlens.operators import evaluation, features, models
+from emberlens.operators.sampling import expand_counts
 from emberlens.plans import modeling
 
 
@@ -141,3 +142,46 @@ def test_pipeline_with_other_model_and_cutoff(spark, sf001):
     from emberlens.operators.quality import ChecksFailed
     with pytest.raises(ChecksFailed, match="unique_employee_id"):
         modeling.raw_to_watchlist(spark, sf001, out_dir=tempfile.mkdtemp(prefix="emberlens-pipeline-"))
+
+
+def test_counts_stand_for_their_rows(spark):
+    # Made-up rows: the counted table has one row for each different one of the whole table.
+    rows = [(0.1, 3.0, 0)] * 7 + [(0.1, 1.0, 1)] * 3 + [(0.1, 2.5, 1)] * 2
+    whole = spark.createDataFrame(rows, "a double, b double, label int")
+    counted = whole.groupBy("a", "b", "label").agg(F.count("*").alias("n"))
+    got = features.counted_scaling(counted, ["a", "b"], "n")
+    want = features.collect_scaling(features.scaling_stats(whole, ["a", "b"]))
+    assert got["a"] == (0.1, 1.0) and np.allclose(got["b"], want["b"], rtol=1e-12)
+    assert sorted(features.balanced_weights(counted, "label", "n").collect()) == sorted(features.balanced_weights(whole, "label").collect())
+    sample = [sorted(models.sample_n(df, 5, 1, n).collect()) for df, n in ((whole, None), (counted, "n"))]
+    assert sample[0] == sample[1] and len(sample[0]) == 5
+    scored = [df.withColumn("flag", (F.col("b") < 2.7).cast("int")) for df in (whole, counted)]
+    assert evaluation.confusion_counts(scored[0], "label", "flag").first() == evaluation.confusion_counts(scored[1], "label", "flag", "n").first()
+    assert evaluation.roc_auc(scored[0], "label", "b").first() == evaluation.roc_auc(scored[1], "label", "b", count_col="n").first()
+
+
+def test_scores_reach_rows_with_missing_inputs(spark):
+    rows = spark.createDataFrame([(1, "x", None), (2, None, 3), (3, None, 3), (4, None, None)], "id int, a string, b int")
+    scores = rows.select("a", "b").distinct().withColumn("p", F.concat_ws("-", F.coalesce("a", F.lit("none")), F.coalesce(F.col("b").cast("string"), F.lit("none"))))
+    got = {r.id: r.p for r in models.with_scores(rows, scores, ["a", "b"]).collect()}
+    assert got == {1: "x-none", 2: "none-3", 3: "none-3", 4: "none-none"}
+
+
+def test_models_are_fitted_and_tested_on_combinations(spark, tmp_path):
+    # Made-up people: thousands of rows, but few different inputs.
+    people = F.expr("id % 5")
+    raw = spark.range(4000).select(
+        F.format_string("EMP%09d", "id").alias("employee_id"), F.lit("2020-01-01").cast("date").alias("date_of_joining"), F.lit("Male").alias("gender"),
+        F.lit("Service").alias("company_type"), F.lit("No").alias("wfh_setup_available"), people.cast("int").alias("designation"),
+        people.cast("decimal(3,1)").alias("resource_allocation"), people.cast("decimal(3,1)").alias("mental_fatigue_score"), (people / 5).cast("decimal(3,2)").alias("burn_rate"),
+    )
+    raw.write.parquet(f"{tmp_path}/burnout_raw.parquet")
+    trained = modeling.train_models(spark, str(tmp_path))
+    assert trained.counts.count() == 10 and trained.test_counts("Decision Tree").count() == 5
+    assert trained.test_scores("Decision Tree").count() == 1000
+
+
+def test_many_copies_are_made_by_many_tasks(spark):
+    few = spark.createDataFrame([(i, 1 << 18) for i in range(8)], "x int, n long")
+    tasks = expand_counts(few, "n").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in tasks) == 1 << 21 and len(tasks) >= 8
