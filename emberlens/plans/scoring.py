@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from emberlens.functions.labels import as_decimal_literal
 from emberlens.operators import features, models
 from emberlens.operators.submissions import dedupe_deliveries, latest_submission_per_employee, utc_month
-from emberlens.plans.modeling import COLUMN_OF, FEATURE_SOURCES, PREDICTED, PROBABILITY, TrainedModels, train_models
+from emberlens.plans.modeling import COLUMN_OF, FEATURE_SOURCES, INPUTS, PREDICTED, PROBABILITY, TrainedModels, train_models
 from emberlens.plans.prepare import clean_rows
 from emberlens.schemas import CATEGORICALS, RISK_CUTOFF
 from emberlens.session import new_run_dir
-from emberlens.sources import csv_files
+from emberlens.sources import csv_files, sinks
 from emberlens.sources.tables import read_submissions
 
 FOREST = "Random Forest"
@@ -38,10 +38,11 @@ def score_rows(spark: SparkSession, data_dir: str, rows: DataFrame, trained: Tra
     usable = _coded(spark, data_dir, trained)
     for _, source in FEATURE_SOURCES:
         usable = usable & (F.col(source).isNotNull() if source not in CATEGORICALS else F.lit(True))
-    inputs = features.feature_columns(rows.withColumn("_usable", usable), trained.encoder, FEATURE_SOURCES)
+    inputs = features.feature_columns(rows.select(*INPUTS).distinct().withColumn("_usable", usable), trained.encoder, FEATURE_SOURCES)
     inputs = inputs.fillna(0.0, subset=trained.columns)
     scored = models.score(trained.model(FOREST), models.assemble(inputs, trained.columns), PROBABILITY, PREDICTED)
-    return scored.select(*rows.columns, *[F.when(F.col("_usable"), F.col(c)).alias(c) for c in (PREDICTED, PROBABILITY)])
+    scores = scored.select(*INPUTS, *[F.when(F.col("_usable"), F.col(c)).alias(c) for c in (PREDICTED, PROBABILITY)])
+    return models.with_scores(rows, sinks.stored(scores, "input_scores"), INPUTS)
 
 
 def score_latest_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: TrainedModels | None = None) -> DataFrame:
