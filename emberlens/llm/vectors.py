@@ -21,7 +21,12 @@ from emberlens.llm.tables import read_table, written
 NEIGHBOURS = 5
 SCALE = 256
 CELLS = 256
+#: Rows of a block while there are few blocks, and the most that one may have.
 BLOCK_ROWS = 4096
+MOST_BLOCK_ROWS = 4 * BLOCK_ROWS
+#: From this many blocks on, blocks grow before their number does: every query goes to each of them.
+FEW_BLOCKS = 64
+QUERY_ROWS = 512
 #: Exact vectors read at a time for each query.
 READ_ROWS = 16
 
@@ -60,23 +65,33 @@ def _search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Results of each block for its queries. A block's vectors come first, then lists of queries."""
+    block = ids = vectors = None
     for batch in batches:
         for row in range(batch.num_rows):
-            ids, vectors, query_ids, queries = (batch.column(i)[row].values.to_numpy(zero_copy_only=False) for i in range(4))
-            found = _search_block(ids, vectors.reshape(len(ids), -1), query_ids, queries.reshape(len(query_ids), -1), k)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+            key = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+            some_ids, values = (batch.column(i)[row].values.to_numpy(zero_copy_only=False) for i in (3, 4))
+            values = values.reshape(len(some_ids), -1)
+            if not batch.column(2)[row].as_py():
+                block, ids, vectors = key, some_ids, values
+            elif key == block:
+                found = _search_block(ids, vectors, some_ids, values, k)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
 
-def _blocks(rows: DataFrame, n: int, names: tuple[str, str, str]) -> DataFrame:
+def _blocks(rows: DataFrame, n: int) -> DataFrame:
     """Rows packed into about ``n`` lists of ids and components for each vector length."""
-    block, ids, values = names
     return (
-        rows.groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(n)).alias(block))
+        rows.groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(n)).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "v"))).alias("rows"))
-        .select("dim", block, F.col("rows.id").alias(ids), F.flatten("rows.v").alias(values))
+        .select("dim", "block", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("values"))
     )
 
 
+def _block_count(n_rows: int) -> int:
+    return max(1, -(-n_rows // MOST_BLOCK_ROWS), min(FEW_BLOCKS, -(-n_rows // BLOCK_ROWS)))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each query's ``k`` best other vectors by the inner product of floor(256 x).
 
@@ -89,11 +104,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & (F.size(x) > 0)
     whole = lambda rows: rows.where(sound).select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * SCALE)).alias("v")).withColumn("dim", F.size("v"))
     vectors, queries = written(whole(vectors), "integer-vectors"), written(whole(queries), "integer-queries")
-    n_blocks, n_queries = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, BLOCK_ROWS), (queries, BLOCK_ROWS // 8)))
-    stored = written(_blocks(vectors, n_blocks, ("block", "ids", "vectors")), "vector-blocks")
-    asked = written(_blocks(queries, n_queries, ("part", "query_ids", "queries")), "query-blocks")
-    meetings = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))).join(stored, ["dim", "block"])
-    found = meetings.select("ids", "vectors", "query_ids", "queries").mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
+    n_blocks, n_lists = _block_count(vectors.count()), max(1, -(-queries.count() // QUERY_ROWS))
+    stored = _blocks(vectors, n_blocks).select("dim", "block", F.lit(False).alias("asks"), "ids", "values")
+    asked = written(_blocks(queries, n_lists), "query-lists")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))
+    # Queries travel to the blocks by a shuffle; a join could send all their copies through the driver.
+    meetings = stored.unionByName(asked.select("dim", every_block.alias("block"), F.lit(True).alias("asks"), "ids", "values"))
+    meetings = meetings.repartition(n_blocks, "dim", "block").sortWithinPartitions("dim", "block", "asks")
+    found = meetings.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -55,6 +55,19 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_search_in_many_blocks(spark, monkeypatch):
+    """Queries reach the blocks without a broadcast, whose size would grow with both tables."""
+    for name, n in {"BLOCK_ROWS": 8, "MOST_BLOCK_ROWS": 16, "FEW_BLOCKS": 5, "QUERY_ROWS": 4}.items():
+        monkeypatch.setattr(vectors, name, n, raising=False)
+    whole = np.random.default_rng(6).integers(-9, 10, (300, 4))
+    table = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_vectors(table, table.where("vec_id % 10 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    scores = whole @ whole.T
+    want = {(q, n): i for q in range(0, 300, 10) for n, i in enumerate(sorted(set(range(300)) - {q}, key=lambda i: (-scores[q, i], i))[:5], 1)}
+    assert {(r.query_id, r.rank): r.vec_id for r in found.collect()} == want
+
+
 def test_toxicity_with_few_labels(spark):
     docs = spark.createDataFrame([(i, "you river" if i % 2 else "a stone") for i in range(8)] + [(9, None)], "doc_id long, text string")
     for n in (0, 1, 2, 4, 8):
