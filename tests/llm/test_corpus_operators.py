@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emberlens.llm import chat, licences, mixing, toxicity, vectors
+from emberlens.llm import chat, licences, mixing, tables, toxicity, vectors
 from emberlens.llm.bpe import default_tokenizer, load
 
 
@@ -68,6 +68,15 @@ def test_search_in_many_blocks(spark, monkeypatch):
     assert {(r.query_id, r.rank): r.vec_id for r in found.collect()} == want
 
 
+def test_only_rows_with_a_partner_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
+    rows = spark.range(20_000).selectExpr("cast(id as string) as doc", "id")
+    some = rows.where("id % 40 = 3").select("doc")
+    assert sorted(r.id for r in tables.joined_with_few(rows, some, "doc", "some").collect()) == list(range(3, 20_000, 40))
+    # Nearly all other rows go before the shuffle.
+    assert 500 <= tables._possible(rows, some, "doc", 500).count() < 4000
+
+
 def test_toxicity_with_few_labels(spark):
     docs = spark.createDataFrame([(i, "you river" if i % 2 else "a stone") for i in range(8)] + [(9, None)], "doc_id long, text string")
     for n in (0, 1, 2, 4, 8):
