@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emberlens.llm import chat, licences, mixing, tables, toxicity, vectors
+from emberlens.llm import chat, licences, lines, mixing, tables, toxicity, vectors
 from emberlens.llm.bpe import default_tokenizer, load
 
 
@@ -77,6 +77,25 @@ def test_only_rows_with_a_partner_are_joined(spark, monkeypatch):
     assert 500 <= tables._possible(rows, some, "doc", 500).count() < 4000
 
 
+def test_lines_meet_under_a_part_of_the_tokens_at_a_time(spark, monkeypatch):
+    stored = []
+
+    def recorded(df, step):
+        out = tables.written(df, step)
+        if step == "shared-tokens":
+            stored.append({r.token for r in out.select("token").collect()})
+        return out
+
+    monkeypatch.setattr(lines, "written", recorded)
+    # Line 2i + 1 lacks the last of the 30 words that line 2i has.
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(30 - i % 2)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc, r.line) for r in lines.repeated_lines(docs).collect()} == {(i, 0) for i in range(1, 120, 2)}
+    every = set().union(*stored)
+    assert sum(map(len, stored)) == len(every) > 60
+    assert max(map(len, stored)) < len(every) / 2
+
+
 def test_toxicity_with_few_labels(spark):
     docs = spark.createDataFrame([(i, "you river" if i % 2 else "a stone") for i in range(8)] + [(9, None)], "doc_id long, text string")
     for n in (0, 1, 2, 4, 8):
