@@ -116,6 +116,18 @@ def test_forest_gets_every_training_row(spark):
     assert models.forest_rows(df, ["x"], "label", "weight", max_rows=100).count() == 100
 
 
+def test_forest_weighs_rows_beyond_its_limit(spark):
+    # Made-up rows: a frequent combination, a rarer one and many that occur once.
+    rows = [(-1.0, 0, 1.0)] * 500 + [(-2.0, 0, 1.0)] * 100 + [(float(i), 1, 2.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "x double, label int, weight double")
+    counted = df.groupBy("x", "label", "weight").agg(F.count("*").alias("n"))
+    for limit in (100, 20):
+        for table, n in ((df, None), (counted, "n")):
+            blocks = models.forest_rows(table, ["x"], "label", "weight", max_rows=limit, count_col=n)
+            weight = {r.x: round(r.w, 9) for r in blocks.groupBy("x").agg(F.sum("weight").alias("w")).collect()}
+            assert weight == {-1.0: 500.0, -2.0: 100.0} | {float(i): 2.0 for i in range(50)}
+
+
 def test_new_data_gives_new_predictions(spark, sf001, tmp_path):
     raw = spark.read.parquet(f"{sf001}/burnout_raw.parquet")
     raw.limit(600).write.parquet(f"{tmp_path}/burnout_raw.parquet")
