@@ -77,6 +77,12 @@ def test_each_row_is_repaired_or_quarantined_with_its_first_reason(spark, tmp_pa
     ]
 
 
+def test_rows_are_reduced_to_records_without_sorting(spark):
+    marked = repair.with_repairs(spark.createDataFrame([employee("EMP1"), employee("EMP1", rate=None)], RAW_SCHEMA))
+    plan = repair.one_record_per_employee(marked)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_repairing_the_repaired_table_changes_nothing(spark, odd, tmp_path):
     once = records.repair_raw_table(spark, odd)
     once.write.parquet(f"{tmp_path}/burnout_raw.parquet")
