@@ -79,7 +79,7 @@ def consolidate_employee_sources(spark: SparkSession, data_dir: str, out_dir: st
     dated = _written(dated_records(spark, data_dir), f"{out_dir}/dated_records")
     sound = dated.where("reason is null").withColumn("employee_id", F.col("repaired.employee_id"))
     current = _written(_winning(sound, "employee_id"), f"{out_dir}/dated_employees")
-    undated = repaired.join(current.select("employee_id"), "employee_id", "left_anti").select(
+    undated = repaired.join(current.select("employee_id").hint("shuffle_hash"), "employee_id", "left_anti").select(
         "employee_id", F.lit(RAW).alias("source"), F.lit(None).cast("timestamp").alias("recorded_at"), *RECORD_COLUMNS
     )
     lineage = ("source", "recorded_at", *_LINEAGE, *RAW_COLUMNS, "reason")

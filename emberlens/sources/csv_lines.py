@@ -63,27 +63,17 @@ def _field_values(text: Column) -> Column:
     return F.transform(unquoted, lambda y: F.when(~F.trim(y).isin(*CSV_NULL_TOKENS), y))
 
 
-def _fits_decimal(text: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
-    """(value, ok) for a plain decimal that fits ``dtype`` without rounding."""
-    wide = F.when(text.rlike(_DECIMAL), text.try_cast(T.DecimalType(38, 18)))
-    narrow = wide.try_cast(dtype)
-    ok = text.isNull() | (narrow.isNotNull() & (narrow == wide))
-    return narrow, ok
-
-
-def _typed(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, ok) for one field text under the declared type."""
+def _read(v: Column, dtype: T.DataType) -> Column:
+    """A field's text as a value; NULL when it isn't one. Decimals stay wide, so that
+    rounding shows."""
     if isinstance(dtype, T.StringType):
-        return v, F.lit(True)
-    v = F.trim(v)
+        return v
     if isinstance(dtype, T.DateType):
-        value = F.when(v.rlike(_ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
-        return value, v.isNull() | value.isNotNull()
+        return F.when(v.rlike(_ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
     if isinstance(dtype, T.IntegerType):
-        value = F.when(v.rlike(_INTEGER), v.try_cast(T.IntegerType()))
-        return value, v.isNull() | value.isNotNull()
+        return F.when(v.rlike(_INTEGER), v.try_cast(T.IntegerType()))
     if isinstance(dtype, T.DecimalType):
-        return _fits_decimal(v, dtype)
+        return F.when(v.rlike(_DECIMAL), v.try_cast(T.DecimalType(38, 18)))
     raise TypeError(f"unsupported column type {dtype}")
 
 
@@ -98,15 +88,16 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select(*LINEAGE, "line", _clean_line(F.col("line")).alias("_text")).select(
         *LINEAGE, "line", "_text", _field_values(F.col("_text")).alias("_vals")
     )
-    typed_cols, ok = [], {}
-    for i, field in enumerate(fields):
-        value, good = _typed(F.get(F.col("_vals"), i), field.dataType)
-        typed_cols.append(value.alias(f"_t{i}"))
-        ok[field.name] = good
+    # Each step names what the next one uses more than once: Spark then computes it once
+    # for a line, while one nested expression would repeat it for every mention.
+    texts = [F.get("_vals", i) if isinstance(f.dataType, T.StringType) else F.trim(F.get("_vals", i)) for i, f in enumerate(fields)]
+    split = staged.select(*LINEAGE, "line", "_text", F.size("_vals").alias("_size"), *[text.alias(f"_v{i}") for i, text in enumerate(texts)])
+    read = split.select("*", *[_read(F.col(f"_v{i}"), f.dataType).alias(f"_r{i}") for i, f in enumerate(fields)])
+    typed = read.select("*", *[F.col(f"_r{i}").try_cast(f.dataType).alias(f"_t{i}") for i, f in enumerate(fields)])
+    ok = {f.name: F.col(f"_v{i}").isNull() | F.coalesce(F.col(f"_t{i}") == F.col(f"_r{i}"), F.lit(False)) for i, f in enumerate(fields)}
     skipped = (F.col("_text") == F.lit("")) | (F.col("_text") == F.lit(CSV_HEADER))
     reason = (
-        F.when(skipped, F.lit(None).cast("string"))
-        .when(F.size("_vals") != len(fields), F.lit(REASON_FIELD_COUNT))
+        F.when(F.col("_size") != len(fields), F.lit(REASON_FIELD_COUNT))
         .when(~ok["date_of_joining"], F.lit(REASON_BAD_DATE))
         .when(~ok["designation"], F.lit(REASON_BAD_DESIGNATION))
         .when(
@@ -114,12 +105,14 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
             F.lit(REASON_BAD_NUMBER),
         )
     )
+    typed_cols = [f"_t{i}" for i in range(len(fields))]
+    judged = typed.select(*LINEAGE, "line", skipped.alias("_skipped"), F.when(~skipped, reason).alias("reason"), *typed_cols)
     status = (
-        F.when(skipped, F.lit("skipped"))
-        .when(reason.isNotNull(), F.lit("rejected"))
+        F.when(F.col("_skipped"), F.lit("skipped"))
+        .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("accepted"))
     )
-    classified = staged.select(*LINEAGE, "line", status.alias("status"), reason.alias("reason"), *typed_cols)
+    classified = judged.select(*LINEAGE, "line", status.alias("status"), "reason", *typed_cols)
     accepted = F.col("status") == F.lit("accepted")
     out_cols = [
         *[F.col(c) for c in (*LINEAGE, "line", "status", "reason")],

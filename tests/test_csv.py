@@ -62,6 +62,18 @@ def test_line_rules(spark):
     assert got[9].employee_id is None  # rejected lines carry no typed values
 
 
+def test_every_number_of_a_line_is_read_once(spark):
+    lines = spark.createDataFrame([("f.csv", T0, 1, "EMP1,2020-01-01,Male,Service,No,2,3.0,4.0,0.5")], "file_name string, received_at timestamp, line_no long, line string")
+    limit = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = csv_lines.parse_csv_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", limit)
+    assert plan.count(csv_lines._DECIMAL) == 3
+    assert plan.count(csv_lines._INTEGER) == plan.count(csv_lines._ISO_DATE) == 1
+
+
 def test_report_counts(spark):
     rows = [("a.csv", T0, 1, CSV_HEADER), ("a.csv", T0, 2, "x,y"), ("a.csv", T0, 3, "z"),
             ("a.csv", T0 + dt.timedelta(days=1), 2, "x,y")]

@@ -37,6 +37,18 @@ def test_job_matches_reference_sql(spark, request, tables, job, sql):
     assert_same_rows(got, f"SELECT {', '.join(got.columns)} FROM ({sql})", data_dir)
 
 
+def test_consolidation_looks_ids_up_without_sorting_the_employees(spark, sf001, monkeypatch):
+    plans, write = {}, records.sinks.replace_table
+
+    def noted(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path)
+
+    monkeypatch.setattr(records.sinks, "replace_table", noted)
+    records.consolidate_employee_sources(spark, sf001)
+    assert "ShuffledHashJoin" in plans["employees"]
+
+
 def coded(text: str) -> str:
     return "fffe" + text.encode("utf-16-le").hex()
 
