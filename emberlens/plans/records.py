@@ -100,13 +100,14 @@ def employee_record_history(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or new_run_dir(spark, "employee_record_history")
     sound = dated_records(spark, data_dir).where("reason is null").withColumn("employee_id", F.col("repaired.employee_id"))
-    records = _winning(sound, "employee_id", "recorded_at").withColumn("record", F.struct(*RECORD_COLUMNS)).select("employee_id", "recorded_at", "record")
-    records = _written(timelines.numbered(records, "employee_id", "recorded_at", "position"), f"{out_dir}/dated_records")
-    compared = timelines.with_previous(records, "employee_id", "recorded_at", [], F.struct("record"), "previous")
-    starts = compared.where("previous is null or not (previous.record <=> record)").drop("previous")
-    starts = _written(timelines.numbered(starts, "employee_id", "recorded_at", "version"), f"{out_dir}/version_starts")
+    # Every step reads the one before more than once, so each is written.
+    records = _winning(sound, "employee_id", "recorded_at").select("employee_id", "recorded_at", F.struct(*RECORD_COLUMNS).alias("record"))
+    records = _written(records, f"{out_dir}/dated_records")
+    compared = timelines.in_order(records, "employee_id", "recorded_at", [], F.struct("record"), "previous", "position")
+    changes = _written(compared.where("previous is null or not (previous.record <=> record)").drop("previous"), f"{out_dir}/changes")
+    starts = _written(timelines.numbered(changes, "employee_id", "recorded_at", "version"), f"{out_dir}/version_starts")
     following = starts.select("employee_id", (F.col("version") - 1).alias("version"), F.col("recorded_at").alias("valid_to"), F.col("position").alias("_next"))
-    counts = records.groupBy("employee_id").agg(F.max("position").alias("_last"))
+    counts = records.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_last"))
     history = starts.join(following, ["employee_id", "version"], "left").join(counts, "employee_id").select(
         "employee_id", F.col("version").cast("int").alias("version"), F.col("recorded_at").alias("valid_from"), "valid_to",
         (F.coalesce(F.col("_next"), F.col("_last") + 1) - F.col("position")).alias("n_records"), "record.*",

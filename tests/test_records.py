@@ -37,6 +37,19 @@ def test_job_matches_reference_sql(spark, request, tables, job, sql):
     assert_same_rows(got, f"SELECT {', '.join(got.columns)} FROM ({sql})", data_dir)
 
 
+def test_history_repairs_every_record_once(spark, sf001, monkeypatch):
+    read, dated = spark.sparkContext.accumulator(0), records.dated_records
+
+    @F.udf("string")
+    def seen(reason):
+        read.add(1)
+        return reason
+
+    monkeypatch.setattr(records, "dated_records", lambda *args: dated(*args).withColumn("reason", seen.asNondeterministic()("reason")))
+    records.employee_record_history(spark, sf001)
+    assert read.value == dated(spark, sf001).count()
+
+
 def test_consolidation_looks_ids_up_without_sorting_the_employees(spark, sf001, monkeypatch):
     plans, write = {}, records.sinks.replace_table
 
