@@ -43,12 +43,12 @@ def upsert_latest(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``table`` whose key matches no update (NULL keys included) plus
     one row per update, in ``table``'s columns.
 
-    The anti join shuffles both sides on the key; adaptive execution splits a
-    skewed key partition on the table side, and turns the join into a
-    broadcast at run time when the measured update side is small.
+    The anti join shuffles both sides on the key and looks the table's rows up in a
+    hash table of each task's own update keys. No task sorts its rows or holds all
+    keys, so a key with very many rows takes no memory.
     """
     # An equality join never matches a NULL key, so rows with NULL keys stay.
-    kept = table.join(updates.select(key).where(F.col(key).isNotNull()), on=key, how="left_anti")
+    kept = table.join(updates.select(key).where(F.col(key).isNotNull()).hint("shuffle_hash"), on=key, how="left_anti")
     return kept.unionByName(updates.select(*table.columns))
 
 

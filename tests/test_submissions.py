@@ -65,6 +65,13 @@ def test_upsert_replaces_every_row_of_an_id(spark):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
 
 
+def test_upsert_neither_sorts_the_table_nor_sends_all_ids_to_every_task(spark):
+    table = spark.createDataFrame([("EMP1", 1), (None, 2)], "employee_id string, n int")
+    plan = ops.upsert_latest(table, table.where("n = 1"), "employee_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_merge_job_replaces_table_in_place(spark, sf001):
     from emberlens.plans.submissions import merge_submissions_into_raw
 
