@@ -42,6 +42,18 @@ def test_duplicates(spark):
     assert len(rows) == 1 and rows[0].cnt == 2 and rows[0].employee_id == "EMP000001"
 
 
+def _counted_before_the_shuffle(df):
+    """Whether a scan's tasks hold rows to count them."""
+    return "Aggregate" in df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_scans_do_not_hold_whole_rows_to_count_them(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("b", None), ("b", 2)], "x string, y int")
+    repeated = quality.duplicate_rows(df)
+    assert {tuple(r) for r in repeated.collect()} == {("a", 1, 2), ("b", None, 2)}
+    assert not _counted_before_the_shuffle(repeated)
+
+
 def test_distinct_values_keep_variants(spark):
     vals = quality.distinct_values(raw_frame(spark), CATEGORICALS).where(F.col("column_name") == "gender")
     assert sorted(r.value for r in vals.collect()) == ["Female", "Male", "male"]
