@@ -214,6 +214,8 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     pass combines rows on each task before shuffling.
     """
     raw = read_raw(spark, data_dir)
+    # Ids and whole rows are counted after one shuffle that all these counts share.
+    rows = quality.spread_rows(raw)
     keep = cleaning.is_complete(MEASURES)
     idc = F.col("employee_id")
     singles = [
@@ -227,7 +229,7 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("employee_id", "non_conforming_ids", F.count_if(idc.isNotNull() & ~idc.rlike(EMPLOYEE_ID_PATTERN))),
         ("out_of_range", "burn_rate", F.count_if((F.col("burn_rate") < 0) | (F.col("burn_rate") > 1))),
     ] + [("missing", c, F.count_if(F.col(c).isNull())) for c in raw.columns]
-    one = raw.agg(*[expr.cast("string").alias(f"_s{i}") for i, (_, _, expr) in enumerate(singles)])
+    one = rows.agg(*[expr.cast("string").alias(f"_s{i}") for i, (_, _, expr) in enumerate(singles)])
     part_singles = one.select(F.inline(F.array(*[
         F.struct(F.lit(sec).alias("section"), F.lit(item).alias("item"), F.col(f"_s{i}").alias("value"))
         for i, (sec, item, _) in enumerate(singles)
@@ -243,9 +245,9 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     ).select(F.lit("distinct_values").alias("section"), F.col("column_name").alias("item"), F.col("n").cast("string").alias("value"))
 
-    def repeats(keys, label):
-        """Number of repeated key values and of rows holding them."""
-        dup = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1).agg(
+    def repeats(repeated, label):
+        """Number of repeated values and of rows holding them."""
+        dup = repeated.agg(
             F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
         return dup.select(F.inline(F.array(
             F.struct(F.lit("duplicates").alias("section"), F.lit(f"repeated_{label}").alias("item"), F.col("keys").cast("string").alias("value")),
@@ -260,7 +262,7 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ])))
     schema = schema_profile(spark, data_dir).select(
         F.lit("schema").alias("section"), F.col("column_name").alias("item"), F.col("data_type").alias("value"))
-    parts = [part_singles, schema, value_counts, domains, repeats(["employee_id"], "ids"), repeats(raw.columns, "rows"), fences_long]
+    parts = [part_singles, schema, value_counts, domains, repeats(quality.duplicate_keys(rows, ["employee_id"]), "ids"), repeats(quality.duplicate_rows(raw), "rows"), fences_long]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlens.operators import cleaning, quality, sampling
+from emberlens.plans import audit
 from emberlens.plans.prepare import clean_checks
 from emberlens.schemas import CATEGORICALS, EMPLOYEE_ID_PATTERN, MEASURES, RAW_SCHEMA
 from tests.fixtures import raw_frame
@@ -54,6 +55,11 @@ def test_scans_do_not_hold_whole_rows_to_count_them(spark):
     assert not _counted_before_the_shuffle(repeated)
 
 
+def test_audit_does_not_hold_whole_rows_to_count_them(spark, sf001):
+    plan = audit.raw_table_audit(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_distinct_values_keep_variants(spark):
     vals = quality.distinct_values(raw_frame(spark), CATEGORICALS).where(F.col("column_name") == "gender")
     assert sorted(r.value for r in vals.collect()) == ["Female", "Male", "male"]
